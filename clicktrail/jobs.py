@@ -2,31 +2,637 @@
 
 ``source_dir`` is a folder holding the raw tables as ``<table>.parquet``.
 Every function reads the tables it needs with their declared schemas and
-returns a lazy DataFrame; jobs that store tables write under the session's
+returns a DataFrame. Jobs that store tables write below the session's
 checkpoint folder (``spark.checkpoint.dir``), which on a cluster is shared
-storage.
+storage, and return what they read back from storage.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from clicktrail.config import DEFAULT_CONFIG
-from clicktrail.plans import facts
+from clicktrail.config import DEFAULT_CONFIG, AnalyticsConfig
+from clicktrail.functions.urls import url_parts
+from clicktrail.operators import identity as idn
+from clicktrail.operators import quality
+from clicktrail.operators.ordering import keep_latest, latest_first_order
+from clicktrail.operators.sketches import approx_distinct, approx_quantiles, heavy_hitters
+from clicktrail.plans import facts, incremental, pageview_reports, propensity, sessions_reports
+from clicktrail.sources.storage import (
+    new_workspace,
+    repeated_keys,
+    upsert,
+    write_partitioned_by_day,
+    write_table,
+)
 from clicktrail.sources.tables import Sources
+from clicktrail.sources.tables import read_channel_mapping as split_channel_mapping
+
+CFG: AnalyticsConfig = DEFAULT_CONFIG
+
+# Time before which a stored fact is taken as already built when a refresh is
+# demonstrated on a single snapshot of the sources.
+REFRESH_CUTOFF = dt.datetime(2026, 4, 20)
+# Check time of the freshness report and the warning age of every source.
+FRESHNESS_AS_OF = dt.datetime(2026, 5, 1, 12, 0, 0)
+FRESHNESS_WARN_SECONDS = 24 * 3600
+# Split of the sessions table into a stored target and a batch of updates.
+UPSERT_TARGET_BEFORE = dt.datetime(2026, 4, 15)
+UPSERT_UPDATES_FROM = dt.datetime(2026, 4, 8)
+
+
+def _ts(value: dt.datetime):
+    return F.lit(value.strftime("%Y-%m-%d %H:%M:%S")).cast("timestamp_ntz")
+
+
+def _events(src: Sources) -> DataFrame:
+    return facts.events_fact(src.all_events, CFG)
+
+
+def _sessions_fact(src: Sources, scope: str | None = None) -> DataFrame:
+    return facts.sessions_fact(src.sessions, _events(src), CFG, scope)
+
+
+def _pv_fact(src: Sources) -> DataFrame:
+    return facts.pageview_sessions_fact(src.pageviews, CFG)
+
+
+def _identities(src: Sources) -> DataFrame:
+    return idn.resolve_identities(src.user_migrations)
+
+
+# --- facts -----------------------------------------------------------------
 
 
 def events_fact(spark: SparkSession, source_dir: str) -> DataFrame:
     """Deduplicated, sequenced events with funnel step and conversion flag."""
-    return facts.events_fact(Sources(spark, source_dir).all_events, DEFAULT_CONFIG)
+    return _events(Sources(spark, source_dir))
 
 
 def pageview_sessions_fact(spark: SparkSession, source_dir: str) -> DataFrame:
     """Pageviews with sessions derived from a 30-minute inactivity gap."""
-    return facts.pageview_sessions_fact(Sources(spark, source_dir).pageviews, DEFAULT_CONFIG)
+    return _pv_fact(Sources(spark, source_dir))
+
+
+def pageview_sessions_mobile_gap(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Pageview sessions with the five-minute gap used for mobile apps."""
+    return facts.pageview_sessions_fact(
+        Sources(spark, source_dir).pageviews, CFG, gap_seconds=CFG.mobile_session_gap_seconds
+    )
 
 
 def sessions_fact(spark: SparkSession, source_dir: str) -> DataFrame:
     """Client sessions with numbering, funnel counts, flag, bounds and channel."""
+    return _sessions_fact(Sources(spark, source_dir))
+
+
+def sessions_fact_all_conversions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sessions fact in which any conversion event makes a session converting."""
+    return _sessions_fact(Sources(spark, source_dir), scope="all")
+
+
+def funnel_counts_per_session(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Funnel step and conversion counts per user and client session."""
+    return facts.funnel_counts(_events(Sources(spark, source_dir)), CFG, "funnel")
+
+
+# --- channels and attribution ------------------------------------------------
+
+
+def session_channel_attribution(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Marketing channel of every deduplicated session by the built-in rules."""
+    return sessions_reports.session_channel_attribution(
+        facts.deduplicate_sessions(Sources(spark, source_dir).sessions), CFG
+    )
+
+
+def read_channel_mapping(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Usable rows of the channel lookup table (rows lacking channel or priority are set aside)."""
+    usable, _rejected = split_channel_mapping(Sources(spark, source_dir).utm_channel_mapping)
+    return usable
+
+
+def rejected_channel_mapping(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows of the channel lookup table that lack a channel or a priority."""
+    _usable, rejected = split_channel_mapping(Sources(spark, source_dir).utm_channel_mapping)
+    return rejected
+
+
+def channel_mapping_attribution(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Channel from the lookup table with the built-in rules as fallback."""
+    src = Sources(spark, source_dir)
+    return sessions_reports.channel_mapping_attribution(
+        facts.deduplicate_sessions(src.sessions), src.utm_channel_mapping, CFG
+    )
+
+
+def channel_mix_daily(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sessions, users and converting sessions per day and channel."""
+    return sessions_reports.channel_mix_daily(_sessions_fact(Sources(spark, source_dir)))
+
+
+def touches_before_conversion(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each converting session paired with the user's sessions of its 14-day lookback."""
+    return sessions_reports.touches_before_conversion(_sessions_fact(Sources(spark, source_dir)), CFG)
+
+
+def conversion_touch_attribution(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Touch count, first touch and last prior touch channel per converting session."""
+    sf = _sessions_fact(Sources(spark, source_dir))
+    return sessions_reports.conversion_touch_attribution(sessions_reports.touches_before_conversion(sf, CFG), sf)
+
+
+def conversion_linear_attribution(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Linear credit of converting sessions over their touches, per channel."""
+    sf = _sessions_fact(Sources(spark, source_dir))
+    return sessions_reports.conversion_linear_attribution(sessions_reports.touches_before_conversion(sf, CFG))
+
+
+def paid_session_conversions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Converting sessions within 14 days after each paid session."""
+    return sessions_reports.paid_session_conversions(_sessions_fact(Sources(spark, source_dir)), CFG)
+
+
+def paid_channel_conversions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per paid channel: paid sessions, those followed by a conversion, conversions."""
+    sf = _sessions_fact(Sources(spark, source_dir))
+    return sessions_reports.paid_channel_conversions(sessions_reports.paid_session_conversions(sf, CFG))
+
+
+def utm_campaign_performance(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sessions, users and conversion rate per raw UTM combination."""
+    return sessions_reports.utm_campaign_performance(_sessions_fact(Sources(spark, source_dir)))
+
+
+def country_conversion_rates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sessions, users and conversion rate per country and region."""
+    return sessions_reports.country_conversion_rates(_sessions_fact(Sources(spark, source_dir)))
+
+
+# --- funnel and conversion -------------------------------------------------
+
+
+def funnel_position_values(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Funnel positions present in the events fact, most frequent first."""
+    return pageview_reports.funnel_position_values(_events(Sources(spark, source_dir)))
+
+
+def funnel_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sessions and users reaching each funnel step with step-to-step rates."""
+    return sessions_reports.funnel_report(_sessions_fact(Sources(spark, source_dir)), CFG)
+
+
+def funnel_report_by_channel(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The funnel report per marketing channel."""
+    return sessions_reports.funnel_report_by_channel(_sessions_fact(Sources(spark, source_dir)), CFG)
+
+
+def conversion_rate_daily(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Daily sessions, converting sessions and conversion rate."""
+    return sessions_reports.conversion_rate_daily(_sessions_fact(Sources(spark, source_dir)))
+
+
+def conversion_by_session_number(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Conversion rate by the ordinal of the session in the user's history."""
+    return sessions_reports.conversion_by_session_number(_sessions_fact(Sources(spark, source_dir)))
+
+
+def days_to_first_conversion(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Time and sessions from each user's first session to the first conversion."""
+    return sessions_reports.days_to_first_conversion(_sessions_fact(Sources(spark, source_dir)))
+
+
+def cart_abandonment_sessions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sessions that added to cart but submitted no order."""
+    return sessions_reports.cart_abandonment_sessions(_sessions_fact(Sources(spark, source_dir)))
+
+
+def user_funnel_progress(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Deepest funnel step per user with session and conversion counts."""
+    return sessions_reports.user_funnel_progress(_sessions_fact(Sources(spark, source_dir)), CFG)
+
+
+def event_volume_daily(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Daily events, users and sessions per raw event name."""
+    return pageview_reports.event_volume_daily(_events(Sources(spark, source_dir)))
+
+
+def event_name_near_matches(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Event names that miss a configured name only by case or surrounding spaces."""
+    return pageview_reports.event_name_near_matches(_events(Sources(spark, source_dir)), CFG)
+
+
+def session_conversion_propensity(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Conversion propensity of every session from a model fit on a hashed training share."""
+    src = Sources(spark, source_dir)
+    feats = propensity.session_features(_sessions_fact(src), facts.deduplicate_sessions(src.sessions))
+    return propensity.session_conversion_propensity(feats)
+
+
+# --- pageview sessions -------------------------------------------------------
+
+
+def pageview_session_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One row per derived session with bounds, pageviews and duration."""
+    return pageview_reports.pageview_session_summary(_pv_fact(Sources(spark, source_dir)))
+
+
+def avg_session_duration_daily(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Average derived-session duration and depth per start date."""
+    summary = pageview_reports.pageview_session_summary(_pv_fact(Sources(spark, source_dir)))
+    return pageview_reports.avg_session_duration_daily(summary)
+
+
+def assign_events_to_pageview_sessions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every event with the derived session whose bounds enclose it."""
     src = Sources(spark, source_dir)
-    return facts.sessions_fact(src.sessions, facts.events_fact(src.all_events, DEFAULT_CONFIG), DEFAULT_CONFIG)
+    summary = pageview_reports.pageview_session_summary(_pv_fact(src))
+    return pageview_reports.assign_events_to_pageview_sessions(_events(src), summary)
+
+
+def session_definition_comparison(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per user, client-side sessions against derived sessions."""
+    src = Sources(spark, source_dir)
+    return pageview_reports.session_definition_comparison(_sessions_fact(src), _pv_fact(src))
+
+
+def landing_page_performance(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sessions, bounces and depth per landing path of derived sessions."""
+    return pageview_reports.landing_page_performance(_pv_fact(Sources(spark, source_dir)))
+
+
+def exit_pages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Exits and exit share per page path."""
+    return pageview_reports.exit_pages(_pv_fact(Sources(spark, source_dir)))
+
+
+def daily_page_views(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Pageviews, users and derived sessions per path and day."""
+    return pageview_reports.daily_page_views(_pv_fact(Sources(spark, source_dir)))
+
+
+def top_pages_daily(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten most viewed paths of each day."""
+    return pageview_reports.top_pages_daily(pageview_reports.daily_page_views(_pv_fact(Sources(spark, source_dir))))
+
+
+def page_transitions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Counts of moves between consecutive pages of derived sessions."""
+    return pageview_reports.page_transitions(_pv_fact(Sources(spark, source_dir)))
+
+
+# --- approximate reports -------------------------------------------------------
+
+
+def approx_daily_active_users(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Estimated distinct users per day (HyperLogLog++, 1% standard error)."""
+    ev = _events(Sources(spark, source_dir))
+    return ev.where(F.col("event_time").isNotNull()).groupBy(F.to_date("event_time").alias("event_date")).agg(
+        approx_distinct("user_id").alias("users_estimate"), F.count(F.lit(1)).alias("events")
+    )
+
+
+def approx_users_per_channel(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Estimated distinct users per marketing channel."""
+    sf = _sessions_fact(Sources(spark, source_dir))
+    return sf.groupBy(F.col(sessions_reports.CHANNEL).alias("channel")).agg(
+        approx_distinct("user_id").alias("users_estimate"), F.count(F.lit(1)).alias("sessions")
+    )
+
+
+def approx_session_duration_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of derived-session duration per day."""
+    summary = pageview_reports.pageview_session_summary(_pv_fact(Sources(spark, source_dir)))
+    q = approx_quantiles("duration_seconds", [0.5, 0.9, 0.99], rank_error=0.001)
+    agg = (
+        summary.where(F.col("duration_seconds").isNotNull() & F.col("session_start_time").isNotNull())
+        .groupBy(F.to_date("session_start_time").alias("session_date"))
+        .agg(F.count(F.lit(1)).alias("sessions"), q.alias("_q"))
+    )
+    return agg.select(
+        "session_date",
+        "sessions",
+        F.col("_q")[0].cast("long").alias("p50"),
+        F.col("_q")[1].cast("long").alias("p90"),
+        F.col("_q")[2].cast("long").alias("p99"),
+    )
+
+
+def approx_top_pages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The twenty most viewed paths with counts underestimated by under 0.05% of all views."""
+    pv = _pv_fact(Sources(spark, source_dir))
+    top = heavy_hitters(pv, "pageview_path", 20, count_error=0.0005)
+    return top.select("rank", F.col("value").alias("path"), F.col("estimate").cast("long").alias("pageviews_estimate"))
+
+
+# --- identities --------------------------------------------------------------
+
+
+def identity_resolution(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Final identity of every merged user id, with hops and status."""
+    return _identities(Sources(spark, source_dir))
+
+
+def resolved_events_fact(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Events fact built on resolved user ids."""
+    src = Sources(spark, source_dir)
+    return facts.events_fact(idn.resolve_user_ids(src.all_events, _identities(src)), CFG)
+
+
+def resolved_pageview_sessions_fact(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Pageview-sessions fact built on resolved user ids."""
+    src = Sources(spark, source_dir)
+    return facts.pageview_sessions_fact(idn.resolve_user_ids(src.pageviews, _identities(src)), CFG)
+
+
+def resolved_sessions_fact(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sessions fact built on resolved user ids, with counts from resolved events."""
+    src = Sources(spark, source_dir)
+    ids = _identities(src)
+    ev = facts.events_fact(idn.resolve_user_ids(src.all_events, ids), CFG)
+    return facts.sessions_fact(idn.resolve_user_ids(src.sessions, ids), ev, CFG)
+
+
+def resolved_user_activity(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Events, sessions, first and last event and merged ids per resolved person."""
+    src = Sources(spark, source_dir)
+    ids = _identities(src)
+    ev = facts.events_fact(idn.resolve_user_ids(src.all_events, ids), CFG).where(F.col("user_id").isNotNull())
+    activity = ev.groupBy("user_id").agg(
+        F.count(F.lit(1)).alias("events"),
+        F.count_distinct("session_id").alias("sessions"),
+        F.min("event_time").alias("first_event_time"),
+        F.max("event_time").alias("last_event_time"),
+    )
+    raw_ids = src.all_events.where(F.col("user_id").isNotNull()).select(F.col("user_id").alias("raw_id")).distinct()
+    mapped = idn.resolve_user_ids(raw_ids.withColumn("user_id", F.col("raw_id")), ids)
+    merged = mapped.groupBy("user_id").agg(F.count(F.lit(1)).alias("merged_ids"))
+    return activity.join(merged, "user_id", "left").select(
+        "user_id",
+        "events",
+        "sessions",
+        "first_event_time",
+        "last_event_time",
+        F.coalesce("merged_ids", F.lit(0)).cast("long").alias("merged_ids"),
+    )
+
+
+def daily_active_users(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Exact daily active users on raw and on resolved ids."""
+    src = Sources(spark, source_dir)
+    resolved = facts.events_fact(idn.resolve_user_ids(src.all_events, _identities(src)), CFG)
+    return pageview_reports.daily_active_users(_events(src), resolved)
+
+
+def user_migrations_validation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Merge edges that break identity resolution: repeated targets, forks, cycles, copies."""
+    mig = Sources(spark, source_dir).user_migrations
+    raw = mig.where(F.col("from_user_id").isNotNull() & F.col("to_user_id").isNotNull())
+    edges = idn.distinct_edges(mig)
+    repeated_target = (
+        edges.groupBy("dst").agg(F.count(F.lit(1)).alias("edge_count")).where(F.col("edge_count") > 1)
+    ).select(F.lit("repeated_target").alias("problem"), F.col("dst").alias("user_id"), "edge_count")
+    several = (
+        edges.groupBy("src").agg(F.count(F.lit(1)).alias("edge_count")).where(F.col("edge_count") > 1)
+    ).select(F.lit("several_targets").alias("problem"), F.col("src").alias("user_id"), "edge_count")
+    cycles = idn.cycle_members(mig).select(
+        F.lit("in_cycle").alias("problem"), "user_id", F.col("cycle_length").alias("edge_count")
+    )
+    self_edge = edges.where(F.col("src") == F.col("dst")).select(
+        F.lit("self_edge").alias("problem"), F.col("src").alias("user_id"), F.lit(1).cast("long").alias("edge_count")
+    )
+    copies = raw.groupBy("from_user_id", "to_user_id").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
+    repeated_row = copies.groupBy("from_user_id").agg(F.sum("n").alias("edge_count")).select(
+        F.lit("repeated_row").alias("problem"), F.col("from_user_id").alias("user_id"), "edge_count"
+    )
+    out = repeated_target
+    for part in (several, cycles, self_edge, repeated_row):
+        out = out.unionByName(part)
+    return out.select("problem", "user_id", F.col("edge_count").cast("long"))
+
+
+# --- sources and quality -------------------------------------------------------
+
+
+def users_dimension(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The current row of each user id, with the number of raw versions."""
+    users = Sources(spark, source_dir).users
+    latest = keep_latest(
+        users, ["user_id"], latest_first_order("last_modified", ["joindate", "identity", "email"])
+    )
+    versions = users.groupBy("user_id").agg(F.count(F.lit(1)).alias("versions"))
+    return latest.join(versions, latest["user_id"].eqNullSafe(versions["user_id"])).select(
+        latest["user_id"], "joindate", "last_modified", "identity", "email", "versions"
+    )
+
+
+NOT_NULL_CHECKS = (
+    ("user_migrations", "from_user_id"),
+    ("user_migrations", "to_user_id"),
+    ("users", "user_id"),
+    ("sessions", "session_id"),
+    ("pageviews", "event_id"),
+)
+
+UNIQUE_CHECKS = (
+    ("user_migrations", "to_user_id"),
+    ("users", "user_id"),
+    ("sessions", "session_id"),
+    ("pageviews", "event_id"),
+)
+
+
+def source_not_null_checks(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows violating each declared not-null test, always one row per test."""
+    src = Sources(spark, source_dir)
+    return quality.not_null_summary([(t, c, src.table(t)) for t, c in NOT_NULL_CHECKS])
+
+
+def source_not_null_failures(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
+    """The failing rows of each not-null test, keyed by 'table.column'."""
+    src = Sources(spark, source_dir)
+    return {f"{t}.{c}": quality.not_null_failures(src.table(t), c) for t, c in NOT_NULL_CHECKS}
+
+
+def source_unique_checks(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every repeated value of each declared unique column, with its count."""
+    src = Sources(spark, source_dir)
+    parts = [
+        quality.repeated_values(src.table(t), c).select(
+            F.lit(t).alias("table_name"), F.lit(c).alias("column_name"), F.col("value").cast("long"), "row_count"
+        )
+        for t, c in UNIQUE_CHECKS
+    ]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def source_freshness_checks(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Newest row of each source against the check time; warns after one day."""
+    src = Sources(spark, source_dir)
+    parts = [
+        quality.freshness(src.table(t), col, t, FRESHNESS_AS_OF, FRESHNESS_WARN_SECONDS)
+        for t, col in (("all_events", "time"), ("pageviews", "time"), ("sessions", "time"), ("users", "last_modified"))
+    ]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def orphan_user_references(spark: SparkSession, source_dir: str) -> DataFrame:
+    """User ids of events, pageviews and sessions with no row in users."""
+    src = Sources(spark, source_dir)
+    parts = [quality.orphan_references(src.table(t), src.users, t) for t in ("all_events", "pageviews", "sessions")]
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+
+
+def landing_url_parse(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Host, path, query, fragment and decoded UTM tags of each landing URL."""
+    sessions = Sources(spark, source_dir).sessions
+    parts = url_parts("landing_page")
+    return sessions.select("session_id", "landing_page", *[v.alias(k) for k, v in parts.items()])
+
+
+# --- stored tables and refreshes -------------------------------------------------
+
+
+def build_all_facts(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
+    """Builds and stores the three facts, the sessions fact from the stored events fact.
+
+    Returns rows, distinct keys and repeated keys of each stored table.
+    """
+    src = Sources(spark, source_dir)
+    base = target_dir or new_workspace(spark, "build_all_facts")
+    stored_events = write_table(_events(src), f"{base}/events_fact")
+    stored_pv = write_table(_pv_fact(src), f"{base}/pageview_sessions_fact")
+    stored_sessions = write_table(facts.sessions_fact(src.sessions, stored_events, CFG), f"{base}/sessions_fact")
+
+    def report(name: str, df: DataFrame, key: str) -> DataFrame:
+        per_key = df.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+        return per_key.agg(
+            F.sum("_n").cast("long").alias("rows"),
+            F.count(key).alias("distinct_keys"),
+            F.count_if(F.col(key).isNotNull() & (F.col("_n") > 1)).alias("repeated_keys"),
+        ).select(F.lit(name).alias("fact_name"), "rows", "distinct_keys", "repeated_keys")
+
+    return (
+        report("events_fact", stored_events, "event_id")
+        .unionByName(report("pageview_sessions_fact", stored_pv, "pageview_id"))
+        .unionByName(report("sessions_fact", stored_sessions, "session_id"))
+    )
+
+
+def fact_key_checks(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Keys held by more than one row in each built fact."""
+    src = Sources(spark, source_dir)
+    parts = [
+        repeated_keys(df, key).select(F.lit(name).alias("fact_name"), F.col(key).alias("key_value"), "row_count")
+        for name, df, key in (
+            ("events_fact", _events(src), "event_id"),
+            ("pageview_sessions_fact", _pv_fact(src), "pageview_id"),
+            ("sessions_fact", _sessions_fact(src), "session_id"),
+        )
+    ]
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+
+
+def write_events_fact_by_day(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
+    """Stores the events fact by event date, sorted by key; reports each stored partition."""
+    base = target_dir or new_workspace(spark, "write_events_fact_by_day")
+    stored = write_partitioned_by_day(
+        _events(Sources(spark, source_dir)), f"{base}/events_fact", "event_time", "event_date", "event_id"
+    )
+    return stored.groupBy("event_date").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.min("event_time").alias("min_event_time"),
+        F.max("event_time").alias("max_event_time"),
+    )
+
+
+def _prior(src: Sources, name: str) -> DataFrame:
+    return src.table(name).where(F.col("time") <= _ts(REFRESH_CUTOFF))
+
+
+def _refresh_events(src: Sources, base: str, lateness: dt.timedelta) -> DataFrame:
+    stored = write_table(facts.events_fact(_prior(src, "all_events"), CFG), f"{base}/prior_events_fact")
+    merged = incremental.refresh(
+        stored,
+        "event_time",
+        "event_id",
+        src.all_events,
+        lambda users: facts.events_fact(incremental.restrict_to_users(src.all_events, users), CFG),
+        lateness,
+    )
+    return write_table(merged, f"{base}/events_fact")
+
+
+def events_fact_refresh(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
+    """Refreshes a stored events fact for users active since its mark."""
+    base = target_dir or new_workspace(spark, "events_fact_refresh")
+    return _refresh_events(Sources(spark, source_dir), base, dt.timedelta(0))
+
+
+def events_fact_refresh_lateness(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
+    """Events fact refresh that also rebuilds users with events up to two hours before the mark."""
+    base = target_dir or new_workspace(spark, "events_fact_refresh_lateness")
+    return _refresh_events(Sources(spark, source_dir), base, dt.timedelta(hours=2))
+
+
+def pageview_sessions_fact_refresh(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
+    """Refreshes a stored pageview-sessions fact for users active since its mark."""
+    src = Sources(spark, source_dir)
+    base = target_dir or new_workspace(spark, "pageview_sessions_fact_refresh")
+    stored = write_table(facts.pageview_sessions_fact(_prior(src, "pageviews"), CFG), f"{base}/prior")
+    merged = incremental.refresh(
+        stored,
+        "pageview_time",
+        "pageview_id",
+        src.all_events,
+        lambda users: facts.pageview_sessions_fact(incremental.restrict_to_users(src.pageviews, users), CFG),
+    )
+    return write_table(merged, f"{base}/pageview_sessions_fact")
+
+
+def sessions_fact_refresh(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
+    """Refreshes the events fact, then the stored sessions fact for users active since its mark."""
+    src = Sources(spark, source_dir)
+    base = target_dir or new_workspace(spark, "sessions_fact_refresh")
+    _refresh_events(src, f"{base}/events", dt.timedelta(0))
+    prior_events = facts.events_fact(_prior(src, "all_events"), CFG)
+    stored = write_table(facts.sessions_fact(_prior(src, "sessions"), prior_events, CFG), f"{base}/prior")
+
+    def rebuild(users):
+        ev = facts.events_fact(incremental.restrict_to_users(src.all_events, users), CFG)
+        return facts.sessions_fact(incremental.restrict_to_users(src.sessions, users), ev, CFG)
+
+    merged = incremental.refresh(stored, "session_start_time", "session_id", src.all_events, rebuild)
+    return write_table(merged, f"{base}/sessions_fact")
+
+
+def active_users_since_mark(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Users with raw events after the stored events fact's mark, with their new events."""
+    src = Sources(spark, source_dir)
+    prior = facts.events_fact(_prior(src, "all_events"), CFG)
+    mark = prior.agg(F.max("event_time").alias("mark"))
+    ev = src.all_events.where(F.col("user_id").isNotNull())
+    # The mark is a one-row aggregate, joined as a scalar subquery.
+    newer = ev.join(F.broadcast(mark), F.col("time") > F.col("mark"))
+    return newer.groupBy("user_id").agg(
+        F.count(F.lit(1)).alias("new_events"), F.min("time").alias("first_new_time")
+    )
+
+
+def upsert_sessions_by_key(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
+    """Merges a batch of session rows into a stored session table by session_id."""
+    sessions = Sources(spark, source_dir).sessions
+    base = target_dir or new_workspace(spark, "upsert_sessions_by_key")
+    target = write_table(sessions.where(F.col("time") < _ts(UPSERT_TARGET_BEFORE)), f"{base}/target")
+    updates = sessions.where(F.col("time") >= _ts(UPSERT_UPDATES_FROM))
+    write_table(repeated_keys(updates, "session_id"), f"{base}/repeated_update_keys")
+    return write_table(upsert(target, updates, "session_id"), f"{base}/merged")
