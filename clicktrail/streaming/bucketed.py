@@ -1,0 +1,171 @@
+"""Facts kept current from file streams by rebuilding the user buckets a batch touches.
+
+Every fact here is a function of the whole history of each user (sequence
+numbers, sessions and dedupe all look back in time), and late or re-sent rows
+must repair rows already written. So each micro-batch:
+
+1. lands its raw rows in a landing table partitioned by micro-batch and by a
+   hash bucket of the user id; a replayed batch overwrites its own folder, so
+   a restart after a stop never duplicates input;
+2. finds the affected buckets: those of the batch's users, plus those of
+   users already holding a copy of a key the batch re-sends (a copy under
+   another identity can move the kept row between users);
+3. rebuilds the fact of the affected buckets from their landed history (with
+   every landed copy of their keys) using the batch model, and replaces just
+   those partitions of the stored fact (dynamic partition overwrite).
+
+A bucket left without rows gets one marker row, so its stale partition is
+replaced too; readers drop marker rows. Work per batch grows with the history
+of the touched buckets, not with the whole table, and the bucket count is the
+knob that trades one for the other.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+BUCKET = "_user_bucket"
+MARKER = "_empty_bucket"
+BATCH = "_batch"
+
+
+def user_bucket(user_col: str, buckets: int):
+    """Hash bucket of a user id; NULL users share one bucket."""
+    return F.pmod(F.xxhash64(F.col(user_col)), F.lit(buckets)).cast("int")
+
+
+class BucketedFact:
+    """A fact table maintained from one or more landed streams.
+
+    ``rebuild`` takes a dict of landed raw DataFrames (by stream name, each
+    restricted to what the affected buckets need) and returns the fact rows,
+    which must carry ``user_col``. ``copy_keys`` names, per stream, the key
+    whose copies may sit under several users (None when copies always share
+    the user).
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        schemas: dict[str, T.StructType],
+        rebuild: Callable[[dict[str, DataFrame]], DataFrame],
+        copy_keys: dict[str, str | None],
+        user_col: str = "user_id",
+        buckets: int = 64,
+    ):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.schemas = schemas
+        self.rebuild = rebuild
+        self.copy_keys = copy_keys
+        self.user_col = user_col
+        self.buckets = buckets
+
+    @property
+    def fact_path(self) -> str:
+        return f"{self.root}/fact"
+
+    def _landing_path(self, name: str) -> str:
+        return f"{self.root}/landing/{name}"
+
+    def _exists(self, path: str) -> bool:
+        jvm = self.spark.sparkContext._jvm
+        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
+        p = jvm.org.apache.hadoop.fs.Path(path)
+        return p.getFileSystem(conf).exists(p)
+
+    def landed(self, name: str) -> DataFrame:
+        """All landed rows of a stream, with their bucket column."""
+        schema = T.StructType(
+            [*self.schemas[name].fields, T.StructField(BATCH, T.LongType()), T.StructField(BUCKET, T.IntegerType())]
+        )
+        path = self._landing_path(name)
+        if not self._exists(path):
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(path)
+
+    def read(self) -> DataFrame:
+        """The current fact, without bucket bookkeeping."""
+        stored = self.spark.read.parquet(self.fact_path)
+        return stored.where(~F.col(MARKER)).drop(MARKER, BUCKET)
+
+    def process(self, name: str, batch: DataFrame, batch_id: int) -> None:
+        """Lands one micro-batch of stream ``name`` and rebuilds the buckets it affects."""
+        cols = [f.name for f in self.schemas[name].fields]
+        landed_batch = batch.select(*cols).withColumn(BUCKET, user_bucket(self.user_col, self.buckets))
+        (
+            landed_batch.write.mode("overwrite")
+            .partitionBy(BUCKET)
+            .parquet(f"{self._landing_path(name)}/{BATCH}={batch_id}")
+        )
+        history = self.landed(name)
+        this_batch = history.where(F.col(BATCH) == batch_id)
+        affected = this_batch.select(BUCKET)
+        key = self.copy_keys.get(name)
+        if key is not None:
+            holders = history.join(this_batch.select(key).distinct(), key, "left_semi").select(BUCKET)
+            affected = affected.unionByName(holders)
+        # At most one row per bucket: a bounded set of small integers.
+        touched = sorted(r[0] for r in affected.distinct().collect())
+        if not touched:
+            return
+        inputs = {}
+        for stream, schema in self.schemas.items():
+            rows = self.landed(stream)
+            in_buckets = rows.where(F.col(BUCKET).isin(touched))
+            k = self.copy_keys.get(stream)
+            if k is not None:
+                copies = rows.where(~F.col(BUCKET).isin(touched)).join(
+                    in_buckets.select(k).distinct(), k, "left_semi"
+                )
+                in_buckets = in_buckets.unionByName(copies)
+            inputs[stream] = in_buckets.select(*[f.name for f in schema.fields])
+        rebuilt = self.rebuild(inputs)
+        if BUCKET not in rebuilt.columns:
+            rebuilt = rebuilt.withColumn(BUCKET, user_bucket(self.user_col, self.buckets))
+        rebuilt = rebuilt.where(F.col(BUCKET).isin(touched)).withColumn(MARKER, F.lit(False))
+        present = rebuilt.select(BUCKET).distinct()
+        wanted = self.spark.createDataFrame([(b,) for b in touched], f"{BUCKET} int")
+        markers = wanted.join(present, BUCKET, "left_anti").withColumn(MARKER, F.lit(True))
+        out = rebuilt.unionByName(markers, allowMissingColumns=True)
+        (
+            out.write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(BUCKET)
+            .parquet(self.fact_path)
+        )
+
+    def run(self, name: str, stream: DataFrame, checkpoint: str) -> None:
+        """Consumes everything available on a stream, then stops (restartable from the checkpoint)."""
+        query = (
+            stream.writeStream.foreachBatch(lambda df, batch_id: self.process(name, df, batch_id))
+            .option("checkpointLocation", checkpoint)
+            .trigger(availableNow=True)
+            .start()
+        )
+        query.awaitTermination()
+
+
+def table_stream(
+    spark: SparkSession, source_dir: str, name: str, schema: T.StructType, max_files: int | None = None
+) -> DataFrame:
+    """A table of the source folder read as a file stream with its declared schema.
+
+    The table may be a folder of Parquet files (new files are new input) or a
+    single ``<name>.parquet`` file in the source folder.
+    """
+    path = f"{source_dir.rstrip('/')}/{name}.parquet"
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    is_dir = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(hpath).isDirectory()
+    reader = spark.readStream.schema(schema)
+    if max_files:
+        reader = reader.option("maxFilesPerTrigger", max_files)
+    if is_dir:
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(source_dir)
