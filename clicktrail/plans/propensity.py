@@ -1,25 +1,25 @@
 """A conversion-propensity model for client sessions, trained with Spark ML.
 
 Features known early in a session: its channel, country, device class, landing
-path, its ordinal in the user's history and the add-to-cart and checkout
+section, its ordinal in the user's history and the add-to-cart and checkout
 counts. The order count is left out because an order is the conversion itself.
 Training and scoring are distributed; the model is a logistic regression on
-one-hot and hashed features, so its size does not grow with the data.
+one-hot features of low-cardinality columns, so its size does not grow with
+the data.
 """
 
 from __future__ import annotations
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher, OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clicktrail.functions.urls import url_parts
 
-CATEGORICAL = ("channel", "country", "device_type")
-HASHED = ("landing_path",)
+CATEGORICAL = ("channel", "country", "device_type", "landing_section")
 NUMERIC = ("session_sequence_num", "add_to_cart_events", "checkout_views")
 
 
@@ -34,10 +34,16 @@ def session_features(sessions_fact: DataFrame, deduped_sessions: DataFrame) -> D
         F.coalesce(F.col("session_defined_channel_attribution"), F.lit("unknown")).alias("channel"),
         F.coalesce(F.col("session_country"), F.lit("unknown")).alias("country"),
         F.coalesce(F.col("device_type"), F.lit("unknown")).alias("device_type"),
-        F.coalesce(url_parts("session_landing_page")["path"], F.lit("unknown")).alias("landing_path"),
-        F.col("session_sequence_num").cast("double").alias("session_sequence_num"),
-        F.coalesce(F.col("funnel_position_1"), F.lit(0)).cast("double").alias("add_to_cart_events"),
-        F.coalesce(F.col("funnel_position_2"), F.lit(0)).cast("double").alias("checkout_views"),
+        # The first path segment (home, products, cart, ...): whole paths name
+        # single products and would act as ids.
+        F.coalesce(
+            F.nullif(F.split(url_parts("session_landing_page")["path"], "/").getItem(1), F.lit("")), F.lit("home")
+        ).alias("landing_section"),
+        # Counts are heavy-tailed (an automated user has hundreds of sessions),
+        # so they enter on a log scale.
+        F.log1p(F.col("session_sequence_num")).alias("session_sequence_num"),
+        F.log1p(F.coalesce(F.col("funnel_position_1"), F.lit(0))).alias("add_to_cart_events"),
+        F.log1p(F.coalesce(F.col("funnel_position_2"), F.lit(0))).alias("checkout_views"),
     )
 
 
@@ -50,12 +56,9 @@ def is_training_row(session_id_col: str = "session_id", holdout_share: float = 0
 def propensity_pipeline() -> Pipeline:
     indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="keep") for c in CATEGORICAL]
     encoder = OneHotEncoder(inputCols=[f"{c}_ix" for c in CATEGORICAL], outputCols=[f"{c}_oh" for c in CATEGORICAL])
-    hasher = FeatureHasher(inputCols=list(HASHED), outputCol="hashed", numFeatures=1 << 12)
-    assembler = VectorAssembler(
-        inputCols=[f"{c}_oh" for c in CATEGORICAL] + ["hashed", *NUMERIC], outputCol="features"
-    )
-    model = LogisticRegression(maxIter=50, regParam=0.01, elasticNetParam=0.0)
-    return Pipeline(stages=[*indexers, encoder, hasher, assembler, model])
+    assembler = VectorAssembler(inputCols=[f"{c}_oh" for c in CATEGORICAL] + list(NUMERIC), outputCol="features")
+    model = LogisticRegression(maxIter=50, regParam=0.05, elasticNetParam=0.0)
+    return Pipeline(stages=[*indexers, encoder, assembler, model])
 
 
 def session_conversion_propensity(features: DataFrame) -> DataFrame:
