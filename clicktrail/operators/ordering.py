@@ -9,8 +9,9 @@ operators here split each key's ordering into fixed-width time buckets:
 2. a small per-``(key, bucket)`` summary gets a prefix sum over buckets with a
    window over the key; its size is bounded by the number of active buckets,
    not by the number of rows;
-3. the summary is joined back on ``(key, bucket)``. The big side is already
-   partitioned by exactly those columns, so only the summary moves.
+3. the summary is joined back on ``(key, bucket)``. The rows are shuffled
+   once on exactly those columns, and that shuffle output feeds the window,
+   the summary and the join, so only the summary moves again.
 
 The result equals the single-window answer because buckets are monotone in
 the order: every row of an earlier bucket precedes every row of a later one.
@@ -96,11 +97,12 @@ def bucketed_running_sum(
     form a group of their own. See the module docstring for the plan.
     """
     df, keys = encode_keys(df, by, "_ord_g")
-    df = df.withColumn(_BUCKET, time_bucket(time_col, bucket_seconds))
+    # One explicit shuffle on (key, bucket) feeds both the window and the
+    # summary aggregate, so everything upstream runs once and the summary
+    # needs no sort.
+    df = df.withColumn(_BUCKET, time_bucket(time_col, bucket_seconds)).repartition(*keys, _BUCKET)
     order = [F.col(time_col).asc_nulls_last(), *[F.col(c).asc_nulls_last() for c in tiebreak]]
     w_in = Window.partitionBy(*keys, _BUCKET).orderBy(*order)
-    # The summary is aggregated from the rows before the window, so it is a
-    # map-side-combined aggregate and the sort of the window runs only once.
     if value is None:
         summary = df.groupBy(*keys, _BUCKET).agg(F.count(F.lit(1)).alias("_ord_total"))
         df = df.withColumn("_ord_local", F.row_number().over(w_in).cast("long"))
@@ -151,50 +153,43 @@ def sessionize_by_gap(
     - ``_session_index``: sessions started so far by the user, from 0;
     - ``_user_rank``: 1-based position of the row in the user's order.
 
-    The gap of a bucket's first row needs the last epoch of the user's previous
-    bucket, taken from the per-bucket summary together with the prefix sums of
-    session starts and row counts, so one user's rows never meet in one task.
+    The buckets are at most ``gap_seconds`` wide, so two rows of one bucket
+    are never more than the gap apart and only a bucket's first row can start
+    a session: exactly when its epoch exceeds the last epoch of the user's
+    previous bucket by more than the gap. The session index therefore follows
+    from a per-bucket summary (count, first and last epoch) aggregated before
+    any sort, and the only window over the rows is the in-bucket row number.
     """
+    width = max(1, min(int(bucket_seconds), int(gap_seconds)))
     df = df.withColumn("_epoch", epoch_seconds(time_col))
     df, keys = encode_keys(df, [user_col], "_ses_u")
-    df = df.withColumn(_BUCKET, time_bucket(time_col, bucket_seconds))
-    w_in = Window.partitionBy(*keys, _BUCKET).orderBy(
-        F.col(time_col).asc_nulls_last(), F.col(id_col).asc_nulls_last()
-    )
-    gap = F.col("_epoch") - F.lag("_epoch").over(w_in)
-    df = (
-        df.withColumn("_ses_rn", F.row_number().over(w_in).cast("long"))
-        .withColumn("_ses_inner", F.when(gap > gap_seconds, F.lit(1)).otherwise(F.lit(0)))
-        .withColumn(
-            "_ses_inner_run",
-            F.sum("_ses_inner").over(w_in.rowsBetween(Window.unboundedPreceding, Window.currentRow)),
-        )
-    )
+    # One explicit shuffle on (user, bucket) feeds both the summary and the
+    # in-bucket window, so upstream work (the dedupe) runs once.
+    df = df.withColumn(_BUCKET, time_bucket(time_col, width)).repartition(*keys, _BUCKET)
     summary = df.groupBy(*keys, _BUCKET).agg(
         F.count(F.lit(1)).alias("_ses_cnt"),
         F.min("_epoch").alias("_ses_first_epoch"),
         F.max("_epoch").alias("_ses_last_epoch"),
-        F.sum("_ses_inner").alias("_ses_inner_total"),
     )
     w_b = Window.partitionBy(*keys).orderBy(_BUCKET)
-    prior = w_b.rowsBetween(Window.unboundedPreceding, -1)
     first_gap = F.col("_ses_first_epoch") - F.lag("_ses_last_epoch").over(w_b)
     summary = summary.withColumn(
-        "_ses_first_start", F.when(first_gap > gap_seconds, F.lit(1)).otherwise(F.lit(0))
+        "_ses_start", F.when(first_gap > gap_seconds, F.lit(1)).otherwise(F.lit(0))
     ).select(
         *keys,
         _BUCKET,
-        "_ses_first_start",
+        F.sum("_ses_start").over(w_b.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("_ses_index"),
         F.coalesce(
-            F.sum(F.col("_ses_inner_total") + F.col("_ses_first_start")).over(prior), F.lit(0)
-        ).alias("_ses_start_offset"),
-        F.coalesce(F.sum("_ses_cnt").over(prior), F.lit(0)).alias("_ses_rank_offset"),
+            F.sum("_ses_cnt").over(w_b.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
+        ).alias("_ses_rank_offset"),
     )
-    joined = df.join(summary, [*keys, _BUCKET], "inner")
+    w_in = Window.partitionBy(*keys, _BUCKET).orderBy(
+        F.col(time_col).asc_nulls_last(), F.col(id_col).asc_nulls_last()
+    )
+    ranked = df.withColumn("_ses_rn", F.row_number().over(w_in).cast("long"))
+    joined = ranked.join(summary, [*keys, _BUCKET], "inner")
     return joined.select(
-        *[c for c in df.columns if not c.startswith("_ses_") and c not in keys and c != _BUCKET],
-        (F.col("_ses_start_offset") + F.col("_ses_first_start") + F.col("_ses_inner_run"))
-        .cast("long")
-        .alias("_session_index"),
+        *[c for c in df.columns if c not in keys and c != _BUCKET],
+        F.col("_ses_index").cast("long").alias("_session_index"),
         (F.col("_ses_rank_offset") + F.col("_ses_rn")).cast("long").alias("_user_rank"),
     )
