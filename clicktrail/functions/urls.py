@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 UTM_PARAMETERS = ("utm_source", "utm_medium", "utm_campaign", "utm_term", "utm_content")
@@ -31,3 +31,8 @@ def url_parts(url: str | Column) -> dict[str, Column]:
     for name in UTM_PARAMETERS:
         parts[name] = F.try_url_decode(F.try_parse_url(u, F.lit("QUERY"), F.lit(name)))
     return parts
+
+
+def parse_page_urls(df: DataFrame, url_col: str, prefix: str = "") -> DataFrame:
+    """Adds the parts of a raw URL column: domain, path, query, hash and the five UTM tags."""
+    return df.select("*", *[v.alias(f"{prefix}{k}") for k, v in url_parts(url_col).items()])

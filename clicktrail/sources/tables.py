@@ -170,6 +170,21 @@ def source_sessions(raw: DataFrame) -> DataFrame:
     return raw.select(*[F.col(src).alias(dst) for src, dst in SESSION_RENAMES])
 
 
+def source_users(raw: DataFrame) -> DataFrame:
+    """User dimension columns, as synced: one row per user id and sync."""
+    return raw.select("user_id", "joindate", "last_modified", "identity", "email")
+
+
+def source_user_migrations(raw: DataFrame) -> DataFrame:
+    """Identity-merge edges: the id merged away and the id it was merged into."""
+    return raw.select("from_user_id", "to_user_id")
+
+
+def read_channel_mapping_csv(spark: SparkSession, path: str) -> DataFrame:
+    """The hand-kept channel lookup from a CSV file with a header, with its declared schema."""
+    return spark.read.schema(CHANNEL_MAPPING_SCHEMA).option("header", True).csv(path)
+
+
 def read_channel_mapping(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Splits the channel lookup table into usable rows and rejected rows.
 
