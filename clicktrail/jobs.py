@@ -190,6 +190,18 @@ def funnel_report_by_channel(spark: SparkSession, source_dir: str) -> DataFrame:
     return sessions_reports.funnel_report_by_channel(_sessions_fact(Sources(spark, source_dir)), CFG)
 
 
+def ordered_funnel_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Funnel reach where each step must follow the previous one within the session."""
+    src = Sources(spark, source_dir)
+    ev = _events(src)
+    return sessions_reports.ordered_funnel_report(facts.sessions_fact(src.sessions, ev, CFG), ev, CFG)
+
+
+def weekly_retention_cohorts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Weekly cohorts by first session and the share of users active in later weeks."""
+    return sessions_reports.weekly_retention_cohorts(_sessions_fact(Sources(spark, source_dir)))
+
+
 def conversion_rate_daily(spark: SparkSession, source_dir: str) -> DataFrame:
     """Daily sessions, converting sessions and conversion rate."""
     return sessions_reports.conversion_rate_daily(_sessions_fact(Sources(spark, source_dir)))

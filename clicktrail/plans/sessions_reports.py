@@ -338,3 +338,98 @@ def paid_channel_conversions(paid_sessions: DataFrame) -> DataFrame:
         F.count_if(F.col("conversions_14d") > 0).alias("sessions_with_conversion"),
         F.sum("conversions_14d").cast("long").alias("conversions_14d"),
     )
+
+
+def ordered_funnel_reach(events_fact: DataFrame, config: AnalyticsConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Per (user, session): the deepest funnel step reached in order.
+
+    Step 1 is the earliest step-1 event (by time, then event id); step k is
+    reached when a step-k event comes strictly after the step k-1 event that
+    was reached. Events without time, user or session are ignored. Each step
+    is one aggregate and one equi-join on (user, session) with a single row
+    per session on the right, so no session's events meet in one window.
+    """
+    ev = events_fact.where(
+        F.col("event_time").isNotNull() & F.col("user_id").isNotNull() & F.col("session_id").isNotNull()
+    ).select("user_id", "session_id", "event_funnel_position", F.struct("event_time", "event_id").alias("_at"))
+    keys = ["user_id", "session_id"]
+    reached = ev.where(F.col("event_funnel_position") == 1).groupBy(*keys).agg(F.min("_at").alias("_prev"))
+    depth = reached.select(*keys, F.lit(1).alias("ordered_step"))
+    for k in range(2, len(config.funnel_steps) + 1):
+        nxt = (
+            ev.where(F.col("event_funnel_position") == k)
+            .join(reached, keys)
+            .where(F.col("_at") > F.col("_prev"))
+            .groupBy(*keys)
+            .agg(F.min("_at").alias("_prev"))
+        )
+        depth = depth.unionByName(nxt.select(*keys, F.lit(k).alias("ordered_step")))
+        reached = nxt
+    return depth.groupBy(*keys).agg(F.max("ordered_step").cast("int").alias("ordered_step"))
+
+
+def ordered_funnel_report(
+    sessions_fact: DataFrame, events_fact: DataFrame, config: AnalyticsConfig = DEFAULT_CONFIG
+) -> DataFrame:
+    """Sessions and users reaching each funnel step in order, with step-to-step rates.
+
+    Like funnel_report, but a step counts only after the previous step
+    happened in the same session. The rate of step 1 is relative to all
+    sessions of the sessions fact.
+    """
+    depth = ordered_funnel_reach(events_fact, config)
+    n = len(config.funnel_steps)
+    rows = depth.select(
+        "user_id", F.explode(F.sequence(F.lit(1), F.col("ordered_step"))).alias("step")
+    )
+    reached = rows.groupBy("step").agg(
+        F.count(F.lit(1)).alias("sessions_reached"), F.count_distinct("user_id").alias("users_reached")
+    )
+    steps = F.array(
+        *[F.struct(F.lit(k).alias("step"), F.lit(name).alias("step_name")) for k, name in enumerate(config.funnel_steps, 1)]
+    )
+    total = sessions_fact.agg(F.count(F.lit(1)).alias("_total"))
+    grid = total.select("_total", F.explode(steps).alias("_s")).select("_total", "_s.step", "_s.step_name")
+    filled = grid.join(reached, "step", "left").select(
+        "step",
+        "step_name",
+        F.coalesce("sessions_reached", F.lit(0)).cast("long").alias("sessions_reached"),
+        F.coalesce("users_reached", F.lit(0)).cast("long").alias("users_reached"),
+        "_total",
+    )
+    # n rows: the configured steps.
+    w = Window.orderBy("step")
+    prev = F.coalesce(F.lag("sessions_reached").over(w), F.col("_total"))
+    return filled.where(F.col("step") <= n).select(
+        F.col("step").cast("int").alias("step"),
+        "step_name",
+        "sessions_reached",
+        "users_reached",
+        F.try_divide(F.col("sessions_reached").cast("double"), prev.cast("double")).alias("rate_from_previous"),
+    )
+
+
+def weekly_retention_cohorts(sessions_fact: DataFrame) -> DataFrame:
+    """Users by the week of their first session and the share active k weeks later.
+
+    Weeks start on Monday. cohort_week is the week of the user's earliest
+    session start; week_offset counts whole weeks from it; users are distinct
+    users with a session in that week; retention is users over the cohort
+    size. Sessions without user or start are left out.
+    """
+    s = sessions_fact.where(F.col("user_id").isNotNull() & F.col("session_start_time").isNotNull()).select(
+        "user_id", F.to_date(F.date_trunc("week", "session_start_time")).alias("_week")
+    )
+    cohorts = s.groupBy("user_id").agg(F.min("_week").alias("cohort_week"))
+    sizes = cohorts.groupBy("cohort_week").agg(F.count(F.lit(1)).alias("cohort_users"))
+    active = s.distinct().join(cohorts, "user_id").select(
+        "user_id", "cohort_week", (F.datediff("_week", "cohort_week") / 7).cast("int").alias("week_offset")
+    )
+    counts = active.groupBy("cohort_week", "week_offset").agg(F.count_distinct("user_id").alias("users"))
+    return counts.join(sizes, "cohort_week").select(
+        "cohort_week",
+        "week_offset",
+        "cohort_users",
+        "users",
+        (F.col("users") / F.col("cohort_users")).alias("retention"),
+    )

@@ -137,3 +137,22 @@ def test_sessionize_with_small_buckets_equals_default(spark):
     a = facts.pageview_sessions_fact(pv, cfg_small)
     b = facts.pageview_sessions_fact(pv, cfg_large)
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_ordered_funnel_needs_steps_in_order(spark):
+    from clicktrail.plans.sessions_reports import ordered_funnel_reach
+
+    rows = [
+        (1, 1, 10, t(10, 0), "order_submitted"),
+        (2, 1, 10, t(10, 1), "add_to_cart"),
+        (3, 1, 10, t(10, 2), "checkout_step_viewed"),
+        (4, 1, 11, t(10, 0), "add_to_cart"),
+        (5, 1, 11, t(10, 0), "checkout_step_viewed"),
+        (6, 1, 11, t(10, 1), "order_submitted"),
+        (7, 1, 12, t(10, 0), "checkout_step_viewed"),
+        (8, 1, 12, None, "add_to_cart"),
+    ]
+    ev = facts.events_fact(spark.createDataFrame(rows, ALL_EVENTS_SCHEMA))
+    got = {r.session_id: r.ordered_step for r in ordered_funnel_reach(ev).collect()}
+    # Session 11: checkout has the same time as add-to-cart but a larger event id, so it follows it.
+    assert got == {10: 2, 11: 3}
