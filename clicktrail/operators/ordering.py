@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from clicktrail.functions.columns import epoch_seconds, time_bucket
+from clicktrail.functions.columns import epoch_micros, epoch_seconds, time_bucket
 
 _BUCKET = "_ord_bucket"
 
@@ -134,6 +134,37 @@ def bucketed_row_number(
     return bucketed_running_sum(df, by, time_col, tiebreak, out, None, bucket_seconds)
 
 
+_TWO_64 = 2**64
+_TWO_63 = 2**63
+_NULL_BUCKET = 2**63 - 1
+
+
+def _dec(value: int) -> Column:
+    # Integers beyond the long range enter as text, cast exactly.
+    return F.lit(str(value)).cast("decimal(38,0)")
+
+
+def _order_key(micros: Column, row_id: Column) -> Column:
+    """(time, id) packed into one exact DECIMAL(38, 0) that orders like the pair.
+
+    micros * 2^64 + (id + 2^63) stays below 10^38 for any time of years
+    0001-9999 and any long id, and a decimal min or max is a hash aggregate
+    with a fixed-width buffer, where a min over a struct would need a sort.
+    A NULL time contributes 0: such rows only ever share a bucket with each
+    other, so they are ordered by id alone.
+    """
+    dec = "decimal(38,0)"
+    return (F.coalesce(micros, F.lit(0)).cast(dec) * _dec(_TWO_64) + (row_id.cast(dec) + _dec(_TWO_63))).cast(dec)
+
+
+def _key_id(key: Column) -> Column:
+    return (F.pmod(key, _dec(_TWO_64)) - _dec(_TWO_63)).cast("long")
+
+
+def _key_micros(key: Column) -> Column:
+    return ((key - F.pmod(key, _dec(_TWO_64))) / _dec(_TWO_64)).cast("long")
+
+
 def sessionize_by_gap(
     df: DataFrame,
     user_col: str,
@@ -142,54 +173,115 @@ def sessionize_by_gap(
     gap_seconds: int,
     bucket_seconds: int = 3600,
 ) -> DataFrame:
-    """Splits each user's rows into inactivity sessions.
-
-    Rows are ordered per user by time (NULL last), then id. ``_epoch`` is the
-    whole-second epoch of the time. A row starts a new session when its epoch
-    exceeds the previous row's by more than ``gap_seconds``; the user's first
-    row and rows with a NULL gap do not. Adds:
+    """Splits each user's rows into inactivity sessions and adds their bounds.
 
-    - ``_epoch``: epoch seconds of the row's time;
-    - ``_session_index``: sessions started so far by the user, from 0;
-    - ``_user_rank``: 1-based position of the row in the user's order.
+    Rows are ordered per user by time (NULL last), then id (never NULL). A row
+    starts a new session when its whole-second epoch exceeds the previous
+    row's by more than ``gap_seconds``; the user's first row and rows with a
+    NULL gap do not. Adds ``_epoch``, ``_session_index`` (from 0),
+    ``_session_seq`` (1-based position in the session), and the session's
+    ``_start_time``, ``_end_time``, ``_first_id``, ``_last_id``,
+    ``_start_epoch`` and ``_end_epoch`` (first and last row, NULLs included).
 
     The buckets are at most ``gap_seconds`` wide, so two rows of one bucket
-    are never more than the gap apart and only a bucket's first row can start
-    a session: exactly when its epoch exceeds the last epoch of the user's
-    previous bucket by more than the gap. The session index therefore follows
-    from a per-bucket summary (count, first and last epoch) aggregated before
-    any sort, and the only window over the rows is the in-bucket row number.
+    are never more than the gap apart: only a bucket's first row can start a
+    session, exactly when its epoch exceeds the last epoch of the user's
+    previous bucket by more than the gap. Hence every session starts at the
+    first row of a bucket and ends at the last row of a bucket, and the index,
+    ranks and bounds all follow from a per-bucket summary (count, first and
+    last row) aggregated without any sort. The rows are shuffled once, on
+    (user, bucket), for the in-bucket row number and the join with the
+    summary; even one endless session of one user is spread over its buckets.
     """
     width = max(1, min(int(bucket_seconds), int(gap_seconds)))
     df = df.withColumn("_epoch", epoch_seconds(time_col))
     df, keys = encode_keys(df, [user_col], "_ses_u")
-    # One explicit shuffle on (user, bucket) feeds both the summary and the
-    # in-bucket window, so upstream work (the dedupe) runs once.
     df = df.withColumn(_BUCKET, time_bucket(time_col, width)).repartition(*keys, _BUCKET)
+    key = _order_key(epoch_micros(time_col), F.col(id_col))
     summary = df.groupBy(*keys, _BUCKET).agg(
         F.count(F.lit(1)).alias("_ses_cnt"),
         F.min("_epoch").alias("_ses_first_epoch"),
         F.max("_epoch").alias("_ses_last_epoch"),
+        F.min(key).alias("_ses_first_key"),
+        F.max(key).alias("_ses_last_key"),
     )
+    # Session bounds from the buckets of each session: the first row of its
+    # first bucket and the last row of its last bucket. Every step below is a
+    # window over the summary, partitioned by user and ordered by bucket, so
+    # the summary is shuffled once and sorted once.
     w_b = Window.partitionBy(*keys).orderBy(_BUCKET)
+    upto = w_b.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    onward = w_b.rowsBetween(Window.currentRow, Window.unboundedFollowing)
     first_gap = F.col("_ses_first_epoch") - F.lag("_ses_last_epoch").over(w_b)
-    summary = summary.withColumn(
-        "_ses_start", F.when(first_gap > gap_seconds, F.lit(1)).otherwise(F.lit(0))
-    ).select(
+    marked = summary.select(
+        *keys,
+        _BUCKET,
+        "_ses_first_key",
+        "_ses_last_key",
+        F.when(first_gap > gap_seconds, F.lit(1)).otherwise(F.lit(0)).alias("_ses_start"),
+        F.lag(_BUCKET).over(w_b).isNull().alias("_ses_first_bucket"),
+        F.coalesce(F.sum("_ses_cnt").over(w_b.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias(
+            "_ses_rank_offset"
+        ),
+    )
+    opens = (F.col("_ses_start") == 1) | F.col("_ses_first_bucket")
+    staged = marked.select(
+        "*",
+        F.sum("_ses_start").over(upto).alias("_ses_index"),
+        F.coalesce(F.lead("_ses_start").over(w_b) == 1, F.lit(True)).alias("_ses_closes"),
+        F.last(
+            F.when(opens, F.struct(F.col(_BUCKET).alias("b"), F.col("_ses_first_key").alias("k"), F.col("_ses_rank_offset").alias("r"))),
+            ignorenulls=True,
+        ).over(upto).alias("_ses_open"),
+    )
+    bounded = staged.select(
+        *keys,
+        _BUCKET,
+        "_ses_index",
+        "_ses_rank_offset",
+        F.col("_ses_open.b").alias("_ses_b0"),
+        F.col("_ses_open.k").alias("_ses_k0"),
+        F.col("_ses_open.r").alias("_ses_rank0"),
+        F.first(
+            F.when(F.col("_ses_closes"), F.struct(F.col(_BUCKET).alias("b"), F.col("_ses_last_key").alias("k"))),
+            ignorenulls=True,
+        ).over(onward).alias("_ses_close"),
+    ).select("*", F.col("_ses_close.b").alias("_ses_b1"), F.col("_ses_close.k").alias("_ses_k1"))
+    epoch0 = F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'")
+
+    def at(micros: Column, bucket: Column) -> tuple[Column, Column]:
+        timed = bucket != F.lit(_NULL_BUCKET)
+        ts = F.when(timed, F.timestamp_add("MICROSECOND", micros, epoch0))
+        return ts, F.when(timed, epoch_seconds(ts))
+
+    start_ts, start_ep = at(_key_micros(F.col("_ses_k0")), F.col("_ses_b0"))
+    end_ts, end_ep = at(_key_micros(F.col("_ses_k1")), F.col("_ses_b1"))
+    per_bucket = bounded.select(
         *keys,
         _BUCKET,
-        F.sum("_ses_start").over(w_b.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("_ses_index"),
-        F.coalesce(
-            F.sum("_ses_cnt").over(w_b.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
-        ).alias("_ses_rank_offset"),
+        "_ses_index",
+        "_ses_rank_offset",
+        "_ses_rank0",
+        start_ts.alias("_start_time"),
+        end_ts.alias("_end_time"),
+        _key_id(F.col("_ses_k0")).alias("_first_id"),
+        _key_id(F.col("_ses_k1")).alias("_last_id"),
+        start_ep.alias("_start_epoch"),
+        end_ep.alias("_end_epoch"),
     )
     w_in = Window.partitionBy(*keys, _BUCKET).orderBy(
         F.col(time_col).asc_nulls_last(), F.col(id_col).asc_nulls_last()
     )
     ranked = df.withColumn("_ses_rn", F.row_number().over(w_in).cast("long"))
-    joined = ranked.join(summary, [*keys, _BUCKET], "inner")
+    joined = ranked.join(per_bucket, [*keys, _BUCKET], "inner")
     return joined.select(
         *[c for c in df.columns if c not in keys and c != _BUCKET],
         F.col("_ses_index").cast("long").alias("_session_index"),
-        (F.col("_ses_rank_offset") + F.col("_ses_rn")).cast("long").alias("_user_rank"),
+        (F.col("_ses_rank_offset") + F.col("_ses_rn") - F.col("_ses_rank0")).cast("long").alias("_session_seq"),
+        "_start_time",
+        "_end_time",
+        "_first_id",
+        "_last_id",
+        "_start_epoch",
+        "_end_epoch",
     )

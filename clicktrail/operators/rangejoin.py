@@ -50,3 +50,33 @@ def window_join(
         (F.col(build_time) >= F.col(probe_low)) & (F.col(build_time) <= F.col(probe_high))
     )
     return joined.drop("_rj_day")
+
+
+def enclosing_window(
+    points: DataFrame,
+    windows: DataFrame,
+    user_col: str,
+    time_col: str,
+    low_col: str,
+    high_col: str,
+) -> DataFrame:
+    """Left join of each point with the same user's window enclosing its time.
+
+    Every point row is kept once when a user's windows do not overlap (at
+    most one window can enclose a time); points with a NULL user or time, or
+    outside every window, get NULLs. Windows are exploded into their day
+    buckets and the bounds test is part of the join condition, so the points
+    are shuffled once and never joined back.
+    """
+    w = windows.where(
+        F.col(user_col).isNotNull() & F.col(low_col).isNotNull() & F.col(high_col).isNotNull()
+    ).withColumn("_rj_day", F.explode(F.sequence(_day(F.col(low_col)), _day(F.col(high_col)))))
+    w = w.withColumnRenamed(user_col, "_rj_user")
+    p = points.withColumn("_rj_pday", _day(F.col(time_col)))
+    cond = (
+        (p[user_col] == w["_rj_user"])
+        & (p["_rj_pday"] == w["_rj_day"])
+        & (p[time_col] >= w[low_col])
+        & (p[time_col] <= w[high_col])
+    )
+    return p.join(w, cond, "left").drop("_rj_user", "_rj_day", "_rj_pday")

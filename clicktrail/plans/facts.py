@@ -19,7 +19,6 @@ from clicktrail.functions.columns import (
 )
 from clicktrail.operators.ordering import (
     bucketed_row_number,
-    encode_keys,
     keep_latest,
     latest_first_order,
     sessionize_by_gap,
@@ -130,32 +129,17 @@ def pageview_sessions_fact(
     indexed = sessionize_by_gap(
         deduped, "user_id", "pageview_time", "pageview_id", gap, config.order_bucket_seconds
     )
-    indexed, ukeys = encode_keys(indexed, ["user_id"], "_pvs_u")
-    skey = [*ukeys, "_session_index"]
-    # One row per session. Every aggregate has a fixed-width buffer, so this is
-    # a hash aggregate with map-side combining even for a session of a bot.
-    bounds = indexed.groupBy(*skey).agg(
-        F.min("_user_rank").alias("_first_rank"),
-        F.min_by("pageview_time", "_user_rank").alias("pageview_session_start_time"),
-        F.max_by("pageview_time", "_user_rank").alias("pageview_session_end_time"),
-        F.min_by("pageview_id", "_user_rank").alias("pageview_session_first_pageview_id"),
-        F.max_by("pageview_id", "_user_rank").alias("pageview_session_last_pageview_id"),
-        F.min_by("_epoch", "_user_rank").alias("pageview_session_start_epoch"),
-        F.max_by("_epoch", "_user_rank").alias("pageview_session_end_epoch"),
-    )
-    joined = indexed.join(bounds, skey, "inner")
-    base = [c for c in deduped.columns]
-    return joined.select(
-        *base,
+    return indexed.select(
+        *deduped.columns,
         surrogate_key("user_id", "_session_index").alias("pageview_session_id"),
         F.col("_session_index").alias("pageview_session_index"),
-        (F.col("_user_rank") - F.col("_first_rank") + 1).cast("long").alias("pageview_session_sequence_number"),
-        "pageview_session_start_time",
-        "pageview_session_end_time",
-        "pageview_session_first_pageview_id",
-        "pageview_session_last_pageview_id",
-        "pageview_session_start_epoch",
-        "pageview_session_end_epoch",
+        F.col("_session_seq").alias("pageview_session_sequence_number"),
+        F.col("_start_time").alias("pageview_session_start_time"),
+        F.col("_end_time").alias("pageview_session_end_time"),
+        F.col("_first_id").alias("pageview_session_first_pageview_id"),
+        F.col("_last_id").alias("pageview_session_last_pageview_id"),
+        F.col("_start_epoch").alias("pageview_session_start_epoch"),
+        F.col("_end_epoch").alias("pageview_session_end_epoch"),
     )
 
 

@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clicktrail.config import DEFAULT_CONFIG, AnalyticsConfig
-from clicktrail.operators.ordering import encode_keys
-from clicktrail.operators.rangejoin import window_join
+from clicktrail.operators.rangejoin import enclosing_window
 
 
 def _ratio(num, den):
@@ -43,26 +42,17 @@ def assign_events_to_pageview_sessions(events_fact: DataFrame, summary: DataFram
 
     A user's sessions do not overlap, so each event matches at most one. The
     interval join is keyed by (user, day), so only sessions of nearby days are
-    compared, and the left join keeps events outside every session.
+    compared, and events outside every session keep a NULL session id.
     """
     ev = events_fact.select("event_id", "user_id", "event_time", "event_name")
-    sessions = summary.where(
-        F.col("session_start_time").isNotNull() & F.col("session_end_time").isNotNull()
-    ).select(
+    sessions = summary.select(
         "user_id",
         F.col("session_start_time").alias("_low"),
         F.col("session_end_time").alias("_high"),
         "pageview_session_id",
     )
-    keyed = ev.select(
-        F.col("event_id").alias("_ev_id"), F.col("user_id"), F.col("event_time").alias("_ev_time")
-    )
-    matches = window_join(sessions, keyed, "user_id", "_low", "_high", "_ev_time").select(
-        F.col("_ev_id").alias("event_id"), "user_id", "pageview_session_id"
-    )
-    return ev.join(matches, ["user_id", "event_id"], "left").select(
-        "event_id", "user_id", "event_time", "event_name", "pageview_session_id"
-    )
+    joined = enclosing_window(ev, sessions, "user_id", "event_time", "_low", "_high")
+    return joined.select("event_id", "user_id", "event_time", "event_name", "pageview_session_id")
 
 
 def session_definition_comparison(sessions_fact: DataFrame, pv_fact: DataFrame) -> DataFrame:
@@ -211,8 +201,3 @@ def daily_active_users(events_fact: DataFrame, resolved_events_fact: DataFrame)
         F.coalesce("users_resolved", F.lit(0)).cast("long").alias("users_resolved"),
         F.col("_events").alias("events"),
     )
-
-
-def null_safe_user_keys(df: DataFrame) -> tuple[DataFrame, list[str]]:
-    """Exposes encode_keys for user ids, for callers joining on NULL users."""
-    return encode_keys(df, ["user_id"], "_u")
