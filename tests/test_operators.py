@@ -72,6 +72,51 @@ def test_cycle_members_lengths(spark):
     assert got == {1: 3, 2: 3, 3: 3, 5: 1, 6: 2, 7: 2}
 
 
+def _brute_force_cycles(edges):
+    """Ids that reach themselves, with the edge count of their strongly connected component."""
+    edges = {(a, b) for a, b in edges if a is not None and b is not None}
+    out = {}
+    for a, b in edges:
+        out.setdefault(a, set()).add(b)
+
+    def reach(x):
+        seen, todo = set(), [x]
+        while todo:
+            for y in out.get(todo.pop(), ()):
+                if y not in seen:
+                    seen.add(y)
+                    todo.append(y)
+        return seen
+
+    r = {x: reach(x) for x in {a for a, _ in edges} | {b for _, b in edges}}
+    got = {}
+    for x, rx in r.items():
+        if x in rx:
+            comp = {y for y in rx if x in r[y]}
+            got[x] = sum(1 for a, b in edges if a in comp and b in comp)
+    return got
+
+
+def test_cycle_members_match_brute_force_on_forked_graphs(spark):
+    rng = random.Random(5)
+    # Long chains between forks: 1000 -> 1001 -> ... -> 1040 -> fork 2000 -> back to 1000 or out.
+    edges = [(1000 + i, 1001 + i) for i in range(40)] + [(1040, 2000), (2000, 1000), (2000, 3000)]
+    # A fork with a self-edge and a fork on a three-id cycle that also leaves it.
+    edges += [(4000, 4000), (4000, 4001), (5000, 5001), (5001, 5002), (5002, 5000), (5000, 5003)]
+    # Two cycles joined through one fork (a figure eight), plus a tail into it.
+    edges += [(6000, 6001), (6001, 6000), (6000, 6002), (6002, 6000), (6003, 6002)]
+    # A pure single-target cycle next to a fork that feeds it.
+    edges += [(7000, 7001), (7001, 7002), (7002, 7000), (7003, 7000), (7003, 7004)]
+    edges += [(rng.randint(0, 60), rng.randint(0, 60)) for _ in range(90)]
+    edges += [(5000, 5001), (None, 5000), (6000, None)]
+    df = spark.createDataFrame(edges, "from_user_id long, to_user_id long")
+    got = {r.user_id: r.cycle_length for r in idn.cycle_members(df).collect()}
+    want = _brute_force_cycles(edges)
+    assert got == want
+    assert got[1020] == 42 and got[4000] == 1 and 4001 not in got and got[5001] == 3 and got[6000] == 4
+    assert got[7000] == 3 and 7003 not in got
+
+
 def _sessions_fact_rows(spark, rows):
     schema = (
         "session_id long, user_id long, session_start_time timestamp_ntz, "
