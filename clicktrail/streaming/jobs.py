@@ -130,3 +130,49 @@ def streaming_hourly_event_counts(spark: SparkSession, source_dir: str, root: st
     return partials.groupBy("window_start", "event_name").agg(
         F.sum("events").cast("long").alias("events"), F.sum("users").cast("long").alias("users")
     )
+
+
+def _channel_mix_partials(sessions_fact: DataFrame) -> DataFrame:
+    """Per user bucket, start date and channel: sessions, distinct users and converting sessions."""
+    return (
+        sessions_fact.withColumn(BUCKET, user_bucket("user_id", BUCKETS))
+        .groupBy(
+            BUCKET,
+            F.to_date("session_start_time").alias("session_date"),
+            F.col("session_defined_channel_attribution").alias("channel"),
+        )
+        .agg(
+            F.count(F.lit(1)).alias("sessions"),
+            F.count_distinct("user_id").alias("users"),
+            F.count_if(F.col("session_is_conversion") == 1).alias("converting_sessions"),
+        )
+    )
+
+
+def streaming_channel_mix_daily(spark: SparkSession, source_dir: str, root: str | None = None,
+                                max_files: int | None = None) -> DataFrame:
+    """Daily sessions, users and converting sessions per channel, from the sessions and event streams.
+
+    A late event can turn a stored session into a converting one, and a
+    re-sent session can move between users, so each batch rebuilds the
+    partials of the user buckets it touches; the daily mix is their sum.
+    """
+    root = root or new_workspace(spark, "streaming_channel_mix_daily")
+    fact = _run(
+        spark,
+        source_dir,
+        root,
+        {"sessions": SESSIONS_SCHEMA, "all_events": ALL_EVENTS_SCHEMA},
+        lambda d: _channel_mix_partials(
+            facts.sessions_fact(d["sessions"], facts.events_fact(d["all_events"], CFG), CFG)
+        ),
+        {"sessions": "session_id", "all_events": None},
+        ["sessions", "all_events"],
+        max_files,
+    )
+    partials = spark.read.parquet(fact.fact_path).where(~F.col("_empty_bucket"))
+    return partials.groupBy("session_date", "channel").agg(
+        F.sum("sessions").cast("long").alias("sessions"),
+        F.sum("users").cast("long").alias("users"),
+        F.sum("converting_sessions").cast("long").alias("converting_sessions"),
+    )

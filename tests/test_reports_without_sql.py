@@ -134,6 +134,7 @@ def _split_table(spark, source_dir, name, out_dir, parts):
         ("streaming_sessions_fact", "sessions_fact"),
         ("streaming_funnel_counts", "funnel_counts_per_session"),
         ("streaming_hourly_event_counts", None),
+        ("streaming_channel_mix_daily", "channel_mix_daily"),
     ],
 )
 def test_stream_in_batches_with_restart_equals_batch(spark, odd, stream_name, batch_name):
