@@ -24,6 +24,7 @@ from clicktrail.plans import facts, incremental, pageview_reports, propensity, s
 from clicktrail.sources.storage import (
     new_workspace,
     repeated_keys,
+    shared_dir,
     upsert,
     write_partitioned_by_day,
     write_table,
@@ -627,6 +628,33 @@ def sessions_fact_refresh(spark: SparkSession, source_dir: str, target_dir: str
     return write_table(merged, f"{base}/sessions_fact")
 
 
+def resolved_sessions_fact_refresh(
+    spark: SparkSession, source_dir: str, stored: DataFrame, prior_migrations: DataFrame, target_dir: str | None = None
+) -> DataFrame:
+    """Brings a stored resolved sessions fact up to date after new merge edges arrive.
+
+    ``stored`` was built on the identities of ``prior_migrations``; the
+    current merge table comes from the sources. Only the people whose merged
+    ids changed, and people sharing a session id with them, are rebuilt from
+    their whole history; every other stored row stays as it is.
+    """
+    src = Sources(spark, source_dir)
+    base = target_dir or new_workspace(spark, "resolved_sessions_fact_refresh")
+    shared_dir(spark)
+    ids = _identities(src)
+    sessions = idn.resolve_user_ids(src.sessions, ids)
+    events = idn.resolve_user_ids(src.all_events, ids)
+    changed = incremental.people_changed_by_merges(idn.resolve_identities(prior_migrations), ids)
+    people = incremental.close_over_shared_keys(changed, sessions, "session_id")
+
+    def rebuild(who: DataFrame) -> DataFrame:
+        ev = facts.events_fact(incremental.restrict_to_people(events, who), CFG)
+        return facts.sessions_fact(incremental.restrict_to_people(sessions, who), ev, CFG)
+
+    merged = incremental.refresh_after_merges(stored, "session_id", people, rebuild)
+    return write_table(merged, f"{base}/resolved_sessions_fact")
+
+
 def active_users_since_mark(spark: SparkSession, source_dir: str) -> DataFrame:
     """Users with raw events after the stored events fact's mark, with their new events."""
     src = Sources(spark, source_dir)

@@ -10,7 +10,7 @@ from clicktrail.functions.urls import url_parts
 from clicktrail.operators import identity as idn
 from clicktrail.operators import quality
 from clicktrail.operators.sketches import heavy_hitters
-from clicktrail.plans import pageview_reports, sessions_reports
+from clicktrail.plans import incremental, pageview_reports, sessions_reports
 
 
 def test_channel_profiles(spark):
@@ -117,6 +117,24 @@ def test_cycle_members_match_brute_force_on_forked_graphs(spark):
     assert got[7000] == 3 and 7003 not in got
 
 
+def test_people_changed_by_merges_and_shared_keys(spark):
+    schema = "from_user_id long, to_user_id long"
+    before = idn.resolve_identities(spark.createDataFrame([(1, 2), (7, 8)], schema))
+    # 3 joins 2, 1 moves from 2 to 9, 7 -> 8 stays, 4 -> 5 is new, 10 forks and stands for itself.
+    after_edges = [(3, 2), (1, 9), (7, 8), (4, 5), (10, 11), (10, 12)]
+    after = idn.resolve_identities(spark.createDataFrame(after_edges, schema))
+    changed = {r.user_id for r in incremental.people_changed_by_merges(before, after).collect()}
+    assert changed == {2, 3, 9, 4, 5}
+    held = spark.createDataFrame(
+        [(100, 4), (100, 20), (101, 20), (101, None), (102, None), (103, 30), (None, 5)],
+        "session_id long, user_id long",
+    )
+    people = spark.createDataFrame([(4,)], "user_id long")
+    closed = {r.user_id for r in incremental.close_over_shared_keys(people, held, "session_id").collect()}
+    # 4 shares session 100 with 20, 20 shares 101 with the rows without a user, which share 102.
+    assert closed == {4, 20, None}
+
+
 def _sessions_fact_rows(spark, rows):
     schema = (
         "session_id long, user_id long, session_start_time timestamp_ntz, "
