@@ -24,6 +24,22 @@ def available_jobs() -> dict:
     return found
 
 
+def call(fn, spark: SparkSession, source_dir: str, tables: list[str]):
+    """Calls a job with the source folder and, for its stored-table parameters, the given Parquet tables."""
+    args, paths = [], iter(tables)
+    for p in list(inspect.signature(fn).parameters.values())[1:]:
+        if p.default is not inspect.Parameter.empty:
+            break
+        if p.name == "source_dir":
+            args.append(source_dir)
+            continue
+        path = next(paths, None)
+        if path is None:
+            raise SystemExit(f"{fn.__name__} needs --table for its parameter {p.name!r}")
+        args.append(spark.read.parquet(path))
+    return fn(spark, *args)
+
+
 def main(argv: list[str] | None = None) -> None:
     known = available_jobs()
     parser = argparse.ArgumentParser(prog="clicktrail", description=__doc__)
@@ -31,9 +47,15 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("source_dir", help="folder holding the raw tables as <table>.parquet")
     parser.add_argument("--output", help="write the result here as Parquet (replacing it)")
     parser.add_argument("--show", type=int, default=20, help="rows to print when no output is given")
+    parser.add_argument(
+        "--table",
+        action="append",
+        default=[],
+        help="a stored Parquet table for jobs that refresh or merge into one, in the order of the job's parameters",
+    )
     args = parser.parse_args(argv)
     spark = SparkSession.builder.appName(f"clicktrail-{args.job}").getOrCreate()
-    result = known[args.job](spark, args.source_dir)
+    result = call(known[args.job], spark, args.source_dir, args.table)
     if isinstance(result, dict):
         result = next(iter(result.values()))
     if args.output:

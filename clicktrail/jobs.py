@@ -34,19 +34,9 @@ from clicktrail.sources.tables import read_channel_mapping as split_channel_mapp
 
 CFG: AnalyticsConfig = DEFAULT_CONFIG
 
-# Time before which a stored fact is taken as already built when a refresh is
-# demonstrated on a single snapshot of the sources.
-REFRESH_CUTOFF = dt.datetime(2026, 4, 20)
 # Check time of the freshness report and the warning age of every source.
 FRESHNESS_AS_OF = dt.datetime(2026, 5, 1, 12, 0, 0)
 FRESHNESS_WARN_SECONDS = 24 * 3600
-# Split of the sessions table into a stored target and a batch of updates.
-UPSERT_TARGET_BEFORE = dt.datetime(2026, 4, 15)
-UPSERT_UPDATES_FROM = dt.datetime(2026, 4, 8)
-
-
-def _ts(value: dt.datetime):
-    return F.lit(value.strftime("%Y-%m-%d %H:%M:%S")).cast("timestamp_ntz")
 
 
 def _events(src: Sources) -> DataFrame:
@@ -568,12 +558,16 @@ def write_events_fact_by_day(spark: SparkSession, source_dir: str, target_dir: s
     )
 
 
-def _prior(src: Sources, name: str) -> DataFrame:
-    return src.table(name).where(F.col("time") <= _ts(REFRESH_CUTOFF))
-
-
-def _refresh_events(src: Sources, base: str, lateness: dt.timedelta) -> DataFrame:
-    stored = write_table(facts.events_fact(_prior(src, "all_events"), CFG), f"{base}/prior_events_fact")
+def events_fact_refresh(
+    spark: SparkSession,
+    source_dir: str,
+    stored: DataFrame,
+    target_dir: str | None = None,
+    lateness: dt.timedelta = dt.timedelta(0),
+) -> DataFrame:
+    """Refreshes a stored events fact for users active since its mark (minus the allowed lateness)."""
+    src = Sources(spark, source_dir)
+    base = target_dir or new_workspace(spark, "events_fact_refresh")
     merged = incremental.refresh(
         stored,
         "event_time",
@@ -585,23 +579,12 @@ def _refresh_events(src: Sources, base: str, lateness: dt.timedelta) -> DataFram
     return write_table(merged, f"{base}/events_fact")
 
 
-def events_fact_refresh(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
-    """Refreshes a stored events fact for users active since its mark."""
-    base = target_dir or new_workspace(spark, "events_fact_refresh")
-    return _refresh_events(Sources(spark, source_dir), base, dt.timedelta(0))
-
-
-def events_fact_refresh_lateness(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
-    """Events fact refresh that also rebuilds users with events up to two hours before the mark."""
-    base = target_dir or new_workspace(spark, "events_fact_refresh_lateness")
-    return _refresh_events(Sources(spark, source_dir), base, dt.timedelta(hours=2))
-
-
-def pageview_sessions_fact_refresh(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
+def pageview_sessions_fact_refresh(
+    spark: SparkSession, source_dir: str, stored: DataFrame, target_dir: str | None = None
+) -> DataFrame:
     """Refreshes a stored pageview-sessions fact for users active since its mark."""
     src = Sources(spark, source_dir)
     base = target_dir or new_workspace(spark, "pageview_sessions_fact_refresh")
-    stored = write_table(facts.pageview_sessions_fact(_prior(src, "pageviews"), CFG), f"{base}/prior")
     merged = incremental.refresh(
         stored,
         "pageview_time",
@@ -612,19 +595,23 @@ def pageview_sessions_fact_refresh(spark: SparkSession, source_dir: str, target_
     return write_table(merged, f"{base}/pageview_sessions_fact")
 
 
-def sessions_fact_refresh(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
-    """Refreshes the events fact, then the stored sessions fact for users active since its mark."""
+def sessions_fact_refresh(
+    spark: SparkSession,
+    source_dir: str,
+    stored_events: DataFrame,
+    stored_sessions: DataFrame,
+    target_dir: str | None = None,
+) -> DataFrame:
+    """Refreshes the stored events fact, then the stored sessions fact for users active since its mark."""
     src = Sources(spark, source_dir)
     base = target_dir or new_workspace(spark, "sessions_fact_refresh")
-    _refresh_events(src, f"{base}/events", dt.timedelta(0))
-    prior_events = facts.events_fact(_prior(src, "all_events"), CFG)
-    stored = write_table(facts.sessions_fact(_prior(src, "sessions"), prior_events, CFG), f"{base}/prior")
+    events_fact_refresh(spark, source_dir, stored_events, f"{base}/events")
 
     def rebuild(users):
         ev = facts.events_fact(incremental.restrict_to_users(src.all_events, users), CFG)
         return facts.sessions_fact(incremental.restrict_to_users(src.sessions, users), ev, CFG)
 
-    merged = incremental.refresh(stored, "session_start_time", "session_id", src.all_events, rebuild)
+    merged = incremental.refresh(stored_sessions, "session_start_time", "session_id", src.all_events, rebuild)
     return write_table(merged, f"{base}/sessions_fact")
 
 
@@ -655,11 +642,10 @@ def resolved_sessions_fact_refresh(
     return write_table(merged, f"{base}/resolved_sessions_fact")
 
 
-def active_users_since_mark(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Users with raw events after the stored events fact's mark, with their new events."""
+def active_users_since_mark(spark: SparkSession, source_dir: str, stored_events: DataFrame) -> DataFrame:
+    """Users with raw events after a stored events fact's mark, with their new events."""
     src = Sources(spark, source_dir)
-    prior = facts.events_fact(_prior(src, "all_events"), CFG)
-    mark = prior.agg(F.max("event_time").alias("mark"))
+    mark = stored_events.agg(F.max("event_time").alias("mark"))
     ev = src.all_events.where(F.col("user_id").isNotNull())
     # The mark is a one-row aggregate, joined as a scalar subquery.
     newer = ev.join(F.broadcast(mark), F.col("time") > F.col("mark"))
@@ -668,11 +654,15 @@ def active_users_since_mark(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-def upsert_sessions_by_key(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
-    """Merges a batch of session rows into a stored session table by session_id."""
-    sessions = Sources(spark, source_dir).sessions
+def upsert_sessions_by_key(
+    spark: SparkSession, target: DataFrame, updates: DataFrame, target_dir: str | None = None
+) -> DataFrame:
+    """Merges a batch of session rows into a stored session table by session_id.
+
+    Keys repeated inside the updates are all inserted and are written beside
+    the result as a report.
+    """
     base = target_dir or new_workspace(spark, "upsert_sessions_by_key")
-    target = write_table(sessions.where(F.col("time") < _ts(UPSERT_TARGET_BEFORE)), f"{base}/target")
-    updates = sessions.where(F.col("time") >= _ts(UPSERT_UPDATES_FROM))
+    stored = write_table(target, f"{base}/target")
     write_table(repeated_keys(updates, "session_id"), f"{base}/repeated_update_keys")
-    return write_table(upsert(target, updates, "session_id"), f"{base}/merged")
+    return write_table(upsert(stored, updates, "session_id"), f"{base}/merged")

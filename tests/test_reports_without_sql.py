@@ -77,7 +77,11 @@ def test_propensity_beats_chance_on_held_out_sessions(spark, sf001):
 
 def test_refresh_twice_equals_refresh_once(spark, sf001, tmp_path):
     src = Sources(spark, sf001)
-    once = jobs.events_fact_refresh(spark, sf001, str(tmp_path / "a"))
+    cutoff = F.lit("2026-04-20 00:00:00").cast("timestamp_ntz")
+    prior = write_table(
+        facts.events_fact(src.all_events.where(F.col("time") <= cutoff), facts.DEFAULT_CONFIG), str(tmp_path / "prior")
+    )
+    once = jobs.events_fact_refresh(spark, sf001, prior, str(tmp_path / "a"))
     stored = write_table(once, str(tmp_path / "stored"))
     twice = incremental.refresh(
         stored,
