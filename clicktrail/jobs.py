@@ -125,6 +125,11 @@ def channel_mix_daily(spark: SparkSession, source_dir: str) -> DataFrame:
     return sessions_reports.channel_mix_daily(_sessions_fact(Sources(spark, source_dir)))
 
 
+def new_vs_returning_daily(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Daily sessions, users and conversion of first visits, repeat visits and anonymous sessions."""
+    return sessions_reports.new_vs_returning_daily(_sessions_fact(Sources(spark, source_dir)))
+
+
 def touches_before_conversion(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each converting session paired with the user's sessions of its 14-day lookback."""
     return sessions_reports.touches_before_conversion(_sessions_fact(Sources(spark, source_dir)), CFG)

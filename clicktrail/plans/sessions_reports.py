@@ -96,6 +96,27 @@ def conversion_rate_daily(sessions_fact: DataFrame) -> DataFrame:
     return _conversion_rate_by(sessions_fact, F.to_date("session_start_time").alias("session_date"))
 
 
+def new_vs_returning_daily(sessions_fact: DataFrame) -> DataFrame:
+    """Sessions, users and conversion per start date for first visits, repeat visits and anonymous sessions.
+
+    A session is 'new' when it is its user's first (session number 1),
+    'returning' otherwise, and 'anonymous' when it has no user id.
+    """
+    visitor = (
+        F.when(F.col("user_id").isNull(), F.lit("anonymous"))
+        .when(F.col("session_sequence_num") == 1, F.lit("new"))
+        .otherwise(F.lit("returning"))
+    )
+    agg = sessions_fact.groupBy(
+        F.to_date("session_start_time").alias("session_date"), visitor.alias("visitor_type")
+    ).agg(
+        F.count(F.lit(1)).alias("sessions"),
+        F.count_distinct("user_id").alias("users"),
+        F.count_if(F.col("session_is_conversion") == 1).alias("converting_sessions"),
+    )
+    return agg.withColumn("conversion_rate", _rate("converting_sessions", "sessions"))
+
+
 def conversion_by_session_number(sessions_fact: DataFrame) -> DataFrame:
     """Conversion rate by the ordinal of a session in its user's history."""
     return _conversion_rate_by(sessions_fact, F.col("session_sequence_num"))
