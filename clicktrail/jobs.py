@@ -287,6 +287,11 @@ def top_pages_daily(spark: SparkSession, source_dir: str) -> DataFrame:
     return pageview_reports.top_pages_daily(pageview_reports.daily_page_views(_pv_fact(Sources(spark, source_dir))))
 
 
+def top_session_paths(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The twenty most frequent opening sequences of three page paths in derived sessions."""
+    return pageview_reports.top_session_paths(_pv_fact(Sources(spark, source_dir)))
+
+
 def page_transitions(spark: SparkSession, source_dir: str) -> DataFrame:
     """Counts of moves between consecutive pages of derived sessions."""
     return pageview_reports.page_transitions(_pv_fact(Sources(spark, source_dir)))

@@ -151,6 +151,30 @@ def page_transitions(pv_fact: DataFrame) -> DataFrame:
     )
 
 
+def top_session_paths(pv_fact: DataFrame, k: int = 20, depth: int = 3) -> DataFrame:
+    """The k most frequent sequences of the first ``depth`` page paths of derived sessions.
+
+    Each session contributes one row: its first paths (NULL past its end) and
+    its page count up to ``depth``, so a NULL path and a missing page stay
+    apart. A session gives at most ``depth`` rows to its group, so even an
+    endless session is cheap. Ties are ranked by the paths (NULL first),
+    then the page count; Spark takes the top k per partition before merging.
+    """
+    seq = F.col("pageview_session_sequence_number")
+    paths = [f"path_{i}" for i in range(1, depth + 1)]
+    heads = pv_fact.where(seq <= depth)
+    per_session = heads.groupBy("pageview_session_id").agg(
+        *[F.max(F.when(seq == i, F.col("pageview_path"))).alias(p) for i, p in enumerate(paths, 1)],
+        F.count(F.lit(1)).alias("pages"),
+    )
+    keys = [*paths, "pages"]
+    sequences = per_session.groupBy(*keys).agg(F.count(F.lit(1)).alias("sessions"))
+    order = [F.col("sessions").desc(), *[F.col(p).asc_nulls_first() for p in paths], F.col("pages").asc()]
+    top = sequences.orderBy(*order).limit(k)
+    # The window below sees only the k rows kept.
+    return top.withColumn("rank", F.row_number().over(Window.orderBy(*order))).select("rank", *keys, "sessions")
+
+
 def event_volume_daily(events_fact: DataFrame) -> DataFrame:
     """Events, users and sessions per day and raw event name."""
     pair = F.when(
