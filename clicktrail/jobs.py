@@ -34,7 +34,7 @@ from clicktrail.sources.tables import read_channel_mapping as split_channel_mapp
 
 CFG: AnalyticsConfig = DEFAULT_CONFIG
 
-# Check time of the freshness report and the warning age of every source.
+# Default check time of the freshness report and the warning age of every source.
 FRESHNESS_AS_OF = dt.datetime(2026, 5, 1, 12, 0, 0)
 FRESHNESS_WARN_SECONDS = 24 * 3600
 
@@ -485,11 +485,16 @@ def source_unique_checks(spark: SparkSession, source_dir: str) -> DataFrame:
     return out
 
 
-def source_freshness_checks(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Newest row of each source against the check time; warns after one day."""
+def source_freshness_checks(
+    spark: SparkSession,
+    source_dir: str,
+    as_of: dt.datetime = FRESHNESS_AS_OF,
+    warn_after_seconds: int = FRESHNESS_WARN_SECONDS,
+) -> DataFrame:
+    """Newest row of each source against the check time ``as_of``; warns after ``warn_after_seconds``."""
     src = Sources(spark, source_dir)
     parts = [
-        quality.freshness(src.table(t), col, t, FRESHNESS_AS_OF, FRESHNESS_WARN_SECONDS)
+        quality.freshness(src.table(t), col, t, as_of, warn_after_seconds)
         for t, col in (("all_events", "time"), ("pageviews", "time"), ("sessions", "time"), ("users", "last_modified"))
     ]
     out = parts[0]
