@@ -30,10 +30,10 @@ NGRAM_WORDS = 5
 SIMILAR_PERCENT = 75
 
 #: N-grams that a task of the first pass gathers before it sends them on.
-SEND_NGRAMS = 3_000_000
+SEND_NGRAMS = 1_000_000
 
 #: Text bytes for each group of the first pass, which bounds a group's memory.
-GROUP_BYTES = 12 << 20
+GROUP_BYTES = 6 << 20
 
 #: Sets searched together at most are twice this; larger families are searched in pairs of parts.
 PART_SETS = 1000
