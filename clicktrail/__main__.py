@@ -9,7 +9,7 @@ from __future__ import annotations
 import argparse
 import inspect
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from clicktrail import jobs
 from clicktrail.streaming import jobs as streaming_jobs
@@ -40,12 +40,25 @@ def call(fn, spark: SparkSession, source_dir: str, tables: list[str]):
     return fn(spark, *args)
 
 
+def deliver(result: DataFrame | dict[str, DataFrame], output: str | None, rows: int) -> None:
+    """Writes a job's result to a new folder, or shows it; several tables get a folder or a heading each."""
+    if isinstance(result, dict):
+        for name, table in result.items():
+            if not output:
+                print(name)
+            deliver(table, output and f"{output.rstrip('/')}/{name}", rows)
+    elif output:
+        result.write.parquet(output)
+    else:
+        result.show(rows, truncate=False)
+
+
 def main(argv: list[str] | None = None) -> None:
     known = available_jobs()
     parser = argparse.ArgumentParser(prog="clicktrail", description=__doc__)
     parser.add_argument("job", choices=sorted(known))
     parser.add_argument("source_dir", help="folder holding the raw tables as <table>.parquet")
-    parser.add_argument("--output", help="write the result here as Parquet (replacing it)")
+    parser.add_argument("--output", help="write the result here as Parquet; the folder must be new")
     parser.add_argument("--show", type=int, default=20, help="rows to print when no output is given")
     parser.add_argument(
         "--table",
@@ -56,12 +69,7 @@ def main(argv: list[str] | None = None) -> None:
     args = parser.parse_args(argv)
     spark = SparkSession.builder.appName(f"clicktrail-{args.job}").getOrCreate()
     result = call(known[args.job], spark, args.source_dir, args.table)
-    if isinstance(result, dict):
-        result = next(iter(result.values()))
-    if args.output:
-        result.write.mode("overwrite").parquet(args.output)
-    else:
-        result.show(args.show, truncate=False)
+    deliver(result, args.output, args.show)
 
 
 if __name__ == "__main__":

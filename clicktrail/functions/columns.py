@@ -135,9 +135,3 @@ def channel(
     if self_referrer:
         expr = expr.when(_contains(r, self_referrer), F.lit(self_referrer))
     return expr.otherwise(F.lit(UNATTRIBUTED))
-
-
-def null_last_key(c: str | Column) -> tuple[Column, Column]:
-    """(is NULL, value): a pair that orders NULL after every value when ascending."""
-    c = _col(c)
-    return c.isNull(), c

@@ -43,8 +43,12 @@ def _events(src: Sources) -> DataFrame:
     return facts.events_fact(src.all_events, CFG)
 
 
+def _flagged(src: Sources) -> DataFrame:
+    return facts.flagged_events(src.all_events, CFG)
+
+
 def _sessions_fact(src: Sources, scope: str | None = None) -> DataFrame:
-    return facts.sessions_fact(src.sessions, _events(src), CFG, scope)
+    return facts.sessions_fact(src.sessions, _flagged(src), CFG, scope)
 
 
 def _pv_fact(src: Sources) -> DataFrame:
@@ -58,14 +62,22 @@ def _identities(src: Sources) -> DataFrame:
 # --- facts -----------------------------------------------------------------
 
 
-def events_fact(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Deduplicated, sequenced events with funnel step and conversion flag."""
-    return _events(Sources(spark, source_dir))
+def events_fact(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
+    """Deduplicated, sequenced events with funnel step and conversion flag, as a stored table.
+
+    Event ids that the fact holds under more than one user are stored beside
+    it, in repeated_event_ids.
+    """
+    base = target_dir or new_workspace(spark, "events_fact")
+    stored = write_table(_events(Sources(spark, source_dir)), f"{base}/events_fact")
+    write_table(repeated_keys(stored, "event_id"), f"{base}/repeated_event_ids")
+    return stored
 
 
-def pageview_sessions_fact(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Pageviews with sessions derived from a 30-minute inactivity gap."""
-    return _pv_fact(Sources(spark, source_dir))
+def pageview_sessions_fact(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
+    """Pageviews with sessions derived from a 30-minute inactivity gap, as a stored table."""
+    base = target_dir or new_workspace(spark, "pageview_sessions_fact")
+    return write_table(_pv_fact(Sources(spark, source_dir)), f"{base}/pageview_sessions_fact")
 
 
 def pageview_sessions_mobile_gap(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -75,9 +87,10 @@ def pageview_sessions_mobile_gap(spark: SparkSession, source_dir: str) -> DataFr
     )
 
 
-def sessions_fact(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Client sessions with numbering, funnel counts, flag, bounds and channel."""
-    return _sessions_fact(Sources(spark, source_dir))
+def sessions_fact(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
+    """Client sessions with numbering, funnel counts, flag, bounds and channel, as a stored table."""
+    base = target_dir or new_workspace(spark, "sessions_fact")
+    return write_table(_sessions_fact(Sources(spark, source_dir)), f"{base}/sessions_fact")
 
 
 def sessions_fact_all_conversions(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -87,7 +100,7 @@ def sessions_fact_all_conversions(spark: SparkSession, source_dir: str) -> DataF
 
 def funnel_counts_per_session(spark: SparkSession, source_dir: str) -> DataFrame:
     """Funnel step and conversion counts per user and client session."""
-    return facts.funnel_counts(_events(Sources(spark, source_dir)), CFG, "funnel")
+    return facts.funnel_counts(_flagged(Sources(spark, source_dir)), CFG, "funnel")
 
 
 # --- channels and attribution ------------------------------------------------
@@ -173,7 +186,7 @@ def country_conversion_rates(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def funnel_position_values(spark: SparkSession, source_dir: str) -> DataFrame:
     """Funnel positions present in the events fact, most frequent first."""
-    return pageview_reports.funnel_position_values(_events(Sources(spark, source_dir)))
+    return pageview_reports.funnel_position_values(_flagged(Sources(spark, source_dir)))
 
 
 def funnel_report(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -189,7 +202,7 @@ def funnel_report_by_channel(spark: SparkSession, source_dir: str) -> DataFrame:
 def ordered_funnel_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Funnel reach where each step must follow the previous one within the session."""
     src = Sources(spark, source_dir)
-    ev = _events(src)
+    ev = _flagged(src)
     return sessions_reports.ordered_funnel_report(facts.sessions_fact(src.sessions, ev, CFG), ev, CFG)
 
 
@@ -225,12 +238,12 @@ def user_funnel_progress(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def event_volume_daily(spark: SparkSession, source_dir: str) -> DataFrame:
     """Daily events, users and sessions per raw event name."""
-    return pageview_reports.event_volume_daily(_events(Sources(spark, source_dir)))
+    return pageview_reports.event_volume_daily(_flagged(Sources(spark, source_dir)))
 
 
 def event_name_near_matches(spark: SparkSession, source_dir: str) -> DataFrame:
     """Event names that miss a configured name only by case or surrounding spaces."""
-    return pageview_reports.event_name_near_matches(_events(Sources(spark, source_dir)), CFG)
+    return pageview_reports.event_name_near_matches(_flagged(Sources(spark, source_dir)), CFG)
 
 
 def session_conversion_propensity(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -258,7 +271,7 @@ def assign_events_to_pageview_sessions(spark: SparkSession, source_dir: str) ->
     """Every event with the derived session whose bounds enclose it."""
     src = Sources(spark, source_dir)
     summary = pageview_reports.pageview_session_summary(_pv_fact(src))
-    return pageview_reports.assign_events_to_pageview_sessions(_events(src), summary)
+    return pageview_reports.assign_events_to_pageview_sessions(_flagged(src), summary)
 
 
 def session_definition_comparison(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -284,7 +297,8 @@ def daily_page_views(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def top_pages_daily(spark: SparkSession, source_dir: str) -> DataFrame:
     """The ten most viewed paths of each day."""
-    return pageview_reports.top_pages_daily(pageview_reports.daily_page_views(_pv_fact(Sources(spark, source_dir))))
+    views = facts.deduplicate_pageviews(Sources(spark, source_dir).pageviews, CFG)
+    return pageview_reports.top_pages_daily(pageview_reports.daily_path_counts(views))
 
 
 def top_session_paths(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -302,7 +316,7 @@ def page_transitions(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def approx_daily_active_users(spark: SparkSession, source_dir: str) -> DataFrame:
     """Estimated distinct users per day (HyperLogLog++, 1% standard error)."""
-    ev = _events(Sources(spark, source_dir))
+    ev = _flagged(Sources(spark, source_dir))
     return ev.where(F.col("event_time").isNotNull()).groupBy(F.to_date("event_time").alias("event_date")).agg(
         approx_distinct("user_id").alias("users_estimate"), F.count(F.lit(1)).alias("events")
     )
@@ -336,7 +350,7 @@ def approx_session_duration_quantiles(spark: SparkSession, source_dir: str) -> D
 
 def approx_top_pages(spark: SparkSession, source_dir: str) -> DataFrame:
     """The twenty most viewed paths with counts underestimated by under 0.05% of all views."""
-    pv = _pv_fact(Sources(spark, source_dir))
+    pv = facts.deduplicate_pageviews(Sources(spark, source_dir).pageviews, CFG)
     top = heavy_hitters(pv, "pageview_path", 20, count_error=0.0005)
     return top.select("rank", F.col("value").alias("path"), F.col("estimate").cast("long").alias("pageviews_estimate"))
 
@@ -365,7 +379,7 @@ def resolved_sessions_fact(spark: SparkSession, source_dir: str) -> DataFrame:
     """Sessions fact built on resolved user ids, with counts from resolved events."""
     src = Sources(spark, source_dir)
     ids = _identities(src)
-    ev = facts.events_fact(idn.resolve_user_ids(src.all_events, ids), CFG)
+    ev = facts.flagged_events(idn.resolve_user_ids(src.all_events, ids), CFG)
     return facts.sessions_fact(idn.resolve_user_ids(src.sessions, ids), ev, CFG)
 
 
@@ -373,7 +387,7 @@ def resolved_user_activity(spark: SparkSession, source_dir: str) -> DataFrame:
     """Events, sessions, first and last event and merged ids per resolved person."""
     src = Sources(spark, source_dir)
     ids = _identities(src)
-    ev = facts.events_fact(idn.resolve_user_ids(src.all_events, ids), CFG).where(F.col("user_id").isNotNull())
+    ev = facts.flagged_events(idn.resolve_user_ids(src.all_events, ids), CFG).where(F.col("user_id").isNotNull())
     activity = ev.groupBy("user_id").agg(
         F.count(F.lit(1)).alias("events"),
         F.count_distinct("session_id").alias("sessions"),
@@ -396,8 +410,8 @@ def resolved_user_activity(spark: SparkSession, source_dir: str) -> DataFrame:
 def daily_active_users(spark: SparkSession, source_dir: str) -> DataFrame:
     """Exact daily active users on raw and on resolved ids."""
     src = Sources(spark, source_dir)
-    resolved = facts.events_fact(idn.resolve_user_ids(src.all_events, _identities(src)), CFG)
-    return pageview_reports.daily_active_users(_events(src), resolved)
+    resolved = facts.flagged_events(idn.resolve_user_ids(src.all_events, _identities(src)), CFG)
+    return pageview_reports.daily_active_users(_flagged(src), resolved)
 
 
 def user_migrations_validation(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -623,7 +637,7 @@ def sessions_fact_refresh(
     events_fact_refresh(spark, source_dir, stored_events, f"{base}/events")
 
     def rebuild(users):
-        ev = facts.events_fact(incremental.restrict_to_users(src.all_events, users), CFG)
+        ev = facts.flagged_events(incremental.restrict_to_users(src.all_events, users), CFG)
         return facts.sessions_fact(incremental.restrict_to_users(src.sessions, users), ev, CFG)
 
     merged = incremental.refresh(stored_sessions, "session_start_time", "session_id", src.all_events, rebuild)
@@ -650,7 +664,7 @@ def resolved_sessions_fact_refresh(
     people = incremental.close_over_shared_keys(changed, sessions, "session_id")
 
     def rebuild(who: DataFrame) -> DataFrame:
-        ev = facts.events_fact(incremental.restrict_to_people(events, who), CFG)
+        ev = facts.flagged_events(incremental.restrict_to_people(events, who), CFG)
         return facts.sessions_fact(incremental.restrict_to_people(sessions, who), ev, CFG)
 
     merged = incremental.refresh_after_merges(stored, "session_id", people, rebuild)
@@ -658,12 +672,13 @@ def resolved_sessions_fact_refresh(
 
 
 def active_users_since_mark(spark: SparkSession, source_dir: str, stored_events: DataFrame) -> DataFrame:
-    """Users with raw events after a stored events fact's mark, with their new events."""
-    src = Sources(spark, source_dir)
-    mark = stored_events.agg(F.max("event_time").alias("mark"))
-    ev = src.all_events.where(F.col("user_id").isNotNull())
-    # The mark is a one-row aggregate, joined as a scalar subquery.
-    newer = ev.join(F.broadcast(mark), F.col("time") > F.col("mark"))
+    """Users with raw events after a stored events fact's mark, with their new events.
+
+    An empty fact has no mark, and a refresh then rebuilds every user.
+    """
+    ev = Sources(spark, source_dir).all_events.where(F.col("user_id").isNotNull())
+    mark = incremental.high_water_mark(stored_events, "event_time")
+    newer = ev if mark is None else ev.where(F.col("time") > incremental.as_time(mark))
     return newer.groupBy("user_id").agg(
         F.count(F.lit(1)).alias("new_events"), F.min("time").alias("first_new_time")
     )

@@ -42,7 +42,7 @@ def _cut(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def _walk_state(migrations: DataFrame, max_rounds: int) -> DataFrame:
+def _walk_state(migrations: DataFrame) -> DataFrame:
     """(id, ptr, hops, status) per source id after pointer jumping; status NULL means a cycle.
 
     For an id whose walk stops at an id with several targets, ptr is that id
@@ -63,7 +63,7 @@ def _walk_state(migrations: DataFrame, max_rounds: int) -> DataFrame:
         .alias("status"),
     )
     state = _cut(state)
-    for _ in range(max_rounds):
+    while True:
         open_before = state.where(F.col("status").isNull()).count()
         if open_before == 0:
             break
@@ -88,13 +88,13 @@ def _walk_state(migrations: DataFrame, max_rounds: int) -> DataFrame:
     return state
 
 
-def resolve_identities(migrations: DataFrame, max_rounds: int = 64) -> DataFrame:
+def resolve_identities(migrations: DataFrame) -> DataFrame:
     """One row per source id: (user_id, canonical_user_id, hops, status).
 
     status is 'resolved' (canonical_user_id and hops set), 'several_targets'
     or 'cycle' (both NULL). Repeated edges do not matter.
     """
-    state = _walk_state(migrations, max_rounds)
+    state = _walk_state(migrations)
     resolved = F.col("status") == RESOLVED
     return state.select(
         F.col("id").alias("user_id"),
@@ -118,7 +118,7 @@ def resolve_user_ids(df: DataFrame, identities: DataFrame, user_col: str = "user
     return joined.withColumn(user_col, F.coalesce(F.col("_id_to"), F.col(user_col))).drop("_id_from", "_id_to")
 
 
-def cycle_members(migrations: DataFrame, max_rounds: int = 64) -> DataFrame:
+def cycle_members(migrations: DataFrame) -> DataFrame:
     """(user_id, cycle_length) for every id from which following edges returns to itself.
 
     cycle_length is the number of distinct edges inside the id's strongly
@@ -133,7 +133,7 @@ def cycle_members(migrations: DataFrame, max_rounds: int = 64) -> DataFrame:
     tables. No step pairs ids with all the ids they reach.
     """
     edges = distinct_edges(migrations)
-    state = _walk_state(migrations, max_rounds)
+    state = _walk_state(migrations)
     functional = _functional_cycles(state, out_degrees(edges))
     forked = _forked_cycles(edges, state)
     return functional.unionByName(forked)

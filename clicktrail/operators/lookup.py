@@ -1,16 +1,13 @@
-"""Pattern lookups against a small, hand-kept table, broadcast only within a checked size."""
+"""Pattern lookups against a hand-kept table, planned alike for every size."""
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest number of lookup rows sent to every executor in one broadcast.
-MAX_BROADCAST_ROWS = 20_000
-
 
 def match_patterns(
     df: DataFrame,
@@ -27,36 +24,30 @@ def match_patterns(
     (key, _lk_channel, _lk_priority) for rows with a match: smallest priority,
     ties to the smaller channel text.
 
-    A substring match is not an equi-join, so the lookup is broadcast. Its
-    size is counted first; a table above MAX_BROADCAST_ROWS is split into hash
-    chunks that are each checked and broadcast in turn, so no broadcast
-    exceeds the bound however large the table grows.
+    A substring match has no equi-join key. Both sides are therefore reduced
+    first: lookup rows with the same patterns to their best one, and rows of
+    ``df`` to the distinct combinations of the tested values. Spark picks the
+    join by measured size, and the labels are joined back on the values.
     """
-    usable = mapping.where(F.col("channel").isNotNull() & F.col("priority").isNotNull()).select(
-        *[p for p, _ in pairs], "channel", "priority"
+    patterns, values = [p for p, _ in pairs], [v for _, v in pairs]
+    best_row = F.min(F.struct("priority", "channel"))
+    usable = (
+        mapping.where(F.col("channel").isNotNull() & F.col("priority").isNotNull())
+        .groupBy(*patterns)
+        .agg(best_row.alias("_lk_best"))
+    )
+    tests = [
+        F.col(pattern).isNull() | F.coalesce(F.col(value).contains(F.col(pattern)), F.lit(False))
+        for pattern, value in pairs
+    ]
+    seen = df.select(*values).distinct()
+    labelled = (
+        seen.join(usable, reduce(lambda a, b: a & b, tests))
+        .groupBy(*values)
+        .agg(F.min("_lk_best").alias("_lk_best"))
+        .select(*[F.col(v).alias(f"_lk_{v}") for v in values], "_lk_best")
     )
-    n = usable.count()
-    chunks = max(1, math.ceil(n / MAX_BROADCAST_ROWS))
-    if chunks > 1:
-        chunks *= 2
-        usable = usable.withColumn("_lk_chunk", F.pmod(F.xxhash64(*usable.columns), F.lit(chunks)))
-        largest = usable.groupBy("_lk_chunk").count().agg(F.max("count")).first()[0]
-        if largest > MAX_BROADCAST_ROWS:
-            raise ValueError(f"lookup chunk of {largest} rows exceeds the broadcast bound")
-    cond = F.lit(True)
-    for pattern, value in pairs:
-        cond = cond & (
-            F.col(pattern).isNull() | F.coalesce(F.col(value).contains(F.col(pattern)), F.lit(False))
-        )
-    probe = df.select(key, *[v for _, v in pairs])
-    parts = []
-    for c in range(chunks):
-        part = usable if chunks == 1 else usable.where(F.col("_lk_chunk") == c).drop("_lk_chunk")
-        parts.append(probe.join(F.broadcast(part), cond, "inner").select(key, "priority", "channel"))
-    matches = parts[0]
-    for part in parts[1:]:
-        matches = matches.unionByName(part)
-    best = matches.groupBy(key).agg(F.min(F.struct("priority", "channel")).alias("_lk_best"))
-    return best.select(
+    same = reduce(lambda a, b: a & b, [F.col(v).eqNullSafe(F.col(f"_lk_{v}")) for v in values])
+    return df.select(key, *values).join(labelled, same).select(
         key, F.col("_lk_best.channel").alias("_lk_channel"), F.col("_lk_best.priority").alias("_lk_priority")
     )

@@ -8,8 +8,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clicktrail.functions.columns import epoch_seconds
-
 
 def not_null_failures(df: DataFrame, column: str) -> DataFrame:
     """Rows violating a not-null test on ``column``."""
@@ -62,12 +60,13 @@ def freshness(df: DataFrame, time_col: str, table: str, as_of: dt.datetime, warn
     """
     as_of_col = F.lit(as_of.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
     newest = df.agg(F.max(time_col).alias("newest"))
-    age = epoch_seconds(as_of_col) - epoch_seconds(F.col("newest"))
-    too_old = F.timestamp_diff("MICROSECOND", F.col("newest"), as_of_col) > F.lit(warn_after_seconds * 1_000_000)
+    age_micros = F.timestamp_diff("MICROSECOND", F.col("newest"), as_of_col)
+    too_old = age_micros > F.lit(warn_after_seconds * 1_000_000)
     return newest.select(
         F.lit(table).alias("table_name"),
         "newest",
-        age.cast("long").alias("age_seconds"),
+        # Rounded down, also for a time after the check.
+        ((age_micros - F.pmod(age_micros, F.lit(1_000_000))) / 1_000_000).cast("long").alias("age_seconds"),
         F.when(F.col("newest").isNull() | too_old, F.lit("warn")).otherwise(F.lit("pass")).alias("status"),
     )
 

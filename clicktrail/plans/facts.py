@@ -78,6 +78,22 @@ def deduplicate_events(all_events: DataFrame) -> DataFrame:
     return keep_latest(events, ["user_id", "event_id"], order)
 
 
+def flagged_events(all_events: DataFrame, config: AnalyticsConfig = DEFAULT_CONFIG) -> DataFrame:
+    """The events fact without its sequence number, for all that does not need one.
+
+    Numbering costs a shuffle and a join, so counts and reports start here.
+    """
+    return deduplicate_events(all_events).select(
+        "event_id",
+        "user_id",
+        "session_id",
+        "event_name",
+        "event_time",
+        funnel_position("event_name", config.funnel_steps).alias("event_funnel_position"),
+        is_conversion("event_name", config.conversion_events).alias("event_is_conversion"),
+    )
+
+
 def events_fact(all_events: DataFrame, config: AnalyticsConfig = DEFAULT_CONFIG) -> DataFrame:
     """Deduplicated, sequenced events with funnel step and conversion flag.
 
@@ -148,7 +164,7 @@ def funnel_counts(
 ) -> DataFrame:
     """Funnel step counts and conversion count per (user_id, session_id).
 
-    ``events`` is an events fact. With scope "funnel" only events at a funnel
+    ``events`` are flagged events. With scope "funnel" only events at a funnel
     step are counted, so a conversion that is not a funnel step (such as
     account creation) never counts; with scope "all" every event is counted.
     Step order is not enforced. NULL ids form groups of their own.
@@ -179,7 +195,7 @@ def sessions_fact(
 ) -> DataFrame:
     """Client sessions numbered per user, with funnel counts, flag, 14-day bounds and channel.
 
-    ``events`` is the events fact. Counts attach on equal, non-NULL user_id and
+    ``events`` are flagged events. Counts attach on equal, non-NULL user_id and
     session_id; a session without a counted event keeps NULL counts and a
     conversion flag of 0.
     """

@@ -1,7 +1,8 @@
 -- uses: events_fact, sessions_fact
 WITH ev AS (
     SELECT * FROM events_fact
-    WHERE event_time IS NOT NULL AND user_id IS NOT NULL AND session_id IS NOT NULL
+    WHERE event_time IS NOT NULL AND (user_id, session_id) IN (
+        SELECT (user_id, session_id) FROM sessions_fact WHERE user_id IS NOT NULL AND session_id IS NOT NULL)
 ), s1 AS (
     SELECT user_id, session_id, arg_min((event_time, event_id), (event_time, event_id)) AS at1
     FROM ev WHERE event_funnel_position = 1 GROUP BY 1, 2

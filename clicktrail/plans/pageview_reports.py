@@ -112,6 +112,13 @@ def daily_page_views(pv_fact: DataFrame) -> DataFrame:
     )
 
 
+def daily_path_counts(pageviews: DataFrame) -> DataFrame:
+    """Pageviews per path and day, from deduplicated pageviews without sessions."""
+    return pageviews.groupBy(
+        F.to_date("pageview_time").alias("view_date"), F.col("pageview_path").alias("path")
+    ).agg(F.count(F.lit(1)).alias("pageviews"))
+
+
 def top_pages_daily(daily: DataFrame, k: int = 10) -> DataFrame:
     """The k most viewed paths of each day; ties by path, NULL last.
 

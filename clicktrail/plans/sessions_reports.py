@@ -395,10 +395,11 @@ def ordered_funnel_report(
     """Sessions and users reaching each funnel step in order, with step-to-step rates.
 
     Like funnel_report, but a step counts only after the previous step
-    happened in the same session. The rate of step 1 is relative to all
-    sessions of the sessions fact.
+    happened in the same session, and only sessions of the sessions fact
+    count. The rate of step 1 is relative to all of them.
     """
-    depth = ordered_funnel_reach(events_fact, config)
+    known = sessions_fact.select("user_id", "session_id")
+    depth = ordered_funnel_reach(events_fact, config).join(known, ["user_id", "session_id"], "left_semi")
     n = len(config.funnel_steps)
     rows = depth.select(
         "user_id", F.explode(F.sequence(F.lit(1), F.col("ordered_step"))).alias("step")

@@ -5,8 +5,7 @@ WITH n AS (
     UNION ALL SELECT 'users', (SELECT max(last_modified) FROM users)
 )
 SELECT table_name, newest,
-       CAST(floor(epoch_us(TIMESTAMP '2026-05-01 12:00:00') / 1000000.0) AS BIGINT)
-         - CAST(floor(epoch_us(newest) / 1000000.0) AS BIGINT) AS age_seconds,
+       CAST(floor((epoch_us(TIMESTAMP '2026-05-01 12:00:00') - epoch_us(newest)) / 1000000.0) AS BIGINT) AS age_seconds,
        CASE WHEN newest IS NULL OR TIMESTAMP '2026-05-01 12:00:00' - newest > INTERVAL 24 HOUR
             THEN 'warn' ELSE 'pass' END AS status
 FROM n

@@ -1,10 +1,8 @@
 """Stored tables: where they live, how they are written, merged and refreshed.
 
-Tables are Parquet folders. A write always replaces the whole target folder
-(mode overwrite), so rerunning a job after a stop replaces partial output
-instead of adding to it. Plain Parquet has no MERGE, and Spark refuses to
-overwrite a folder it is reading, so an upsert writes the merged table to a
-new folder.
+Tables are Parquet folders. A write makes a new folder and never replaces one,
+so a job that is run again after a stop takes a fresh folder. Plain Parquet has
+no MERGE, so an upsert writes the merged table to a new folder too.
 """
 
 from __future__ import annotations
@@ -41,8 +39,8 @@ def new_workspace(spark: SparkSession, job: str) -> str:
 
 
 def write_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> DataFrame:
-    """Writes ``df`` to ``path``, replacing what is there, and returns the stored table."""
-    writer = df.write.mode("overwrite")
+    """Writes ``df`` to the new folder ``path`` and returns the stored table."""
+    writer = df.write
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
@@ -82,5 +80,5 @@ def write_partitioned_by_day(df: DataFrame, path: str, time_col: str, date_col:
     laid_out = dated.repartitionByRange(int(parts), F.col(date_col), F.col(sort_key)).sortWithinPartitions(
         date_col, sort_key
     )
-    laid_out.write.mode("overwrite").partitionBy(date_col).parquet(path)
+    laid_out.write.partitionBy(date_col).parquet(path)
     return df.sparkSession.read.parquet(path)

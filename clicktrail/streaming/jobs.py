@@ -73,7 +73,7 @@ def streaming_sessions_fact(spark: SparkSession, source_dir: str, root: str | No
         source_dir,
         root,
         {"sessions": SESSIONS_SCHEMA, "all_events": ALL_EVENTS_SCHEMA},
-        lambda d: facts.sessions_fact(d["sessions"], facts.events_fact(d["all_events"], CFG), CFG),
+        lambda d: facts.sessions_fact(d["sessions"], facts.flagged_events(d["all_events"], CFG), CFG),
         {"sessions": "session_id", "all_events": None},
         ["sessions", "all_events"],
         max_files,
@@ -90,7 +90,7 @@ def streaming_funnel_counts(spark: SparkSession, source_dir: str, root: str | No
         source_dir,
         root,
         {"all_events": ALL_EVENTS_SCHEMA},
-        lambda d: facts.funnel_counts(facts.events_fact(d["all_events"], CFG), CFG, "funnel"),
+        lambda d: facts.funnel_counts(facts.flagged_events(d["all_events"], CFG), CFG, "funnel"),
         {"all_events": None},
         ["all_events"],
         max_files,
@@ -121,7 +121,7 @@ def streaming_hourly_event_counts(spark: SparkSession, source_dir: str, root: st
         source_dir,
         root,
         {"all_events": ALL_EVENTS_SCHEMA},
-        lambda d: _hourly_partials(facts.events_fact(d["all_events"], CFG)),
+        lambda d: _hourly_partials(facts.flagged_events(d["all_events"], CFG)),
         {"all_events": None},
         ["all_events"],
         max_files,
@@ -164,7 +164,7 @@ def streaming_channel_mix_daily(spark: SparkSession, source_dir: str, root: str
         root,
         {"sessions": SESSIONS_SCHEMA, "all_events": ALL_EVENTS_SCHEMA},
         lambda d: _channel_mix_partials(
-            facts.sessions_fact(d["sessions"], facts.events_fact(d["all_events"], CFG), CFG)
+            facts.sessions_fact(d["sessions"], facts.flagged_events(d["all_events"], CFG), CFG)
         ),
         {"sessions": "session_id", "all_events": None},
         ["sessions", "all_events"],

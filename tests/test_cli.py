@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from clicktrail import jobs
-from clicktrail.__main__ import available_jobs, call
+from clicktrail.__main__ import available_jobs, call, deliver
 from clicktrail.plans import facts
 from clicktrail.sources.tables import Sources
 
@@ -23,3 +23,10 @@ def test_call_reads_stored_tables_in_parameter_order(spark, sf001, tmp_path):
 def test_call_without_a_needed_table_stops(spark, sf001):
     with pytest.raises(SystemExit):
         call(available_jobs()["events_fact_refresh"], spark, sf001, [])
+
+
+def test_every_table_of_a_job_is_written(spark, odd, tmp_path):
+    deliver(jobs.source_not_null_failures(spark, odd), str(tmp_path), 20)
+    checks = {f"{r.table_name}.{r.column_name}": r.null_rows for r in jobs.source_not_null_checks(spark, odd).collect()}
+    assert len(checks) == 5
+    assert {name: spark.read.parquet(str(tmp_path / name)).count() for name in checks} == checks

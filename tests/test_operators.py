@@ -9,6 +9,8 @@ from clicktrail.functions.columns import channel
 from clicktrail.functions.urls import url_parts
 from clicktrail.operators import identity as idn
 from clicktrail.operators import quality
+from clicktrail.operators.lookup import match_patterns
+from clicktrail.operators.quality import freshness
 from clicktrail.operators.sketches import heavy_hitters
 from clicktrail.plans import incremental, pageview_reports, sessions_reports
 
@@ -239,3 +241,22 @@ def test_heavy_hitters_bounds(spark):
         assert exact[r.value] >= c20 - 0.002 * n
     returned = {r.value for r in top}
     assert all(p in returned for p, c in exact.items() if c > c20 + 0.002 * n)
+
+
+def test_lookup_of_many_equal_rows(spark):
+    rows = [("face", None, None, None, "Paid", 2)] * 20_001 + [(None, "cpc", None, None, "Any", 3)]
+    pairs = [(p, v) for p, v in zip("abcd", ("source", "medium", "referrer", "query"))]
+    mapping = spark.createDataFrame(rows, "a string, b string, c string, d string, channel string, priority int")
+    sessions = spark.createDataFrame(
+        [(1, "facebook", None, None, None), (2, None, "cpc", "x", None), (3, None, None, None, None)],
+        "id long, source string, medium string, referrer string, query string",
+    )
+    got = {r.id: (r._lk_channel, r._lk_priority) for r in match_patterns(sessions, "id", mapping, pairs).collect()}
+    assert got == {1: ("Paid", 2), 2: ("Any", 3)}
+
+
+def test_freshness_age_is_rounded_down(spark):
+    check = dt.datetime(2026, 5, 1, 12)
+    for newest, age in ((check - dt.timedelta(microseconds=1_500_000), 1), (check + dt.timedelta(microseconds=1), -1), (check, 0)):
+        df = spark.createDataFrame([(newest,)], "t timestamp_ntz")
+        assert freshness(df, "t", "x", check, 60).first().age_seconds == age

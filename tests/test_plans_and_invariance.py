@@ -9,18 +9,32 @@ from clicktrail import jobs
 from clicktrail.plans import facts
 from clicktrail.sources.tables import Sources, read_channel_mapping_csv
 
-FACTS = ["events_fact", "pageview_sessions_fact", "sessions_fact"]
+FACTS = {
+    "events_fact": lambda src: facts.events_fact(src.all_events),
+    "pageview_sessions_fact": lambda src: facts.pageview_sessions_fact(src.pageviews),
+    "sessions_fact": lambda src: facts.sessions_fact(src.sessions, facts.flagged_events(src.all_events)),
+}
+
+
+def plan_of(df):
+    return df._jdf.queryExecution().executedPlan().toString()
 
 
 @pytest.mark.parametrize("name", FACTS)
 def test_fact_plans_stay_in_the_jvm(spark, sf001, name):
-    plan = getattr(jobs, name)(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    plan = plan_of(FACTS[name](Sources(spark, sf001)))
     for python_node in ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas"):
         assert python_node not in plan
     assert "rangepartitioning" not in plan
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
 
 
+def test_counts_do_not_number_events(spark, sf001):
+    sessions = plan_of(FACTS["sessions_fact"](Sources(spark, sf001)))
+    assert len(re.findall(r"Scan parquet .*all_events", sessions)) == 1
+    assert "Join" not in plan_of(jobs.funnel_counts_per_session(spark, sf001))
+
+
 def test_narrow_report_scans_only_needed_columns(spark, sf001):
     plan = jobs.orphan_user_references(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     schemas = set(re.findall(r"ReadSchema: (struct<[^>]*>)", plan))

@@ -21,7 +21,9 @@ def test_approx_daily_active_users_within_five_percent(spark, sf001):
     exact = jobs.daily_active_users(spark, sf001)
     rows = est.join(exact, "event_date").collect()
     assert rows and all(abs(r.users_estimate - r.users_raw) <= 0.05 * r.users_raw for r in rows)
-    assert all(r.events == exact_events for r, exact_events in [(r, r["events"]) for r in rows])
+    events = facts.events_fact(Sources(spark, sf001).all_events).groupBy(F.to_date("event_time").alias("d")).count()
+    exact_events = {r.d: r["count"] for r in events.collect()}
+    assert all(r.events == exact_events[r.event_date] for r in est.collect())
 
 
 def test_approx_users_per_channel_within_five_percent(spark, sf001):
@@ -106,6 +108,29 @@ def test_refresh_of_on_time_data_equals_rebuild(spark):
     assert refreshed.exceptAll(rebuilt).count() == 0 and rebuilt.exceptAll(refreshed).count() == 0
 
 
+def test_facts_are_stored_with_their_reports(spark, odd, tmp_path):
+    fact = jobs.events_fact(spark, odd, str(tmp_path / "events"))
+    ids = fact.where("event_id is not null").groupBy("event_id").count().where("count > 1")
+    repeated = spark.read.parquet(str(tmp_path / "events/repeated_event_ids"))
+    assert repeated.exceptAll(ids).count() == 0 and repeated.count() == ids.count() > 0
+    for name in ("pageview_sessions_fact", "sessions_fact"):
+        made = getattr(jobs, name)(spark, odd, str(tmp_path / name))
+        assert spark.read.parquet(str(tmp_path / name / name)).count() == made.count() > 0
+
+
+def test_ordered_funnel_never_exceeds_the_unordered_one(spark, sf001):
+    plain = {r.step: r.sessions_reached for r in jobs.funnel_report(spark, sf001).collect()}
+    ordered = {r.step: r.sessions_reached for r in jobs.ordered_funnel_report(spark, sf001).collect()}
+    assert plain.keys() == ordered.keys() and all(ordered[k] <= plain[k] for k in plain)
+
+
+def test_an_empty_fact_makes_every_user_active(spark, odd):
+    events = Sources(spark, odd).all_events
+    empty = facts.events_fact(events.where("false"))
+    users = events.where("user_id is not null").select("user_id").distinct().count()
+    assert jobs.active_users_since_mark(spark, odd, empty).count() == users
+
+
 def test_empty_target_means_full_build(spark):
     df = spark.createDataFrame([(1, 1, 1, dt.datetime(2026, 4, 1), "x")], "event_id long, user_id long, session_id long, time timestamp_ntz, event_table_name string")
     empty = facts.events_fact(df.where("false"))
