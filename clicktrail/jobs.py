@@ -20,7 +20,7 @@ from clicktrail.operators import identity as idn
 from clicktrail.operators import quality
 from clicktrail.operators.ordering import keep_latest, latest_first_order
 from clicktrail.operators.sketches import approx_distinct, approx_quantiles, heavy_hitters
-from clicktrail.plans import facts, incremental, pageview_reports, propensity, sessions_reports
+from clicktrail.plans import facts, incremental, journeys, pageview_reports, people, propensity, sessions_reports
 from clicktrail.sources.storage import (
     new_workspace,
     repeated_keys,
@@ -38,6 +38,10 @@ CFG: AnalyticsConfig = DEFAULT_CONFIG
 FRESHNESS_AS_OF = dt.datetime(2026, 5, 1, 12, 0, 0)
 FRESHNESS_WARN_SECONDS = 24 * 3600
 
+# A funnel that starts at product pages, and its conversions.
+BROWSING_FUNNEL = ("view_product", "add_to_cart", "checkout_step_viewed", "order_submitted")
+BROWSING_CONVERSIONS = ("add_to_cart", "order_submitted")
+
 
 def _events(src: Sources) -> DataFrame:
     return facts.events_fact(src.all_events, CFG)
@@ -98,6 +102,30 @@ def sessions_fact_all_conversions(spark: SparkSession, source_dir: str) -> DataF
     return _sessions_fact(Sources(spark, source_dir), scope="all")
 
 
+def configured_sessions_fact(
+    spark: SparkSession,
+    source_dir: str,
+    funnel_steps: tuple[str, ...] = BROWSING_FUNNEL,
+    conversion_events: tuple[str, ...] = BROWSING_CONVERSIONS,
+    target_dir: str | None = None,
+) -> DataFrame:
+    """Funnel counts and conversion flag of every session for the caller's own funnel and conversion events.
+
+    Has one count column for each step. Configured names that no event carries
+    are stored beside the fact, in unused_event_names.
+    """
+    src = Sources(spark, source_dir)
+    config = CFG.with_(funnel_steps=tuple(funnel_steps), conversion_events=tuple(conversion_events))
+    base = target_dir or new_workspace(spark, "configured_sessions_fact")
+    names = spark.createDataFrame([(n,) for n in dict.fromkeys([*funnel_steps, *conversion_events])], "event_name string")
+    carried = src.all_events.select(F.col("event_table_name").alias("event_name")).distinct()
+    write_table(names.join(carried, "event_name", "left_anti"), f"{base}/unused_event_names")
+    fact = facts.sessions_fact(src.sessions, facts.flagged_events(src.all_events, config), config)
+    steps = [f"funnel_position_{k}" for k in range(1, len(config.funnel_steps) + 1)]
+    columns = ["session_id", "user_id", "session_start_time", *steps, "session_conversion_cnt", "session_is_conversion"]
+    return write_table(fact.select(*columns), f"{base}/sessions_fact")
+
+
 def funnel_counts_per_session(spark: SparkSession, source_dir: str) -> DataFrame:
     """Funnel step and conversion counts per user and client session."""
     return facts.funnel_counts(_flagged(Sources(spark, source_dir)), CFG, "funnel")
@@ -247,10 +275,12 @@ def event_name_near_matches(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def session_conversion_propensity(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Conversion propensity of every session from a model fit on a hashed training share."""
+    """Conversion propensity of every session from a model fit on the sessions of most users."""
     src = Sources(spark, source_dir)
-    feats = propensity.session_features(_sessions_fact(src), facts.deduplicate_sessions(src.sessions))
-    return propensity.session_conversion_propensity(feats)
+    features = propensity.session_features(_sessions_fact(src), facts.deduplicate_sessions(src.sessions), _flagged(src))
+    # Stored, since each step of the fit reads the features.
+    base = new_workspace(spark, "session_conversion_propensity")
+    return propensity.session_conversion_propensity(write_table(features, f"{base}/features"))
 
 
 # --- pageview sessions -------------------------------------------------------
@@ -306,6 +336,30 @@ def top_session_paths(spark: SparkSession, source_dir: str) -> DataFrame:
     return pageview_reports.top_session_paths(_pv_fact(Sources(spark, source_dir)))
 
 
+def opening_path_conversion(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Conversion rate of client sessions by the first three pages of the derived session they opened in."""
+    src = Sources(spark, source_dir)
+    shared_dir(spark)
+    viewed = _pv_fact(src).select(
+        "user_id",
+        "session_id",
+        "pageview_id",
+        "pageview_time",
+        "pageview_path",
+        "pageview_session_id",
+        "pageview_session_sequence_number",
+    )
+    return journeys.opening_path_conversion(_sessions_fact(src), viewed.checkpoint())
+
+
+def order_cart_values(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every submitted order with the cart value last seen in its session and the session's channel."""
+    src = Sources(spark, source_dir)
+    channels = sessions_reports.session_channel_attribution(facts.deduplicate_sessions(src.sessions), CFG)
+    views = facts.deduplicate_pageviews(src.pageviews, CFG)
+    return journeys.order_cart_values(_flagged(src), views, channels, "order_submitted")
+
+
 def page_transitions(spark: SparkSession, source_dir: str) -> DataFrame:
     """Counts of moves between consecutive pages of derived sessions."""
     return pageview_reports.page_transitions(_pv_fact(Sources(spark, source_dir)))
@@ -456,6 +510,17 @@ def users_dimension(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def people_dimension(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
+    """One row per person, tying user ids by merges and shared identities.
+
+    The map from each user id to its person is stored in person_ids.
+    """
+    src = Sources(spark, source_dir)
+    base = target_dir or new_workspace(spark, "people_dimension")
+    persons = write_table(people.person_ids(src.users, src.user_migrations), f"{base}/person_ids")
+    return people.people_dimension(src.users, persons)
+
+
 NOT_NULL_CHECKS = (
     ("user_migrations", "from_user_id"),
     ("user_migrations", "to_user_id"),
@@ -671,6 +736,48 @@ def resolved_sessions_fact_refresh(
     return write_table(merged, f"{base}/resolved_sessions_fact")
 
 
+def _merges_until(src: Sources, merged_until: dt.datetime) -> DataFrame:
+    return src.user_migration_log.where(F.col("time") <= incremental.as_time(merged_until))
+
+
+def resolved_events_fact_refresh(
+    spark: SparkSession, source_dir: str, stored: DataFrame, merged_until: dt.datetime, target_dir: str | None = None
+) -> DataFrame:
+    """Brings a stored resolved events fact up to date with the merge log.
+
+    ``stored`` was built on the merges logged up to ``merged_until``. People
+    whose merged ids changed since are rebuilt from their whole history; rows
+    of ids merged away go, and other people's rows stay as they are.
+    """
+    src = Sources(spark, source_dir)
+    base = target_dir or new_workspace(spark, "resolved_events_fact_refresh")
+    ids = idn.resolve_identities(src.user_migration_log)
+    changed = incremental.people_changed_by_merges(idn.resolve_identities(_merges_until(src, merged_until)), ids)
+    changed = changed.checkpoint()
+    events = incremental.restrict_to_people(idn.resolve_user_ids(src.all_events, ids), changed)
+    merged = incremental.replace_people(stored, changed, facts.events_fact(events, CFG))
+    return write_table(merged, f"{base}/resolved_events_fact")
+
+
+def resolved_pageview_sessions_fact_refresh(
+    spark: SparkSession, source_dir: str, stored: DataFrame, merged_until: dt.datetime, target_dir: str | None = None
+) -> DataFrame:
+    """Brings a stored resolved pageview-sessions fact up to date with the merge log.
+
+    Works like the refresh of the resolved events fact. A pageview synced under
+    several ids belongs to one of them, so the people who share such a pageview
+    with a changed person are sessionized anew too.
+    """
+    src = Sources(spark, source_dir)
+    base = target_dir or new_workspace(spark, "resolved_pageview_sessions_fact_refresh")
+    ids = idn.resolve_identities(src.user_migration_log)
+    changed = incremental.people_changed_by_merges(idn.resolve_identities(_merges_until(src, merged_until)), ids)
+    views = idn.resolve_user_ids(src.pageviews, ids)
+    who = incremental.close_over_shared_keys(changed, views, "event_id").checkpoint()
+    rebuilt = facts.pageview_sessions_fact(incremental.restrict_to_people(views, who), CFG)
+    return write_table(incremental.replace_people(stored, who, rebuilt), f"{base}/resolved_pageview_sessions_fact")
+
+
 def active_users_since_mark(spark: SparkSession, source_dir: str, stored_events: DataFrame) -> DataFrame:
     """Users with raw events after a stored events fact's mark, with their new events.
 

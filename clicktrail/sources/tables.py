@@ -52,6 +52,8 @@ USERS_SCHEMA = _schema(
 
 USER_MIGRATIONS_SCHEMA = _schema(("from_user_id", _L), ("to_user_id", _L))
 
+MIGRATION_LOG_SCHEMA = _schema(("from_user_id", _L), ("to_user_id", _L), ("time", _TS))
+
 CHANNEL_MAPPING_SCHEMA = _schema(
     ("attribution_utm_source", _S), ("attribution_utm_medium", _S),
     ("attribution_referrer", _S), ("attribution_landing_page_query", _S),
@@ -64,6 +66,7 @@ SCHEMAS: dict[str, T.StructType] = {
     "sessions": SESSIONS_SCHEMA,
     "users": USERS_SCHEMA,
     "user_migrations": USER_MIGRATIONS_SCHEMA,
+    "user_migration_log": MIGRATION_LOG_SCHEMA,
     "utm_channel_mapping": CHANNEL_MAPPING_SCHEMA,
 }
 
@@ -107,6 +110,10 @@ class Sources:
     def user_migrations(self) -> DataFrame:
         return self.table("user_migrations")
 
+    @property
+    def user_migration_log(self) -> DataFrame:
+        return self.table("user_migration_log")
+
     @property
     def utm_channel_mapping(self) -> DataFrame:
         return self.table("utm_channel_mapping")

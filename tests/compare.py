@@ -8,7 +8,9 @@ from collections import Counter
 
 import duckdb
 
-RAW_TABLES = ("all_events", "pageviews", "sessions", "users", "user_migrations", "utm_channel_mapping")
+RAW_TABLES = (
+    "all_events", "pageviews", "sessions", "users", "user_migrations", "user_migration_log", "utm_channel_mapping"
+)
 
 
 def duckdb_rows(sql: str, source_dir: str) -> tuple[list[str], list[tuple]]:

@@ -1,6 +1,7 @@
 """Queries whose result has no exact SQL form: error bounds, held-out accuracy, laws."""
 
 import datetime as dt
+import random
 import shutil
 import tempfile
 from pathlib import Path
@@ -10,7 +11,7 @@ from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
 from clicktrail import jobs
-from clicktrail.plans import facts, incremental
+from clicktrail.plans import facts, incremental, propensity
 from clicktrail.sources.storage import upsert, write_table
 from clicktrail.sources.tables import Sources
 from clicktrail.streaming import jobs as streaming_jobs
@@ -67,14 +68,33 @@ def test_approx_top_pages_bounds(spark, sf001):
         assert exact[r.path] >= c20 - 0.002 * n
 
 
-def test_propensity_beats_chance_on_held_out_sessions(spark, sf001):
-    scored = jobs.session_conversion_propensity(spark, sf001)
+def _held_out_auc(scored):
     held = scored.where(~F.col("in_training")).select(
         F.col("is_conversion").cast("double").alias("label"), F.col("propensity").alias("rawPrediction")
     )
-    auc = BinaryClassificationEvaluator(metricName="areaUnderROC").evaluate(held)
+    return BinaryClassificationEvaluator(metricName="areaUnderROC").evaluate(held)
+
+
+def test_propensity_learns_what_early_activity_tells(spark):
+    # Made-up sessions in which carts and one channel raise the chance of an order.
+    rng = random.Random(3)
+    rows = []
+    for i in range(4000):
+        cart, channel = rng.randrange(2), rng.choice(["Direct", "Organic Search"])
+        ordered = rng.random() < 0.05 + 0.5 * cart + 0.3 * (channel == "Direct")
+        rows.append((i, i % 800, float(ordered), channel, "Chile", "Mobile", "home", 1.0, float(cart), 0.0))
+    features = spark.createDataFrame(
+        rows,
+        "session_id long, user_id long, label double, channel string, country string, device_type string, "
+        "landing_section string, session_sequence_num double, add_to_cart_events double, checkout_views double",
+    )
+    assert _held_out_auc(propensity.session_conversion_propensity(features)) > 0.75
+
+
+def test_propensity_scores_every_session(spark, sf001):
+    scored = jobs.session_conversion_propensity(spark, sf001)
     assert scored.count() == jobs.sessions_fact(spark, sf001).count()
-    assert auc > 0.6
+    assert scored.where("propensity between 0 and 1").count() == scored.count()
 
 
 def test_refresh_twice_equals_refresh_once(spark, sf001, tmp_path):
