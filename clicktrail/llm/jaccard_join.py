@@ -21,8 +21,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from clicktrail.llm.components import connected_components
 from clicktrail.llm.text import SPACED, blocks, find_words, hash_runs, span_hasher
+from clicktrail.operators.components import connected_components
+from clicktrail.sources.storage import shared_dir
 
 NGRAM_WORDS = 5
 
@@ -374,6 +375,7 @@ def near_duplicates(docs: DataFrame, percent: int = SIMILAR_PERCENT) -> DataFram
     component, whether or not their ids are equal or null. Sets and n-grams
     are told apart by 64-bit hashes.
     """
+    shared_dir(docs.sparkSession)
     sets = candidate_sets(docs, percent).checkpoint()
     roots = connected_components(similar_links(sets, percent))
     keyed = set_keys(docs).checkpoint()
