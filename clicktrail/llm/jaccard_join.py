@@ -19,7 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from clicktrail.llm.text import SPACED, blocks, find_words, hash_runs, span_hasher
 from clicktrail.operators.components import connected_components
@@ -36,7 +36,7 @@ SEND_NGRAMS = 1_000_000
 #: Text bytes for each group of the first pass, which bounds a group's memory.
 GROUP_BYTES = 6 << 20
 
-#: Sets searched together at most are twice this; larger families are searched in pairs of parts.
+#: Sets in a part of a larger family, on average; at most two parts are searched together.
 PART_SETS = 1000
 
 
@@ -318,22 +318,8 @@ def spanning_links(ngrams: list[np.ndarray], uses: list[np.ndarray], sizes: np.n
     return links
 
 
-def similar_links(sets: DataFrame, percent: int = SIMILAR_PERCENT) -> DataFrame:
-    """(a, b): enough pairs of similar sets to connect everything that similar pairs connect.
-
-    A family of many sets is dealt out in parts, and each pair of parts is
-    searched on its own, so that a task never holds more than two parts.
-    """
-    families = _families(sets, percent)
-    counts = families.groupBy("root").agg(F.ceil(F.count("*") / PART_SETS).cast("int").alias("parts"))
-    own = F.pmod(F.xxhash64("set_key"), F.col("parts")).cast("int")
-    dealt = (
-        sets.join(families.join(counts, "root"), F.col("set_key") == F.col("node"))
-        .withColumn("own", own)
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-        .where("parts = 1 or own <> other")
-        .withColumns({"low": F.least("own", "other"), "high": F.greatest("own", "other")})
-    )
+def _search(dealt: DataFrame, percent: int) -> DataFrame:
+    """(a, b): links that connect the similar sets of each (root, low, high)."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         group, rows = None, []
@@ -365,6 +351,80 @@ def similar_links(sets: DataFrame, percent: int = SIMILAR_PERCENT) -> DataFrame:
     )
 
 
+def _search_parts(sets: DataFrame, members: DataFrame, percent: int) -> DataFrame:
+    """Links inside single parts of each family; `members` has the sets to search, as (node, root)."""
+    counts = members.groupBy("root").agg(_parts(F.count("*")).alias("parts"))
+    part = F.pmod(F.xxhash64("set_key"), F.col("parts")).cast("int")
+    placed = sets.join(members.join(counts, "root"), F.col("set_key") == F.col("node"))
+    return _search(placed.withColumns({"low": part, "high": part}), percent)
+
+
+def _parts(count: Column) -> Column:
+    return F.ceil(count / PART_SETS).cast("int")
+
+
+def _search_across(sets: DataFrame, members: DataFrame, percent: int) -> DataFrame:
+    """Links between the components of each family; `members` is (node, root, label).
+
+    The sets of a family's largest component are already connected, so their
+    parts are searched only together with parts of the other sets.
+    """
+    sizes = members.groupBy("root", "label").agg(F.count("*").alias("n"))
+    plan = (
+        sizes.groupBy("root")
+        .agg(F.max(F.struct("n", "label")).alias("main"), F.sum("n").alias("all"))
+        .where(F.col("all") > F.col("main.n"))
+        .select(
+            "root",
+            F.col("main.label").alias("main"),
+            _parts(F.col("main.n")).alias("main_parts"),
+            _parts(F.col("all") - F.col("main.n")).alias("other_parts"),
+        )
+    )
+    is_main, last = F.col("label") == F.col("main"), F.col("main_parts") + F.col("other_parts") - 1
+    spread = F.xxhash64("set_key")
+    own = F.when(is_main, F.pmod(spread, F.col("main_parts"))).otherwise(
+        F.col("main_parts") + F.pmod(spread, F.col("other_parts"))
+    )
+    dealt = (
+        sets.join(members.join(plan, "root"), F.col("set_key") == F.col("node"))
+        .withColumn("own", own.cast("int"))
+        .withColumn("met", F.explode(F.sequence(F.when(is_main, F.col("main_parts")).otherwise(0), last)))
+        .where("own <> met")
+        .withColumns({"low": F.least("own", "met"), "high": F.greatest("own", "met")})
+    )
+    return _search(dealt, percent)
+
+
+def similar_links(sets: DataFrame, percent: int = SIMILAR_PERCENT) -> DataFrame:
+    """(a, b): enough pairs of similar sets to connect everything that similar pairs connect.
+
+    A family of many sets is dealt out in parts, so that a task never holds
+    more than two of them. Each part is searched on its own first. Then one set
+    of each component found so far stands for it and is searched with the
+    others, for as long as that at least halves the components. A large group
+    of copies is one component by then. Only what is still apart in a family is
+    searched in pairs of parts, so that no link between components is missed.
+    """
+    families = _families(sets, percent)
+    links = _search_parts(sets, families, percent).checkpoint()
+    large = families.join(families.groupBy("root").count().where(F.col("count") > PART_SETS).select("root"), "root")
+    large = large.select("node", "root").checkpoint()
+    if large.isEmpty():
+        return links
+    before = None
+    while True:
+        labels = connected_components(links).select("node", F.col("root").alias("label"))
+        members = large.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node")).checkpoint()
+        heads = members.where("node = label").select("node", "root")
+        count = heads.count()
+        if before is not None and 2 * count > before:
+            break
+        before = count
+        links = links.unionByName(_search_parts(sets, heads, percent)).checkpoint()
+    return links.unionByName(_search_across(sets, members, percent))
+
+
 def near_duplicates(docs: DataFrame, percent: int = SIMILAR_PERCENT) -> DataFrame:
     """(doc_id, n_shingles, component_id) for every row.
 
