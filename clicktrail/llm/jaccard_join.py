@@ -295,7 +295,10 @@ class PrefixTree:
 
 
 def spanning_links(ngrams: list[np.ndarray], uses: list[np.ndarray], sizes: np.ndarray, percent: int) -> list[tuple[int, int]]:
-    """Links between similar sets that connect all sets which similar pairs connect, as pairs of places."""
+    """Pairs of places that connect all sets which similar pairs connect.
+
+    Each component's pairs lead from its first set found to each of its others.
+    """
     grams, where, number = np.unique(np.concatenate(ngrams), return_index=True, return_inverse=True)
     rank = np.empty(len(grams), dtype=np.int64)
     rank[np.lexsort((grams, np.concatenate(uses)[where]))] = np.arange(len(grams))
@@ -304,7 +307,8 @@ def spanning_links(ngrams: list[np.ndarray], uses: list[np.ndarray], sizes: np.n
     tree, stored = None, 0
     held = np.zeros(len(grams), dtype=bool)
     while left:
-        frontier = [left.pop()]
+        head = left.pop()
+        frontier = [head]
         while frontier and left:
             if tree is None or 2 * len(left) < stored:
                 tree, stored = PrefixTree(sets, sizes, sorted(left), percent), len(left)
@@ -314,12 +318,12 @@ def spanning_links(ngrams: list[np.ndarray], uses: list[np.ndarray], sizes: np.n
             held[sets[at]] = False
             left.difference_update(new)
             frontier += new
-            links += [(at, m) for m in new]
+            links += [(head, m) for m in new]
     return links
 
 
 def _search(dealt: DataFrame, percent: int) -> DataFrame:
-    """(a, b): links that connect the similar sets of each (root, low, high)."""
+    """(a, b): the pairs of `spanning_links` for the sets of each (root, low, high)."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         group, rows = None, []
@@ -346,7 +350,7 @@ def _search(dealt: DataFrame, percent: int) -> DataFrame:
     return (
         dealt.select("root", "low", "high", "set_key", "size", "ngrams", "uses")
         .repartition("root", "low", "high")
-        .sortWithinPartitions("root", "low", "high")
+        .sortWithinPartitions("root", "low", "high", "set_key")
         .mapInArrow(run, "a bigint, b bigint")
     )
 
@@ -396,33 +400,40 @@ def _search_across(sets: DataFrame, members: DataFrame, percent: int) -> DataFra
     return _search(dealt, percent)
 
 
+def _apart(heads: DataFrame) -> DataFrame:
+    """The heads of families that have several."""
+    return heads.join(heads.groupBy("root").count().where("count > 1").select("root"), "root").select("node", "root")
+
+
 def similar_links(sets: DataFrame, percent: int = SIMILAR_PERCENT) -> DataFrame:
-    """(a, b): enough pairs of similar sets to connect everything that similar pairs connect.
+    """(a, b): pairs of sets that connect everything that similar pairs connect, and nothing else.
 
     A family of many sets is dealt out in parts, so that a task never holds
-    more than two of them. Each part is searched on its own first. Then one set
-    of each component found so far stands for it and is searched with the
-    others, for as long as that at least halves the components. A large group
-    of copies is one component by then. Only what is still apart in a family is
-    searched in pairs of parts, so that no link between components is missed.
+    more than two of them. Each part is searched on its own first. Then the
+    first set of each component found so far stands for it and is searched with
+    the others, for as long as that at least halves the components. A large
+    group of copies is one component by then. Only families that are still
+    apart are searched in pairs of parts, so that no link between components is
+    missed.
     """
     families = _families(sets, percent)
     links = _search_parts(sets, families, percent).checkpoint()
-    large = families.join(families.groupBy("root").count().where(F.col("count") > PART_SETS).select("root"), "root")
-    large = large.select("node", "root").checkpoint()
-    if large.isEmpty():
+    large = families.groupBy("root").count().where(F.col("count") > PART_SETS).select("root")
+    members = families.join(large, "root").select("node", "root")
+    behind = lambda found: found.select(F.col("b").alias("node"))
+    heads = _apart(members.join(behind(links), "node", "left_anti").checkpoint()).checkpoint()
+    count, before = heads.count(), None
+    while count and (before is None or 2 * count <= before):
+        found = _search_parts(sets, heads, percent).checkpoint()
+        links = links.unionByName(found)
+        heads = _apart(heads.join(behind(found), "node", "left_anti").checkpoint()).checkpoint()
+        count, before = heads.count(), count
+    if not count:
         return links
-    before = None
-    while True:
-        labels = connected_components(links).select("node", F.col("root").alias("label"))
-        members = large.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node")).checkpoint()
-        heads = members.where("node = label").select("node", "root")
-        count = heads.count()
-        if before is not None and 2 * count > before:
-            break
-        before = count
-        links = links.unionByName(_search_parts(sets, heads, percent)).checkpoint()
-    return links.unionByName(_search_across(sets, members, percent))
+    members = members.join(heads.select("root").distinct(), "root")
+    labels = connected_components(links).select("node", F.col("root").alias("label"))
+    labelled = members.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
+    return links.unionByName(_search_across(sets, labelled.checkpoint(), percent))
 
 
 def near_duplicates(docs: DataFrame, percent: int = SIMILAR_PERCENT) -> DataFrame:
