@@ -179,7 +179,7 @@ def touches_before_conversion(spark: SparkSession, source_dir: str) -> DataFrame
 def conversion_touch_attribution(spark: SparkSession, source_dir: str) -> DataFrame:
     """Touch count, first touch and last prior touch channel per converting session."""
     sf = _sessions_fact(Sources(spark, source_dir))
-    return sessions_reports.conversion_touch_attribution(sessions_reports.touches_before_conversion(sf, CFG), sf)
+    return sessions_reports.conversion_touch_attribution(sessions_reports.touch_pairs(sf, CFG))
 
 
 def conversion_linear_attribution(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -253,14 +253,14 @@ def user_funnel_progress(sessions_fact: DataFrame, config: AnalyticsConfig = DEF
     )
 
 
-def touches_before_conversion(sessions_fact: DataFrame, config: AnalyticsConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Pairs each converting session with the user's sessions in its lookback window, itself included."""
+def touch_pairs(sessions_fact: DataFrame, config: AnalyticsConfig = DEFAULT_CONFIG) -> DataFrame:
+    """touches_before_conversion with the start of the converting session, conversion_start_time."""
     days = config.attribution_days
     conversions = sessions_fact.where(F.col("session_is_conversion") == 1).select(
         F.col("session_id").alias("conversion_session_id"),
         "user_id",
         F.col(f"session_conversion_lookback_{days}d").alias("_low"),
-        F.col("session_start_time").alias("_high"),
+        F.col("session_start_time").alias("conversion_start_time"),
     )
     touches = sessions_fact.select(
         F.col("session_id").alias("touch_session_id"),
@@ -268,24 +268,24 @@ def touches_before_conversion(sessions_fact: DataFrame, config: AnalyticsConfig
         F.col("session_start_time").alias("touch_start_time"),
         F.col(CHANNEL).alias("touch_channel"),
     )
-    pairs = window_join(conversions, touches, "user_id", "_low", "_high", "touch_start_time")
-    return pairs.select(
+    pairs = window_join(conversions, touches, "user_id", "_low", "conversion_start_time", "touch_start_time")
+    return pairs.drop("_low")
+
+
+def touches_before_conversion(sessions_fact: DataFrame, config: AnalyticsConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Pairs each converting session with the user's sessions in its lookback window, itself included."""
+    return touch_pairs(sessions_fact, config).select(
         "conversion_session_id", "touch_session_id", "user_id", "touch_start_time", "touch_channel"
     )
 
 
-def conversion_touch_attribution(touches: DataFrame, sessions_fact: DataFrame) -> DataFrame:
-    """Touch count and first and last prior touch channel of each converting session."""
-    conv = sessions_fact.select(
-        F.col("session_id").alias("conversion_session_id"),
-        F.col("session_start_time").alias("_conv_start"),
-    )
-    t = touches.join(conv, "conversion_session_id")
+def conversion_touch_attribution(pairs: DataFrame) -> DataFrame:
+    """Touch count and first and last prior touch channel of each converting session, from touch_pairs."""
     order = F.struct("touch_start_time", "touch_session_id")
     prior = F.struct("touch_start_time", "touch_session_id") < F.struct(
-        F.col("_conv_start").alias("touch_start_time"), F.col("conversion_session_id").alias("touch_session_id")
+        F.col("conversion_start_time").alias("touch_start_time"), F.col("conversion_session_id").alias("touch_session_id")
     )
-    return t.groupBy("conversion_session_id", "user_id").agg(
+    return pairs.where("conversion_session_id is not null").groupBy("conversion_session_id", "user_id").agg(
         F.count(F.lit(1)).alias("touches"),
         F.min_by("touch_channel", order).alias("first_touch_channel"),
         F.max_by(F.when(prior, F.col("touch_channel")), F.when(prior, order)).alias("last_prior_touch_channel"),
@@ -294,9 +294,9 @@ def conversion_touch_attribution(touches: DataFrame, sessions_fact: DataFrame) -
 
 def conversion_linear_attribution(touches: DataFrame) -> DataFrame:
     """Equal credit for each touch of a converting session, totalled per channel."""
-    per_conv = touches.groupBy("conversion_session_id").agg(F.count(F.lit(1)).alias("_n"))
-    per_channel = touches.groupBy("conversion_session_id", "touch_channel").agg(F.count(F.lit(1)).alias("_k"))
-    credited = per_channel.join(per_conv, "conversion_session_id")
+    known = touches.where("conversion_session_id is not null")
+    per_channel = known.groupBy("conversion_session_id", "touch_channel").agg(F.count(F.lit(1)).alias("_k"))
+    credited = per_channel.withColumn("_n", F.sum("_k").over(Window.partitionBy("conversion_session_id")))
     return credited.groupBy(F.col("touch_channel").alias("channel")).agg(
         F.sum(F.col("_k") / F.col("_n")).alias("credit"),
         F.sum("_k").cast("long").alias("touches"),
