@@ -3,7 +3,8 @@
 Every text gets a few counts. Quantile sketches of the derived rates are built
 per language and source. Sketches merge, so a source with few texts uses the
 merged sketch of its language instead. A text is kept when each rate lies
-within fences around the middle half of its group. All of it is SQL.
+within fences around the middle half of its group, whose distance follows the
+group's own outer quantiles. All of it is SQL.
 """
 
 from __future__ import annotations
@@ -19,11 +20,18 @@ LEAST_WORDS = 50
 #: A source with fewer usable texts than this takes its language's thresholds.
 LEAST_TEXTS = 100
 
-#: Fences stand this many interquartile ranges outside the quartiles.
-FENCE_RANGES = 4
+#: Fences stand this many times as far outside a quartile as the outer quantile on its side.
+FENCE_RANGES = 3
 
-#: Each rate, and the least distance of its fences from the quartiles.
-RATES = {"word_length": 2.0, "symbol_rate": 0.5, "dup_line_rate": 0.4, "repeat_rate": 0.3}
+#: Each rate, and the rank of its upper outer quantile. Good texts repeat themselves now and then, so those ranks are higher.
+RATES = {"word_length": 0.95, "symbol_rate": 0.9, "dup_line_rate": 0.98, "repeat_rate": 0.98}
+
+#: A text without symbols may still come from a source that has up to this many in as many words (the rule of three), so
+#: sketches count them in. Otherwise a group of mostly symbol-free texts would allow none.
+UNSEEN_SYMBOLS = 3
+
+#: Size of the sketches; ranks are then exact to about 0.4 %.
+SKETCH_SIZE = 800
 
 # Windows of three words are packed as (hash, place) into one number and sorted, so that equal windows are neighbours; a window's
 # hash keeps all bits but those of the place. Each repeated window then covers three words, less what the next one covers.
@@ -74,28 +82,29 @@ def _with_rates(counts: DataFrame) -> DataFrame:
 
 
 def thresholds(rated: DataFrame) -> DataFrame:
-    """(lang, source, low_<rate>, high_<rate>) for every language and source, nulls being values of their own."""
-    sketches = [F.kll_sketch_agg_double(rate).alias(rate) for rate in RATES]
+    """(lang, source, low_word_length, high_<rate>) for every language and source, nulls being values of their own."""
+    sketched = {r: F.col(r) for r in RATES} | {"symbol_rate": F.col("symbol_rate") + UNSEEN_SYMBOLS / F.col("n_words")}
+    sketches = [F.kll_sketch_agg_double(rate, SKETCH_SIZE).alias(name) for name, rate in sketched.items()]
     by_source = rated.groupBy("lang", "source").agg(F.count("word_length").alias("n"), *sketches)
     by_lang = by_source.where("n > 0").groupBy("lang").agg(*(F.kll_merge_agg_double(r).alias(f"lang_{r}") for r in RATES))
     joined = by_source.alias("s").join(by_lang.alias("l"), F.col("s.lang").eqNullSafe(F.col("l.lang")), "left")
-    quartiles = joined.select(
+    quantiles = joined.select(
         "s.lang",
         "s.source",
         *(
             F.kll_sketch_get_quantile_double(
                 F.when(F.col("n") >= LEAST_TEXTS, F.col(r)).otherwise(F.col(f"lang_{r}")),
-                F.array(F.lit(0.25), F.lit(0.75)),
+                F.array(F.lit(1 - outer), F.lit(0.25), F.lit(0.75), F.lit(outer)),
             ).alias(r)
-            for r in RATES
+            for r, outer in RATES.items()
         ),
     )
-    reach = {r: F.greatest(FENCE_RANGES * (F.col(r)[1] - F.col(r)[0]), F.lit(least)) for r, least in RATES.items()}
-    return quartiles.select(
+    fence = lambda rate, quartile, outer: F.col(rate)[quartile] + FENCE_RANGES * (F.col(rate)[outer] - F.col(rate)[quartile])
+    return quantiles.select(
         "lang",
         "source",
-        *((F.col(r)[0] - reach[r]).alias(f"low_{r}") for r in RATES),
-        *((F.col(r)[1] + reach[r]).alias(f"high_{r}") for r in RATES),
+        fence("word_length", 1, 0).alias("low_word_length"),
+        *(fence(r, 2, 3).alias(f"high_{r}") for r in RATES),
     )
 
 
@@ -109,7 +118,7 @@ def apply_rules(docs: DataFrame) -> DataFrame:
     rated = _with_rates(text_counts(docs, ["doc_id", "lang", "source"])).checkpoint()
     limits = thresholds(rated)
     within: Column = reduce(
-        Column.__and__, [F.col(r).between(F.col(f"low_{r}"), F.col(f"high_{r}")) for r in RATES]
+        Column.__and__, [F.col(r) <= F.col(f"high_{r}") for r in RATES], F.col("word_length") >= F.col("low_word_length")
     )
     failed = (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     same_group = F.col("d.lang").eqNullSafe(F.col("t.lang")) & F.col("d.source").eqNullSafe(F.col("t.source"))

@@ -46,3 +46,15 @@ def test_documents_table(spark, sf001):
     clean = [r for r in rows if not r.base_failed and r.n_symbols < 5]
     assert sum(r.kept for r in clean) > 0.98 * len(clean)
     assert not any(r.kept for r in rows if r.n_symbols > r.n_words)
+
+
+def test_symbol_heavy_texts_go(spark):
+    # Texts made up for this test: most are prose, every twentieth has a bar after every other or every third word.
+    def text(i):
+        gap = 0 if i % 20 else 2 + i // 20 % 2
+        return " ".join(f"w{i * k % 9973}" + (" |" if gap and k % gap == 0 else "") for k in range(1, 80 + i % 50))
+
+    rows = [(i, text(i), "en", "web") for i in range(1, 401)] + [(0, text(1).replace("w", "$", 3), "en", "web")]
+    out = apply_rules(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")).collect()
+    assert not any(r.base_failed for r in out)
+    assert {r.doc_id for r in out if not r.kept} == set(range(20, 401, 20))
