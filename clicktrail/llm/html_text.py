@@ -13,7 +13,7 @@ import hashlib
 import html
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -125,12 +125,15 @@ def read_blocks(page: str) -> list[Piece]:
     return out
 
 
-def _digest(parts: list[str]) -> int:
+def _digest(parts: Iterable[str]) -> int:
     return int.from_bytes(hashlib.blake2b("\n".join(parts).encode(errors="replace"), digest_size=8).digest(), "big", signed=True)
 
 
 def style_nodes(pages: DataFrame) -> DataFrame:
-    """(host, path, content, layout): one row for each element of a page that holds text, with digests of both."""
+    """(host, path, content, layout): one row for each element of a page that holds text, with digests of both.
+
+    Pages of a host with the same elements and texts are copies and count once.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -140,14 +143,16 @@ def style_nodes(pages: DataFrame) -> DataFrame:
                     texts: dict[str, list[str]] = {}
                     for piece in read_blocks(page or ""):
                         texts.setdefault(piece.path, []).append(piece.text)
-                    rows += [(host, path, _digest(found), len(found)) for path, found in texts.items()]
-            columns = list(zip(*rows)) or [()] * 4
-            types = [pa.string(), pa.string(), pa.int64(), pa.int64()]
+                    whole = _digest(part for path, found in texts.items() for part in (path, *found))
+                    rows += [(host, path, _digest(found), len(found), whole) for path, found in texts.items()]
+            columns = list(zip(*rows)) or [()] * 5
+            types = [pa.string(), pa.string(), pa.int64(), pa.int64(), pa.int64()]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(c, t) for c, t in zip(columns, types)], names=["host", "path", "content", "layout"]
+                [pa.array(c, t) for c, t in zip(columns, types)], names=["host", "path", "content", "layout", "page"]
             )
 
-    return pages.select("host", "html").mapInArrow(run, "host string, path string, content bigint, layout bigint")
+    schema = "host string, path string, content bigint, layout bigint, page bigint"
+    return pages.select("host", "html").mapInArrow(run, schema).distinct().drop("page")
 
 
 def host_importance(nodes: DataFrame) -> DataFrame:

@@ -28,6 +28,14 @@ def test_unnamed_template_parts_go(spark):
     assert sorted(r.text for r in extract_text(pages).collect()) == sorted(f"Story {i}" for i in range(30))
 
 
+def test_copies_of_a_page_are_no_template(spark):
+    rows = [(i, "http://a/", "<div><p>Only story</p></div>") for i in range(3)]
+    rows += [(i, "http://b/", f"<div>Call us</div><p>Story {max(i, 20)}</p>") for i in range(10, 30)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    out = {r.page_id: r.text for r in extract_text(pages).collect()}
+    assert out == {i: "Only story" if i < 3 else f"Story {max(i, 20)}" for i, *_ in rows}
+
+
 def test_pages_table(spark, sf001):
     rows = {r.page_id: r for r in extract_pages(spark, sf001).collect()}
     pages = spark.read.parquet(f"{sf001}/pages.parquet").collect()
