@@ -22,8 +22,12 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 #: Elements below this importance are cut.
 LEAST_IMPORTANCE = 0.45
 
-#: What an element's role adds to its entropy before both are halved.
-CONTENT_ROLE, OPEN_ROLE, TEMPLATE_ROLE = 1.0, 0.5, -1.0
+#: What an element's role adds to its entropy before both are halved. Content goes only if it hardly varies at all, and
+#: a part with the name of a notice stays only if it differs on nearly every page.
+CONTENT_ROLE, OPEN_ROLE, NOTICE_ROLE, TEMPLATE_ROLE = 0.8, 0.5, 0.0, -1.0
+
+#: With fewer different pages, what they share inside the content may be chance and stays.
+SURE_PAGES = 10
 
 _INLINE = frozenset(
     "a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong"
@@ -34,11 +38,16 @@ _UNREAD = frozenset("script style title textarea noscript template iframe svg ma
 _TEMPLATE_TAGS = frozenset("nav footer aside form menu dialog select button fieldset head".split())
 _CONTENT_TAGS = frozenset(("article", "main"))
 
-#: Words in a class, id or role that mark template parts.
+#: Words in a class, id or role that mark template parts, also those that differ from page to page.
 _TEMPLATE_NAMES = frozenset(
-    "ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments consent cookie cookies"
-    " disclaimer footer header login masthead menu modal nav navbar navigation newsletter notice notices popup promo"
-    " related replies reply search share sidebar social sponsor sponsored subscribe toolbar widget".split()
+    "ad ads advert advertisement adverts breadcrumb breadcrumbs comment comments footer masthead menu nav navbar"
+    " navigation promo related replies reply share sidebar social sponsor sponsored toolbar widget".split()
+)
+
+#: Words that mark template parts only where the text is the same on many pages.
+_NOTICE_NAMES = frozenset(
+    "alert banner consent cookie cookies disclaimer header login modal newsletter notice notices popup search"
+    " subscribe".split()
 )
 _READER_NAMES = frozenset("comment comments replies reply".split())
 
@@ -77,7 +86,9 @@ def _open(parent: Element, tag: str, attributes: str) -> Element:
         own = _READER_NAMES if tag == "article" else _TEMPLATE_NAMES
         if tag in _TEMPLATE_TAGS or words & own or (tag == "header" and role != CONTENT_ROLE) or _HIDDEN.search(attributes):
             role = TEMPLATE_ROLE
-    if tag in _CONTENT_TAGS and role != TEMPLATE_ROLE:
+        elif tag != "article" and words & _NOTICE_NAMES:
+            role = min(role, NOTICE_ROLE)
+    if tag in _CONTENT_TAGS and role >= OPEN_ROLE:
         role = CONTENT_ROLE
     label = ".".join([tag, *sorted(w for w in words if w)])
     return Element(tag, f"{parent.path}>{label}", role)
@@ -130,7 +141,7 @@ def _digest(parts: Iterable[str]) -> int:
 
 
 def style_nodes(pages: DataFrame) -> DataFrame:
-    """(host, path, content, layout): one row for each element of a page that holds text, with digests of both.
+    """(host, path, role, content, layout): one row for each element of a page that holds text, with digests of both.
 
     Pages of a host with the same elements and texts are copies and count once.
     """
@@ -140,41 +151,55 @@ def style_nodes(pages: DataFrame) -> DataFrame:
             rows = []
             for at in range(0, batch.num_rows, 64):
                 for host, page in zip(*(c.to_pylist() for c in batch.slice(at, 64).columns)):
-                    texts: dict[str, list[str]] = {}
+                    texts: dict[tuple[str, float], list[str]] = {}
                     for piece in read_blocks(page or ""):
-                        texts.setdefault(piece.path, []).append(piece.text)
-                    whole = _digest(part for path, found in texts.items() for part in (path, *found))
-                    rows += [(host, path, _digest(found), len(found), whole) for path, found in texts.items()]
-            columns = list(zip(*rows)) or [()] * 5
-            types = [pa.string(), pa.string(), pa.int64(), pa.int64(), pa.int64()]
+                        texts.setdefault((piece.path, piece.role), []).append(piece.text)
+                    whole = _digest(part for (path, _), found in texts.items() for part in (path, *found))
+                    rows += [(host, *key, _digest(found), len(found), whole) for key, found in texts.items()]
+            columns = list(zip(*rows)) or [()] * 6
+            types = [pa.string(), pa.string(), pa.float64(), pa.int64(), pa.int64(), pa.int64()]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(c, t) for c, t in zip(columns, types)], names=["host", "path", "content", "layout", "page"]
+                [pa.array(c, t) for c, t in zip(columns, types)], names=["host", "path", "role", "content", "layout", "page"]
             )
 
-    schema = "host string, path string, content bigint, layout bigint, page bigint"
+    schema = "host string, path string, role double, content bigint, layout bigint, page bigint"
     return pages.select("host", "html").mapInArrow(run, schema).distinct().drop("page")
 
 
 def host_importance(nodes: DataFrame) -> DataFrame:
-    """(host, path, entropy): how much an element's content or layout varies over a host, from 0 to 1.
+    """(host, path, role, pages, entropy): how much an element's content or layout varies over a host, from 0 to 1.
 
     1 means that no two pages agree; an element seen on one page only counts as 1.
     """
-    counted = nodes.groupBy("host", "path", "content", "layout").agg(F.count("*").alias("n"))
+    element = ["host", "path", "role"]
+    counted = nodes.groupBy(*element, "content", "layout").agg(F.count("*").alias("n"))
     part = lambda column: (
-        counted.groupBy("host", "path", column)
+        counted.groupBy(*element, column)
         .agg(F.sum("n").alias("n"))
-        .groupBy("host", "path")
+        .groupBy(*element)
         .agg(F.sum("n").alias("pages"), F.sum(F.col("n") * F.log("n")).alias("agreed"))
         .select(
-            "host",
-            "path",
+            *element,
+            "pages",
             F.when(F.col("pages") > 1, 1 - F.col("agreed") / F.col("pages") / F.log("pages"))
             .otherwise(1.0)
             .alias("entropy"),
         )
     )
-    return part("content").unionByName(part("layout")).groupBy("host", "path").agg(F.max("entropy").alias("entropy"))
+    both = part("content").unionByName(part("layout"))
+    return both.groupBy(*element).agg(F.max("pages").alias("pages"), F.max("entropy").alias("entropy"))
+
+
+def unusual_elements(nodes: DataFrame) -> DataFrame:
+    """(host, unusual): the elements that a host's pages show to be the opposite of what their role alone says."""
+    important = (F.col("entropy") + F.col("role")) / 2 >= LEAST_IMPORTANCE
+    enough = F.col("pages") >= F.when(F.col("role") == CONTENT_ROLE, SURE_PAGES).otherwise(2)
+    return (
+        host_importance(nodes)
+        .where(enough & (important != (F.col("role") >= OPEN_ROLE)))
+        .groupBy("host")
+        .agg(F.collect_list(F.struct("path", "role")).alias("unusual"))
+    )
 
 
 def extract_text(pages: DataFrame) -> DataFrame:
@@ -187,23 +212,18 @@ def extract_text(pages: DataFrame) -> DataFrame:
     """
     host = F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), r"^[A-Za-z][A-Za-z0-9+.\-]*://([^/?#]*)", 1))
     hosted = pages.select("page_id", "url", "html", host.alias("host"))
-    low = (
-        host_importance(style_nodes(hosted))
-        .where((F.col("entropy") + OPEN_ROLE) / 2 < LEAST_IMPORTANCE)
-        .groupBy("host")
-        .agg(F.map_from_entries(F.collect_list(F.struct("path", "entropy"))).alias("low"))
-    )
+    unusual = unusual_elements(style_nodes(hosted))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = []
             for at in range(0, batch.num_rows, 64):
                 for page, found in zip(*(c.to_pylist() for c in batch.slice(at, 64).columns[2:])):
-                    entropy = dict(found or ())
+                    turned = {(element["path"], element["role"]) for element in found or ()}
                     kept = (
                         p.text
                         for p in read_blocks(page or "")
-                        if (entropy.get(p.path, 1.0) + p.role) / 2 >= LEAST_IMPORTANCE
+                        if (p.role >= OPEN_ROLE) != ((p.path, p.role) in turned)
                     )
                     texts.append("\n".join(kept))
             yield pa.RecordBatch.from_arrays(
@@ -212,8 +232,8 @@ def extract_text(pages: DataFrame) -> DataFrame:
 
     kind = pages.schema["page_id"].dataType.simpleString()
     return (
-        hosted.join(low, "host", "left")
-        .select("page_id", "url", "html", "low")
+        hosted.join(unusual, "host", "left")
+        .select("page_id", "url", "html", "unusual")
         .mapInArrow(run, f"page_id {kind}, url string, text string")
     )
 

@@ -36,6 +36,16 @@ def test_copies_of_a_page_are_no_template(spark):
     assert out == {i: "Only story" if i < 3 else f"Story {max(i, 20)}" for i, *_ in rows}
 
 
+def test_variation_outweighs_tags_and_names(spark):
+    # Pages made up for this test.
+    page = """<div class=cookie>We use cookies</div><article><p>Story {n}</p><div class=box>Sign up now</div>
+    <div class=notice><p>Notice {n}</p></div><div class=search>Search here</div><div class=ad>Buy {n}</div></article>"""
+    rows = [(i, "http://a/", page.format(n=i)) for i in range(20)] + [(20, "http://b/", page.format(n=20))]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    out = {r.page_id: r.text for r in extract_text(pages).collect()}
+    assert out == {i: f"Story {i}\nNotice {i}" for i in range(20)} | {20: "Story 20\nSign up now"}
+
+
 def test_pages_table(spark, sf001):
     rows = {r.page_id: r for r in extract_pages(spark, sf001).collect()}
     pages = spark.read.parquet(f"{sf001}/pages.parquet").collect()
