@@ -1,103 +1,166 @@
 """Removes passages that already stand in an earlier document.
 
-Lines are normalised to lower-case words and hashed, and the digests are
-grouped over the whole corpus. The earliest place of a line is kept. Later
-places are removed where neighbouring repeated lines, blank lines aside, make
-up a passage of enough words, so that a short line which many texts share
-stays.
+Lines are normalised to lower-case words and cut into short units, at places
+that only the words there decide, so that a passage is cut alike wherever it
+stands. Pairs of neighbouring units are hashed and grouped over the whole
+corpus, and the earliest place of each is kept. A later place is extended word
+by word as far as it agrees with the earliest one. Later places that touch are
+removed if they make up a passage of enough words, so that a short line which
+many texts share stays.
 """
 
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
-from clicktrail.llm.text import SPACED, blocks, find_words, mix, span_hasher
+from clicktrail.llm.text import SPACED, blocks, find_words, hash_runs, mix, span_hasher
 
-#: Repeated lines in a row go only if they have at least this many words together.
+#: Repeated words in a row go only if there are at least this many.
 PASSAGE_WORDS = 50
 
+#: A unit starts where the hash of the next GRAM words of a line is a multiple of UNIT_WORDS, its mean length, and at each line.
+GRAM, UNIT_WORDS = 4, 5
+
+#: Places are extended by at most this many words on each side.
+MOST_EXTENSION = 64
+
 SPANS = "array<struct<start: bigint, end: bigint>>"
 
+_WORD = re.compile(r"[^\x20\x09-\x0D]+")
+
 
-def hash_lines(docs: DataFrame) -> DataFrame:
-    """(doc_id, line, place, n_words, digest) for every line that has a word.
+def _slices(values: np.ndarray, starts: np.ndarray, sizes: np.ndarray, step: int) -> pa.ListArray:
+    """Lists of `sizes` values each, read from `starts` on, forwards or backwards."""
+    offsets = np.concatenate(([0], np.cumsum(sizes)))
+    order = np.arange(offsets[-1]) - np.repeat(offsets[:-1], sizes)
+    return pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), pa.array(values[np.repeat(starts, sizes) + step * order]))
 
-    Lines count from 0; `place` counts lines with words only. Lines are equal if their words are, A-Z read as a-z. Digests have 64 bits.
+
+def hash_places(docs: DataFrame) -> DataFrame:
+    """(doc_id, start, end, digest, before, after) for every pair of units in a line, and every line of one unit.
+
+    Bounds count the document's words from 0. Words are equal if they are so with A-Z read as a-z. Digests have 64 bits; `before`,
+    nearest first, and `after` hold 16 bits of each word up to where a passage with this place as its first or last can reach.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in blocks(batch.column(1)):
                 words = find_words(block, SPACED)
-                hashes = span_hasher(block)(words.starts, words.ends)
-                breaks = np.flatnonzero(block.data == 10)
-                starts = np.union1d(block.offsets[:-1], breaks + 1)
-                line_of = np.searchsorted(starts, words.starts, side="right") - 1
-                lines, firsts, counts = np.unique(line_of, return_index=True, return_counts=True)
-                if not len(lines):
+                n = len(words.starts)
+                if not n:
                     continue
-                order = np.arange(len(hashes)) - np.repeat(firsts, counts)
-                digests = mix(np.add.reduceat(mix(hashes + order.astype(np.uint64)), firsts))
-                rows = np.searchsorted(block.offsets, starts[lines], side="right") - 1
-                number = np.searchsorted(breaks, starts[lines]) - np.searchsorted(breaks, block.offsets[rows])
-                place = np.arange(len(rows)) - np.searchsorted(rows, rows)
+                hashes = span_hasher(block)(words.starts, words.ends)
+                line_starts = np.union1d(block.offsets[:-1], np.flatnonzero(block.data == 10) + 1)
+                line_of = np.searchsorted(line_starts, words.starts, side="right")
+                opens_line = np.concatenate(([True], line_of[1:] != line_of[:-1]))
+                opens_unit = opens_line.copy()
+                if n >= GRAM:
+                    chosen = hash_runs(hashes, GRAM) % np.uint64(UNIT_WORDS) == 0
+                    opens_unit[: len(chosen)] |= chosen & (line_of[: len(chosen)] == line_of[GRAM - 1 :])
+                bounds = np.append(np.flatnonzero(opens_unit), n)
+                order = np.arange(n) - np.repeat(bounds[:-1], np.diff(bounds))
+                units = mix(np.add.reduceat(mix(hashes + order.astype(np.uint64)), bounds[:-1]))
+                paired = np.append(~opens_line[bounds[1:-1]], False)
+                pairs = mix(units * np.uint64(3) + np.roll(units, -1))
+                at = np.flatnonzero(paired | opens_line[bounds[:-1]])
+                after = at + 1 + paired[at]
+                starts, ends = bounds[at], bounds[after]
+                rows = np.searchsorted(words.row_starts, starts, side="right") - 1
+                row_starts, row_ends = words.row_starts[rows], words.row_starts[rows + 1]
+                # No pair spans two lines, so that up to two units of the next line can be left to the extension.
+                beside = 1 + np.append(opens_line, True)[bounds]
+                n_before = starts - np.maximum(bounds[np.maximum(at - beside[at], 0)], row_starts)
+                n_after = np.minimum(bounds[np.minimum(after + beside[after], len(bounds) - 1)] + GRAM - 1, row_ends) - ends
+                short = (hashes >> np.uint64(48)).astype(np.uint16).view(np.int16)
                 yield pa.RecordBatch.from_arrays(
                     [
                         batch.column(0).take(pa.array(rows + block.first)),
-                        pa.array(number.astype(np.int64)),
-                        pa.array(place.astype(np.int64)),
-                        pa.array(counts.astype(np.int64)),
-                        pa.array(digests.view(np.int64)),
+                        pa.array((starts - row_starts).astype(np.int64)),
+                        pa.array((ends - row_starts).astype(np.int64)),
+                        pa.array(np.where(paired, pairs, units)[at].view(np.int64)),
+                        _slices(short, starts - 1, np.minimum(n_before, MOST_EXTENSION), -1),
+                        _slices(short, ends, np.minimum(n_after, MOST_EXTENSION), 1),
                     ],
-                    names=["doc_id", "line", "place", "n_words", "digest"],
+                    names=["doc_id", "start", "end", "digest", "before", "after"],
                 )
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    schema = f"doc_id {kind}, line bigint, place bigint, n_words bigint, digest bigint"
+    schema = f"doc_id {kind}, start bigint, end bigint, digest bigint, before array<smallint>, after array<smallint>"
     return docs.select("doc_id", "text").mapInArrow(run, schema)
 
 
-def repeated_lines(docs: DataFrame, passage_words: int = PASSAGE_WORDS) -> DataFrame:
-    """(doc_id, lines): the numbers of the lines to remove from each document that has any.
+def _agreeing(words: str) -> Column:
+    """How many words beside a place are those beside the earliest one."""
+    same = F.zip_with(words, f"first.{words}", lambda x, y: F.coalesce(x == y, F.lit(False)))
+    return F.coalesce(F.nullif(F.array_position(same, False), F.lit(0)) - 1, F.size(words))
+
+
+def repeated_passages(docs: DataFrame, passage_words: int = PASSAGE_WORDS) -> DataFrame:
+    """(doc_id, passages): the bounds, in words, of what to remove from each document that has any.
 
     The earliest place is the one with the smallest doc_id, then the smallest
-    line number. Rows with a null id are left alone and never the earliest.
-    Rows that share an id are one document: a line at the same place in each
-    of them is one place.
+    word number. Rows with a null id are left alone and never the earliest.
+    Rows that share an id are one document: words at the same place in each
+    of them are one place. Repeated places are stored in the checkpoint folder
+    once, for both the earliest places and the later ones.
     """
-    lines = hash_lines(docs.where("doc_id is not null")).distinct()
+    places = hash_places(docs.where("doc_id is not null"))
+    place = F.struct("doc_id", "start")
+    bounds = places.groupBy("digest").agg(F.min(place).alias("earliest"), F.max(place).alias("last"))
+    repeated = places.join(bounds.where("earliest <> last").drop("last"), "digest").checkpoint()
     firsts = (
-        lines.groupBy("digest")
-        .agg(F.min(F.struct("doc_id", "line")).alias("first"), F.count("*").alias("n"))
-        .where("n > 1")
-        .select("digest", "first")
+        repeated.where(place == F.col("earliest")).groupBy("digest").agg(F.min(F.struct("before", "after")).alias("first"))
     )
-    later = lines.join(firsts, "digest").where(F.struct("doc_id", "line") != F.col("first"))
-    in_doc = Window.partitionBy("doc_id").orderBy("line")
-    runs = later.groupBy("doc_id", "line").agg(F.max("place").alias("place"), F.max("n_words").alias("n_words"))
-    runs = runs.withColumn("run", F.col("place") - F.row_number().over(in_doc))
-    run_words = F.sum("n_words").over(Window.partitionBy("doc_id", "run"))
+    later = (
+        repeated.where(place != F.col("earliest"))
+        .join(firsts, "digest")
+        .select("doc_id", (F.col("start") - _agreeing("before")).alias("start"), (F.col("end") + _agreeing("after")).alias("end"))
+    )
+    in_doc = Window.partitionBy("doc_id").orderBy("start", "end")
+    reached = F.max("end").over(in_doc.rowsBetween(Window.unboundedPreceding, -1))
     return (
-        runs.withColumn("run_words", run_words)
-        .where(F.col("run_words") >= passage_words)
+        later.withColumn("apart", F.coalesce(F.col("start") > reached, F.lit(True)).cast("bigint"))
+        .withColumn("run", F.sum("apart").over(in_doc.rowsBetween(Window.unboundedPreceding, 0)))
+        .groupBy("doc_id", "run")
+        .agg(F.min("start").alias("start"), F.max("end").alias("end"))
+        .where(F.col("end") - F.col("start") >= passage_words)
         .groupBy("doc_id")
-        .agg(F.sort_array(F.collect_list("line")).alias("lines"))
+        .agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("passages"))
     )
 
 
-def _cut(text: str, lines: list[int]) -> tuple[str, list[dict]]:
-    """The text without the given lines, and their bounds in the original text."""
-    gone, kept, spans, at = set(lines), [], [], 0
-    for number, line in enumerate(text.split("\n")):
-        if number in gone:
+def _cut(text: str, passages: list[dict]) -> tuple[str, list[dict]]:
+    """The text without the given passages, and their bounds in the original text, line by line.
+
+    A line of which no word is left goes as a whole.
+    """
+    gone = np.zeros(max(p["end"] for p in passages) + 1, dtype=bool)
+    for passage in passages:
+        gone[passage["start"] : passage["end"]] = True
+    kept, spans, at, number = [], [], 0, 0
+    for line in text.split("\n"):
+        starts = [word.start() for word in _WORD.finditer(line)]
+        cut = gone[number : number + len(starts)].tolist()
+        cut += [False] * (len(starts) - len(cut))
+        number += len(starts)
+        if starts and all(cut):
             spans.append({"start": at, "end": at + len(line)})
         else:
-            kept.append(line)
+            left, done = [], 0
+            edges = np.flatnonzero(np.diff([False, *cut, False])).tolist()
+            for first, after in zip(edges[::2], edges[1::2]):
+                end = starts[after] if after < len(starts) else len(line)
+                left.append(line[done : starts[first]])
+                spans.append({"start": at + starts[first], "end": at + end})
+                done = end
+            kept.append("".join(left) + line[done:])
         at += len(line) + 1
     return "\n".join(kept), spans
 
@@ -105,12 +168,12 @@ def _cut(text: str, lines: list[int]) -> tuple[str, list[dict]]:
 def remove_repeats(docs: DataFrame, passage_words: int = PASSAGE_WORDS) -> DataFrame:
     """Every row of `docs` with the repeated passages taken out of its text, and `removed`.
 
-    `removed` lists the removed lines as character bounds in the original
-    text. Other columns stay as they are; one named removed gives way. A null
+    `removed` lists what was removed of each line as character bounds in the
+    original text. Other columns stay as they are; one named removed gives way. A null
     text stays null, and a text that only repeats earlier ones becomes empty.
     """
     columns = [c for c in docs.columns if c != "removed"]
-    marked = repeated_lines(docs, passage_words).select(F.col("doc_id").alias("_id"), F.col("lines").alias("_lines"))
+    marked = repeated_passages(docs, passage_words).select(F.col("doc_id").alias("_id"), F.col("passages").alias("_passages"))
     rows = docs.select(*columns).join(marked, F.col("doc_id") == F.col("_id"), "left").drop("_id")
     text_at = columns.index("text")
 
@@ -119,8 +182,8 @@ def remove_repeats(docs: DataFrame, passage_words: int = PASSAGE_WORDS) -> DataF
             for at in range(0, whole.num_rows, 512):
                 batch = whole.slice(at, 512)
                 texts, spans = [], []
-                for text, lines in zip(batch.column(text_at).to_pylist(), batch.column(len(columns)).to_pylist()):
-                    kept, removed = _cut(text, lines) if text is not None and lines else (text, [])
+                for text, passages in zip(batch.column(text_at).to_pylist(), batch.column(len(columns)).to_pylist()):
+                    kept, removed = _cut(text, passages) if text is not None and passages else (text, [])
                     texts.append(kept)
                     spans.append(removed)
                 out = batch.columns[:-1]

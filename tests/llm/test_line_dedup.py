@@ -1,5 +1,10 @@
+import re
+import string
+
 from clicktrail.llm.line_dedup import dedup_documents, remove_repeats
 
+LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
+
 
 def brute_force(rows, passage_words):
     """Walk all documents in order and drop runs of lines that were seen before."""
@@ -41,10 +46,45 @@ def test_small_rows(spark):
     assert remove_repeats(odd.limit(0)).count() == 0
 
 
+def test_passages_inside_lines(spark):
+    words = lambda name, n: " ".join(f"{name}{i}" for i in range(n))
+    passages = {i: words(f"p{i}x", 50 + i % 3) for i in range(300)}
+    rows = [(i, f"{words(f'a{i}x', 9)} {p} {words(f'b{i}x', 9)}") for i, p in passages.items()]
+    rows += [(1000 + i, f"{words(f'c{i}x', 30)} {p.upper()} {words(f'd{i}x', 7)}") for i, p in passages.items()]
+    rows += [(2000, f"{words('e', 5)} {words('p7x', 49)} {words('f', 5)}"), (2001, f"{words('g', 5)}\n{passages[8]} end")]
+    out = {r.doc_id: r for r in remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    texts = dict(rows)
+    assert all(out[i].text == texts[i] for i in [*passages, 2000]) and out[2001].text == f"{words('g', 5)}\nend"
+    whole = [i for i in passages if out[1000 + i].text == f"{words(f'c{i}x', 30)} {words(f'd{i}x', 7)}"]
+    assert len(whole) >= 297
+    assert all(out[1000 + i].text == texts[1000 + i] for i in passages if i not in whole)
+
+
 def test_documents_table(spark, sf001):
     docs = {d.doc_id: d.text for d in spark.read.parquet(f"{sf001}/documents.parquet").collect()}
     out = dedup_documents(spark, sf001).collect()
-    assert {r.doc_id: r.text for r in out} == brute_force(docs.items(), 50)
+    by_line = brute_force(docs.items(), 50)
+    seen, pairs, found, missed, removed_words, unseen = set(), set(), 0, 0, 0, 0
+    for r in sorted(out, key=lambda r: r.doc_id):
+        text = docs[r.doc_id]
+        words = list(re.finditer(r"[^\x20\x09-\x0D]+", text))
+        gone = [any(s.start <= w.start() < s.end for s in r.removed) for w in words]
+        names = [w[0].translate(LOWER) for w in words]
+        # All that goes by whole lines goes, and what stays is in order.
+        assert len(r.text.split()) <= len(by_line[r.doc_id].split())
+        assert [w[0] for w, g in zip(words, gone) if not g] == re.findall(r"[^\x20\x09-\x0D]+", r.text)
+        keys = [hash(tuple(names[i : i + 50])) for i in range(len(words) - 49)]
+        for i, key in enumerate(keys):
+            if key in seen:
+                found += 1
+                missed += not all(gone[i : i + 50])
+        seen.update(keys)
+        for i in range(len(words) - 1):
+            if gone[i] and gone[i + 1] and "\n" not in text[words[i].end() : words[i + 1].start()]:
+                removed_words += 1
+                unseen += (names[i], names[i + 1]) not in pairs
+            pairs.add((names[i], names[i + 1]))
+    assert missed <= 0.005 * found and unseen <= 0.001 * removed_words, (found, missed, removed_words, unseen)
     for r in out:
         removed = sum(s.end - s.start for s in r.removed)
         assert removed + len(r.text) <= len(docs[r.doc_id]) <= removed + len(r.text) + len(r.removed)
