@@ -60,6 +60,22 @@ def test_passages_inside_lines(spark):
     assert all(out[1000 + i].text == texts[1000 + i] for i in passages if i not in whole)
 
 
+def test_repetitive_passages(spark):
+    """Copies of 120 words that repeat after 1, 3, 10 and 60 words are found like any other, but for part of a unit at an end."""
+    words = lambda name, n: " ".join(f"{name}{i}" for i in range(n))
+    for cycle in (1, 3, 10, 60):
+        passages = {i: " ".join(f"p{i}x{k % cycle}" for k in range(120)) for i in range(100)}
+        rows = [(i, f"{words(f'a{i}x', 9)} {p} {words(f'b{i}x', 9)}") for i, p in passages.items()]
+        rows += [(1000 + i, f"{words(f'c{i}x', 30)} {p} {words(f'd{i}x', 7)}") for i, p in passages.items()]
+        out = {r.doc_id: r.text for r in remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+        found = 0
+        for i in passages:
+            left = out[1000 + i].split()
+            found += sum(w.startswith("p") for w in left) < 14
+            assert [w for w in left if not w.startswith("p")] == f"{words(f'c{i}x', 30)} {words(f'd{i}x', 7)}".split()
+        assert found >= 95, (cycle, found)
+
+
 def test_documents_table(spark, sf001):
     docs = {d.doc_id: d.text for d in spark.read.parquet(f"{sf001}/documents.parquet").collect()}
     out = dedup_documents(spark, sf001).collect()
