@@ -21,6 +21,7 @@ from clicktrail.operators import quality
 from clicktrail.operators.ordering import keep_latest, latest_first_order
 from clicktrail.operators.sketches import approx_distinct, approx_quantiles, heavy_hitters
 from clicktrail.plans import facts, incremental, journeys, pageview_reports, people, propensity, sessions_reports
+from clicktrail.sources.day_tables import DayTable
 from clicktrail.sources.storage import (
     new_workspace,
     repeated_keys,
@@ -599,30 +600,73 @@ def landing_url_parse(spark: SparkSession, source_dir: str) -> DataFrame:
 # --- stored tables and refreshes -------------------------------------------------
 
 
+def stored_fact_tables(target_dir: str) -> dict[str, DayTable]:
+    """The three facts as tables in day partitions below a folder, in the order in which they are built."""
+    return {
+        "events_fact": DayTable(f"{target_dir}/events_fact", "event_time", "event_id"),
+        "pageview_sessions_fact": DayTable(f"{target_dir}/pageview_sessions_fact", "pageview_time", "pageview_id"),
+        "sessions_fact": DayTable(f"{target_dir}/sessions_fact", "session_start_time", "session_id"),
+    }
+
+
 def build_all_facts(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
-    """Builds and stores the three facts, the sessions fact from the stored events fact.
+    """Builds and stores the three facts in day partitions, the sessions fact from the stored events fact.
 
-    Returns rows, distinct keys and repeated keys of each stored table.
+    Returns rows, distinct keys and repeated keys of each stored table. A run
+    into the folder of an earlier one, whole or stopped, replaces its tables.
     """
     src = Sources(spark, source_dir)
-    base = target_dir or new_workspace(spark, "build_all_facts")
-    stored_events = write_table(_events(src), f"{base}/events_fact")
-    stored_pv = write_table(_pv_fact(src), f"{base}/pageview_sessions_fact")
-    stored_sessions = write_table(facts.sessions_fact(src.sessions, stored_events, CFG), f"{base}/sessions_fact")
+    tables = stored_fact_tables(target_dir or new_workspace(spark, "build_all_facts"))
+    tables["events_fact"].replace(_events(src))
+    tables["pageview_sessions_fact"].replace(_pv_fact(src))
+    tables["sessions_fact"].replace(facts.sessions_fact(src.sessions, tables["events_fact"].read(spark), CFG))
 
     def report(name: str, df: DataFrame, key: str) -> DataFrame:
         per_key = df.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
         return per_key.agg(
-            F.sum("_n").cast("long").alias("rows"),
+            F.coalesce(F.sum("_n"), F.lit(0)).cast("long").alias("rows"),
             F.count(key).alias("distinct_keys"),
             F.count_if(F.col(key).isNotNull() & (F.col("_n") > 1)).alias("repeated_keys"),
         ).select(F.lit(name).alias("fact_name"), "rows", "distinct_keys", "repeated_keys")
 
-    return (
-        report("events_fact", stored_events, "event_id")
-        .unionByName(report("pageview_sessions_fact", stored_pv, "pageview_id"))
-        .unionByName(report("sessions_fact", stored_sessions, "session_id"))
-    )
+    parts = [report(name, table.read(spark), table.key) for name, table in tables.items()]
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+
+
+def nightly_facts_run(spark: SparkSession, source_dir: str, stored_dir: str, run: str | None = None) -> DataFrame:
+    """Merges new activity into the three facts that build_all_facts has stored below ``stored_dir``.
+
+    Each fact is rebuilt for the users active since its newest row and merged
+    by key, the events fact before the sessions fact. Days on which nothing
+    changes keep their files. A run that has stopped can be repeated: under
+    the same name, ``run``, facts that it has finished are left alone.
+
+    Returns, for every fact and day, the rows before and after the run and how
+    many of the latter came from the rebuilt users.
+    """
+    src = Sources(spark, source_dir)
+    shared_dir(spark)
+
+    def sessions_of(users: DataFrame | None) -> DataFrame:
+        events = facts.flagged_events(incremental.restrict_to_users(src.all_events, users), CFG)
+        return facts.sessions_fact(incremental.restrict_to_users(src.sessions, users), events, CFG)
+
+    rebuild = {
+        "events_fact": lambda users: facts.events_fact(incremental.restrict_to_users(src.all_events, users), CFG),
+        "pageview_sessions_fact": lambda users: facts.pageview_sessions_fact(
+            incremental.restrict_to_users(src.pageviews, users), CFG
+        ),
+        "sessions_fact": sessions_of,
+    }
+    report = None
+    for name, table in stored_fact_tables(stored_dir).items():
+        changes = table.partitions(spark)
+        if run is None or changes.where(F.col("run") == run).isEmpty():
+            updates, full = incremental.active_user_updates(table.read(spark), table.time_col, src.all_events, rebuild[name])
+            changes = table.replace(updates, run) if full else table.merge(updates, run)
+        rows = changes.select(F.lit(name).alias("fact_name"), "fact_date", "rows_before", "rows_after", "rows_merged")
+        report = rows if report is None else report.unionByName(rows)
+    return report
 
 
 def fact_key_checks(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -1,8 +1,8 @@
 """Stored tables: where they live, how they are written, merged and refreshed.
 
-Tables are Parquet folders. A write makes a new folder and never replaces one,
-so a job that is run again after a stop takes a fresh folder. Plain Parquet has
-no MERGE, so an upsert writes the merged table to a new folder too.
+Tables are Parquet folders. A write makes a new folder and never replaces one.
+Plain Parquet has no MERGE, so an upsert writes the merged table to a new folder
+too; clicktrail.sources.day_tables merges into a table day by day.
 """
 
 from __future__ import annotations
@@ -38,8 +38,26 @@ def new_workspace(spark: SparkSession, job: str) -> str:
     return f"{shared_dir(spark)}/clicktrail/{job}/{uuid.uuid4().hex}"
 
 
+def _found(spark: SparkSession, pattern: str) -> list[str]:
+    """Paths that match a pattern, in whatever store it names."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(pattern)
+    found = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(path)
+    return [str(status.getPath()) for status in found or []]
+
+
+def complete_folders(spark: SparkSession, pattern: str) -> list[str]:
+    """Folders that match a pattern and whose write has ended; those of stopped jobs are left out."""
+    return [path.removesuffix("/_SUCCESS") for path in _found(spark, f"{pattern}/_SUCCESS")]
+
+
 def write_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> DataFrame:
-    """Writes ``df`` to the new folder ``path`` and returns the stored table."""
+    """Writes ``df`` to the folder ``path`` and returns the stored table.
+
+    Where an earlier run has left a folder, whole or partial, the table goes to
+    a new one beside it, named ``path`` with a suffix.
+    """
+    if _found(df.sparkSession, path):
+        path = f"{path}-{uuid.uuid4().hex}"
     writer = df.write
     if partition_by:
         writer = writer.partitionBy(*partition_by)
