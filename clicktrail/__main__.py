@@ -25,7 +25,10 @@ def available_jobs() -> dict:
 
 
 def call(fn, spark: SparkSession, source_dir: str, tables: list[str]):
-    """Calls a job with the source folder and, for its stored-table parameters, the given Parquet tables."""
+    """Calls a job with the source folder and, for its stored-table parameters, the given tables.
+
+    A parameter named ..._dir takes the folder itself, any other the Parquet table in it.
+    """
     args, paths = [], iter(tables)
     for p in list(inspect.signature(fn).parameters.values())[1:]:
         if p.default is not inspect.Parameter.empty:
@@ -36,7 +39,7 @@ def call(fn, spark: SparkSession, source_dir: str, tables: list[str]):
         path = next(paths, None)
         if path is None:
             raise SystemExit(f"{fn.__name__} needs --table for its parameter {p.name!r}")
-        args.append(spark.read.parquet(path))
+        args.append(path if p.name.endswith("_dir") else spark.read.parquet(path))
     return fn(spark, *args)
 
 

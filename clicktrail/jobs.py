@@ -17,10 +17,22 @@ from pyspark.sql import functions as F
 from clicktrail.config import DEFAULT_CONFIG, AnalyticsConfig
 from clicktrail.functions.urls import url_parts
 from clicktrail.operators import identity as idn
+from clicktrail.operators import identity_history
 from clicktrail.operators import quality
 from clicktrail.operators.ordering import keep_latest, latest_first_order
 from clicktrail.operators.sketches import approx_distinct, approx_quantiles, heavy_hitters
-from clicktrail.plans import facts, incremental, journeys, pageview_reports, people, propensity, sessions_reports
+from clicktrail.plans import (
+    facts,
+    incremental,
+    journeys,
+    markov,
+    pageview_reports,
+    people,
+    propensity,
+    retention,
+    sessions_reports,
+    timed_funnel,
+)
 from clicktrail.sources.day_tables import DayTable
 from clicktrail.sources.storage import (
     new_workspace,
@@ -189,6 +201,11 @@ def conversion_linear_attribution(spark: SparkSession, source_dir: str) -> DataF
     return sessions_reports.conversion_linear_attribution(sessions_reports.touches_before_conversion(sf, CFG))
 
 
+def markov_channel_attribution(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Conversions credited to channels by their removal from a Markov chain of session paths."""
+    return markov.markov_channel_attribution(_sessions_fact(Sources(spark, source_dir)), CFG)
+
+
 def paid_session_conversions(spark: SparkSession, source_dir: str) -> DataFrame:
     """Converting sessions within 14 days after each paid session."""
     return sessions_reports.paid_session_conversions(_sessions_fact(Sources(spark, source_dir)), CFG)
@@ -255,6 +272,23 @@ def days_to_first_conversion(spark: SparkSession, source_dir: str) -> DataFrame:
     return sessions_reports.days_to_first_conversion(_sessions_fact(Sources(spark, source_dir)))
 
 
+def time_to_conversion_curve(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Share of users not yet converted by days since their first session, per first channel."""
+    return retention.time_to_conversion_curve(_sessions_fact(Sources(spark, source_dir)))
+
+
+def funnel_within_14_days(
+    spark: SparkSession,
+    source_dir: str,
+    funnel_steps: tuple[str, ...] = CFG.funnel_steps,
+    limit: dt.timedelta = timed_funnel.LIMIT,
+) -> DataFrame:
+    """How far each user gets through the funnel, in order and across sessions, within a time limit of the first step."""
+    config = CFG.with_(funnel_steps=tuple(funnel_steps))
+    events = facts.flagged_events(Sources(spark, source_dir).all_events, config)
+    return timed_funnel.funnel_within(events, config, limit)
+
+
 def cart_abandonment_sessions(spark: SparkSession, source_dir: str) -> DataFrame:
     """Sessions that added to cart but submitted no order."""
     return sessions_reports.cart_abandonment_sessions(_sessions_fact(Sources(spark, source_dir)))
@@ -462,6 +496,34 @@ def resolved_user_activity(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def event_person_as_of(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every event with the person its user id stood for then, and stands for now."""
+    src = Sources(spark, source_dir)
+    shared_dir(spark)
+    return identity_history.person_as_of(facts.deduplicate_events(src.all_events), src.user_migration_log)
+
+
+def rolling_active_users(
+    spark: SparkSession, source_dir: str, target_dir: str | None = None, since: dt.date | None = None
+) -> DataFrame:
+    """Estimated users of the last 7 and 30 days for every day, from one small stored summary per day.
+
+    With ``since``, only events from that day on are read; their days'
+    summaries in ``target_dir`` are replaced and older ones used as they are.
+    """
+    events = Sources(spark, source_dir).all_events
+    if since is not None:
+        events = events.where(F.col("time") >= F.lit(since.isoformat()).cast("timestamp_ntz"))
+    summaries = DayTable(target_dir or new_workspace(spark, "rolling_active_users"), "event_date", "event_date")
+    days = retention.daily_user_sketches(facts.deduplicate_events(events))
+    if since is None:
+        summaries.replace(days)
+    else:
+        shared_dir(spark)
+        summaries.merge(days.checkpoint())
+    return retention.rolling_active_users(summaries.read(spark))
+
+
 def daily_active_users(spark: SparkSession, source_dir: str) -> DataFrame:
     """Exact daily active users on raw and on resolved ids."""
     src = Sources(spark, source_dir)
@@ -600,15 +662,6 @@ def landing_url_parse(spark: SparkSession, source_dir: str) -> DataFrame:
 # --- stored tables and refreshes -------------------------------------------------
 
 
-def stored_fact_tables(target_dir: str) -> dict[str, DayTable]:
-    """The three facts as tables in day partitions below a folder, in the order in which they are built."""
-    return {
-        "events_fact": DayTable(f"{target_dir}/events_fact", "event_time", "event_id"),
-        "pageview_sessions_fact": DayTable(f"{target_dir}/pageview_sessions_fact", "pageview_time", "pageview_id"),
-        "sessions_fact": DayTable(f"{target_dir}/sessions_fact", "session_start_time", "session_id"),
-    }
-
-
 def build_all_facts(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
     """Builds and stores the three facts in day partitions, the sessions fact from the stored events fact.
 
@@ -616,7 +669,7 @@ def build_all_facts(spark: SparkSession, source_dir: str, target_dir: str | None
     into the folder of an earlier one, whole or stopped, replaces its tables.
     """
     src = Sources(spark, source_dir)
-    tables = stored_fact_tables(target_dir or new_workspace(spark, "build_all_facts"))
+    tables = facts.stored_tables(target_dir or new_workspace(spark, "build_all_facts"))
     tables["events_fact"].replace(_events(src))
     tables["pageview_sessions_fact"].replace(_pv_fact(src))
     tables["sessions_fact"].replace(facts.sessions_fact(src.sessions, tables["events_fact"].read(spark), CFG))
@@ -659,7 +712,7 @@ def nightly_facts_run(spark: SparkSession, source_dir: str, stored_dir: str, run
         "sessions_fact": sessions_of,
     }
     report = None
-    for name, table in stored_fact_tables(stored_dir).items():
+    for name, table in facts.stored_tables(stored_dir).items():
         changes = table.partitions(spark)
         if run is None or changes.where(F.col("run") == run).isEmpty():
             updates, full = incremental.active_user_updates(table.read(spark), table.time_col, src.all_events, rebuild[name])

@@ -134,6 +134,32 @@ def bucketed_row_number(
     return bucketed_running_sum(df, by, time_col, tiebreak, out, None, bucket_seconds)
 
 
+def bucketed_running_max(
+    df: DataFrame,
+    by: Sequence[str],
+    time_col: str,
+    tiebreak: Sequence[str],
+    out: str,
+    value: Column,
+    bucket_seconds: int = 3600,
+) -> DataFrame:
+    """Adds ``out``: running maximum of ``value`` per ``by`` group, inclusive of the row, NULL before any value.
+
+    Rows are ordered and planned as in bucketed_running_sum.
+    """
+    df, keys = encode_keys(df, by, "_ord_g")
+    df = df.withColumns({_BUCKET: time_bucket(time_col, bucket_seconds), "_ord_value": value}).repartition(*keys, _BUCKET)
+    order = [F.col(time_col).asc_nulls_last(), *[F.col(c).asc_nulls_last() for c in tiebreak]]
+    upto = Window.partitionBy(*keys, _BUCKET).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    earlier = Window.partitionBy(*keys).orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
+    summary = df.groupBy(*keys, _BUCKET).agg(F.max("_ord_value").alias("_ord_most")).select(
+        *keys, _BUCKET, F.max("_ord_most").over(earlier).alias("_ord_before")
+    )
+    joined = df.withColumn("_ord_local", F.max("_ord_value").over(upto)).join(summary, [*keys, _BUCKET])
+    result = joined.withColumn(out, F.greatest("_ord_local", "_ord_before"))
+    return result.drop(*keys, _BUCKET, "_ord_local", "_ord_before", "_ord_value")
+
+
 _TWO_64 = 2**64
 _TWO_63 = 2**63
 _NULL_BUCKET = 2**63 - 1
@@ -175,7 +201,8 @@ def sessionize_by_gap(
 ) -> DataFrame:
     """Splits each user's rows into inactivity sessions and adds their bounds.
 
-    Rows are ordered per user by time (NULL last), then id (never NULL). A row
+    Rows are ordered per user by time (NULL last), then id (a whole number or
+    text, never NULL). A row
     starts a new session when its whole-second epoch exceeds the previous
     row's by more than ``gap_seconds``; the user's first row and rows with a
     NULL gap do not. Adds ``_epoch``, ``_session_index`` (from 0),
@@ -197,7 +224,11 @@ def sessionize_by_gap(
     df = df.withColumn("_epoch", epoch_seconds(time_col))
     df, keys = encode_keys(df, [user_col], "_ses_u")
     df = df.withColumn(_BUCKET, time_bucket(time_col, width)).repartition(*keys, _BUCKET)
-    key = _order_key(epoch_micros(time_col), F.col(id_col))
+    if isinstance(df.schema[id_col].dataType, T.IntegralType):
+        key, id_of, micros_of = _order_key(epoch_micros(time_col), F.col(id_col)), _key_id, _key_micros
+    else:
+        key = F.struct(F.coalesce(epoch_micros(time_col), F.lit(0)).alias("micros"), F.col(id_col).alias("id"))
+        id_of, micros_of = (lambda k: k["id"]), (lambda k: k["micros"])
     summary = df.groupBy(*keys, _BUCKET).agg(
         F.count(F.lit(1)).alias("_ses_cnt"),
         F.min("_epoch").alias("_ses_first_epoch"),
@@ -254,8 +285,8 @@ def sessionize_by_gap(
         ts = F.when(timed, F.timestamp_add("MICROSECOND", micros, epoch0))
         return ts, F.when(timed, epoch_seconds(ts))
 
-    start_ts, start_ep = at(_key_micros(F.col("_ses_k0")), F.col("_ses_b0"))
-    end_ts, end_ep = at(_key_micros(F.col("_ses_k1")), F.col("_ses_b1"))
+    start_ts, start_ep = at(micros_of(F.col("_ses_k0")), F.col("_ses_b0"))
+    end_ts, end_ep = at(micros_of(F.col("_ses_k1")), F.col("_ses_b1"))
     per_bucket = bounded.select(
         *keys,
         _BUCKET,
@@ -264,8 +295,8 @@ def sessionize_by_gap(
         "_ses_rank0",
         start_ts.alias("_start_time"),
         end_ts.alias("_end_time"),
-        _key_id(F.col("_ses_k0")).alias("_first_id"),
-        _key_id(F.col("_ses_k1")).alias("_last_id"),
+        id_of(F.col("_ses_k0")).alias("_first_id"),
+        id_of(F.col("_ses_k1")).alias("_last_id"),
         start_ep.alias("_start_epoch"),
         end_ep.alias("_end_epoch"),
     )

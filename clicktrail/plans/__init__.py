@@ -30,6 +30,8 @@ def _uses(text: str) -> list[str]:
 def _body_after_with(text: str) -> tuple[bool, str]:
     lines = [ln for ln in text.splitlines() if not ln.lstrip().startswith("--")]
     body = "\n".join(lines).strip()
+    if body[:14].upper() == "WITH RECURSIVE":
+        body = f"WITH{body[14:]}"
     if body[:4].upper() == "WITH" and body[4:5].isspace():
         return True, body[4:].strip()
     return False, body
@@ -54,10 +56,11 @@ def reference_sql(name: str) -> str | None:
     ctes = []
     for dep in order:
         has_with, body = _body_after_with(_raw(dep))
-        ctes.append(f"{dep} AS (\n{'WITH ' + body if has_with else body}\n)")
+        ctes.append(f"{dep} AS (\n{'WITH RECURSIVE ' + body if has_with else body}\n)")
     has_with, body = _body_after_with(text)
     glue = ",\n" if has_with else "\n"
-    return "WITH " + ",\n".join(ctes) + glue + body
+    # Any table expression may be recursive after this word, none has to be.
+    return "WITH RECURSIVE " + ",\n".join(ctes) + glue + body
 
 
 def reference_sql_names() -> list[str]:

@@ -23,6 +23,7 @@ from clicktrail.operators.ordering import (
     latest_first_order,
     sessionize_by_gap,
 )
+from clicktrail.sources.day_tables import DayTable
 from clicktrail.sources.tables import source_events, source_pageviews, source_sessions
 
 EVENTS_FACT_COLUMNS = (
@@ -236,3 +237,12 @@ def sessions_fact(
             config.self_referrer,
         ).alias("session_defined_channel_attribution"),
     )
+
+
+def stored_tables(target_dir: str) -> dict[str, DayTable]:
+    """The three facts as tables in day partitions below a folder, in the order in which they are built."""
+    return {
+        "events_fact": DayTable(f"{target_dir}/events_fact", "event_time", "event_id"),
+        "pageview_sessions_fact": DayTable(f"{target_dir}/pageview_sessions_fact", "pageview_time", "pageview_id"),
+        "sessions_fact": DayTable(f"{target_dir}/sessions_fact", "session_start_time", "session_id"),
+    }

@@ -4,10 +4,13 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from clicktrail import jobs
+from clicktrail.plans import facts
 from clicktrail.sources import day_tables
 from clicktrail.sources.day_tables import DayTable
+from clicktrail.sources.tables import Sources
 
 SCHEMA = "id long, at timestamp_ntz, value string"
 
@@ -67,7 +70,7 @@ def test_stopped_merge_changes_nothing_and_can_be_repeated(spark, tmp_path, monk
 def test_facts_are_stored_sorted_and_builds_can_be_repeated(spark, odd, tmp_path):
     first = jobs.build_all_facts(spark, odd, str(tmp_path)).collect()
     assert jobs.build_all_facts(spark, odd, str(tmp_path)).collect() == first
-    for name, table in jobs.stored_fact_tables(str(tmp_path)).items():
+    for name, table in facts.stored_tables(str(tmp_path)).items():
         assert table.read(spark).count() == next(r.rows for r in first if r.fact_name == name)
         files = list(Path(table.path).glob("days/*/*/*.parquet"))
         assert len({f.parent.name for f in files}) > 5
@@ -79,15 +82,10 @@ def test_facts_are_stored_sorted_and_builds_can_be_repeated(spark, odd, tmp_path
 def test_nightly_run_finishes_a_stopped_one(spark, odd, tmp_path, monkeypatch):
     """The run stops after the events fact; repeated, it gives the same tables and the same report as one that never stopped."""
     whole, parts = str(tmp_path / "whole"), str(tmp_path / "parts")
-    from pyspark.sql import functions as F
-
-    from clicktrail.plans import facts
-    from clicktrail.sources.tables import Sources
-
     src = Sources(spark, odd)
     early = lambda name: getattr(src, name).where(F.col("time") < F.lit("2026-04-01").cast("timestamp_ntz"))
     for base in (whole, parts):
-        tables = jobs.stored_fact_tables(base)
+        tables = facts.stored_tables(base)
         tables["events_fact"].replace(facts.events_fact(early("all_events")))
         tables["pageview_sessions_fact"].replace(facts.pageview_sessions_fact(early("pageviews")))
         tables["sessions_fact"].replace(facts.sessions_fact(early("sessions"), tables["events_fact"].read(spark)))
@@ -104,5 +102,5 @@ def test_nightly_run_finishes_a_stopped_one(spark, odd, tmp_path, monkeypatch):
         with pytest.raises(KeyboardInterrupt):
             jobs.nightly_facts_run(spark, odd, parts, "monday")
     assert sorted(jobs.nightly_facts_run(spark, odd, parts, "monday").collect(), key=str) == sorted(expected, key=str)
-    for name, table in jobs.stored_fact_tables(parts).items():
-        assert table.read(spark).exceptAll(jobs.stored_fact_tables(whole)[name].read(spark)).isEmpty()
+    for name, table in facts.stored_tables(parts).items():
+        assert table.read(spark).exceptAll(facts.stored_tables(whole)[name].read(spark)).isEmpty()

@@ -10,6 +10,7 @@ from clicktrail.functions.urls import url_parts
 from clicktrail.operators import identity as idn
 from clicktrail.operators import quality
 from clicktrail.operators.lookup import match_patterns
+from clicktrail.operators.ordering import sessionize_by_gap
 from clicktrail.operators.quality import freshness
 from clicktrail.operators.sketches import heavy_hitters
 from clicktrail.plans import incremental, pageview_reports, sessions_reports
@@ -260,3 +261,32 @@ def test_freshness_age_is_rounded_down(spark):
     for newest, age in ((check - dt.timedelta(microseconds=1_500_000), 1), (check + dt.timedelta(microseconds=1), -1), (check, 0)):
         df = spark.createDataFrame([(newest,)], "t timestamp_ntz")
         assert freshness(df, "t", "x", check, 60).first().age_seconds == age
+
+
+def test_lookup_meets_values_by_runs_of_characters(spark):
+    """Equal to testing every pattern on every value; no nested loop unless a pattern is shorter than a run."""
+    rng = random.Random(2)
+    text = lambda n: None if rng.random() < 0.1 else "".join(rng.choice("abé.\n") for _ in range(rng.randrange(n)))
+    values = [(i, text(12), text(12)) for i in range(400)]
+    long_only = [(p, q, rng.randrange(5), rng.choice("xyz")) for p, q in ((text(6), text(6)) for _ in range(80)) if max(len(p or ""), len(q or "")) >= 3]
+    df = spark.createDataFrame(values, "key int, a string, b string")
+    for rows in (long_only, long_only + [("a", None, 3, "short"), (None, None, 9, "any"), (None, "ab", None, "unusable")]):
+        mapping = spark.createDataFrame(rows, "pa string, pb string, priority int, channel string")
+        found = match_patterns(df, "key", mapping, [("pa", "a"), ("pb", "b")])
+        want = {}
+        for key, a, b in values:
+            fits = [(pr, c) for p, q, pr, c in rows if pr is not None and (p is None or (a is not None and p in a)) and (q is None or (b is not None and q in b))]
+            if fits:
+                want[key] = min(fits)
+        assert {r.key: (r._lk_priority, r._lk_channel) for r in found.collect()} == want
+        plan = found._jdf.queryExecution().executedPlan().toString()
+        assert ("NestedLoop" in plan or "Cartesian" in plan) == (len(rows) > len(long_only))
+
+
+def test_sessions_of_rows_with_text_ids(spark):
+    rows = [(1, f"2026-03-01 00:{m:02d}:00", i) for i, m in enumerate((0, 0, 10, 45, 45, 59))] + [(1, None, 9), (2, "2026-03-01 00:00:00", 7)]
+    df = spark.createDataFrame(rows, "user int, t string, n long").selectExpr("user", "cast(t as timestamp_ntz) t", "n", "concat('id', n) as id")
+    by_text = sessionize_by_gap(df, "user", "t", "id", 1800).drop("_epoch").collect()
+    by_number = sessionize_by_gap(df, "user", "t", "n", 1800).drop("_epoch").collect()
+    as_text = [r.asDict() | {"_first_id": f"id{r._first_id}", "_last_id": f"id{r._last_id}"} for r in by_number]
+    assert sorted((r.asDict() for r in by_text), key=lambda r: r["id"]) == sorted(as_text, key=lambda r: r["id"])
