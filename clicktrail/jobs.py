@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clicktrail.config import DEFAULT_CONFIG, AnalyticsConfig
+from clicktrail.config import DEFAULT_CONFIG, OUTLET_SHOP, AnalyticsConfig, config_of
 from clicktrail.functions.urls import url_parts
 from clicktrail.operators import identity as idn
 from clicktrail.operators import identity_history
@@ -57,19 +57,19 @@ BROWSING_CONVERSIONS = ("add_to_cart", "order_submitted")
 
 
 def _events(src: Sources) -> DataFrame:
-    return facts.events_fact(src.all_events, CFG)
+    return facts.events_fact(src.all_events, src.config)
 
 
 def _flagged(src: Sources) -> DataFrame:
-    return facts.flagged_events(src.all_events, CFG)
+    return facts.flagged_events(src.all_events, src.config)
 
 
 def _sessions_fact(src: Sources, scope: str | None = None) -> DataFrame:
-    return facts.sessions_fact(src.sessions, _flagged(src), CFG, scope)
+    return facts.sessions_fact(src.sessions, _flagged(src), src.config, scope)
 
 
 def _pv_fact(src: Sources) -> DataFrame:
-    return facts.pageview_sessions_fact(src.pageviews, CFG)
+    return facts.pageview_sessions_fact(src.pageviews, src.config)
 
 
 def _identities(src: Sources) -> DataFrame:
@@ -100,7 +100,7 @@ def pageview_sessions_fact(spark: SparkSession, source_dir: str, target_dir: str
 def pageview_sessions_mobile_gap(spark: SparkSession, source_dir: str) -> DataFrame:
     """Pageview sessions with the five-minute gap used for mobile apps."""
     return facts.pageview_sessions_fact(
-        Sources(spark, source_dir).pageviews, CFG, gap_seconds=CFG.mobile_session_gap_seconds
+        Sources(spark, source_dir).pageviews, config_of(spark), gap_seconds=config_of(spark).mobile_session_gap_seconds
     )
 
 
@@ -128,20 +128,48 @@ def configured_sessions_fact(
     are stored beside the fact, in unused_event_names.
     """
     src = Sources(spark, source_dir)
-    config = CFG.with_(funnel_steps=tuple(funnel_steps), conversion_events=tuple(conversion_events))
+    config = src.config.with_(funnel_steps=tuple(funnel_steps), conversion_events=tuple(conversion_events))
     base = target_dir or new_workspace(spark, "configured_sessions_fact")
-    names = spark.createDataFrame([(n,) for n in dict.fromkeys([*funnel_steps, *conversion_events])], "event_name string")
-    carried = src.all_events.select(F.col("event_table_name").alias("event_name")).distinct()
-    write_table(names.join(carried, "event_name", "left_anti"), f"{base}/unused_event_names")
+    write_table(_unused_event_names(src, config), f"{base}/unused_event_names")
     fact = facts.sessions_fact(src.sessions, facts.flagged_events(src.all_events, config), config)
     steps = [f"funnel_position_{k}" for k in range(1, len(config.funnel_steps) + 1)]
     columns = ["session_id", "user_id", "session_start_time", *steps, "session_conversion_cnt", "session_is_conversion"]
     return write_table(fact.select(*columns), f"{base}/sessions_fact")
 
 
+def _unused_event_names(src: Sources, config: AnalyticsConfig) -> DataFrame:
+    """Configured event names that no event carries, letter for letter."""
+    wanted = dict.fromkeys([*config.funnel_steps, *config.conversion_events])
+    names = src.spark.createDataFrame([(n,) for n in wanted], "event_name string")
+    carried = src.all_events.select(F.col("event_table_name").alias("event_name")).distinct()
+    return names.join(carried, "event_name", "left_anti")
+
+
+def outlet_shop_facts(
+    spark: SparkSession, source_dir: str, target_dir: str | None = None, config: AnalyticsConfig = OUTLET_SHOP
+) -> DataFrame:
+    """Stores the three facts of another shop and returns its sessions with the page each was entered by.
+
+    ``config`` names the shop's tables, funnel, conversions, own host and page
+    properties. Configured event names that no event carries are stored beside
+    the facts, in unused_event_names. The entry page is the earliest pageview
+    of the session, with its derived session and page properties.
+    """
+    src = Sources(spark, source_dir, config)
+    base = target_dir or new_workspace(spark, "outlet_shop_facts")
+    tables = facts.stored_tables(base)
+    write_table(_unused_event_names(src, config), f"{base}/unused_event_names")
+    tables["events_fact"].replace(_events(src))
+    tables["pageview_sessions_fact"].replace(_pv_fact(src))
+    tables["sessions_fact"].replace(facts.sessions_fact(src.sessions, tables["events_fact"].read(spark), config))
+    return journeys.sessions_with_entry_page(
+        tables["sessions_fact"].read(spark), tables["pageview_sessions_fact"].read(spark), config
+    )
+
+
 def funnel_counts_per_session(spark: SparkSession, source_dir: str) -> DataFrame:
     """Funnel step and conversion counts per user and client session."""
-    return facts.funnel_counts(_flagged(Sources(spark, source_dir)), CFG, "funnel")
+    return facts.funnel_counts(_flagged(Sources(spark, source_dir)), config_of(spark), "funnel")
 
 
 # --- channels and attribution ------------------------------------------------
@@ -150,7 +178,7 @@ def funnel_counts_per_session(spark: SparkSession, source_dir: str) -> DataFrame
 def session_channel_attribution(spark: SparkSession, source_dir: str) -> DataFrame:
     """Marketing channel of every deduplicated session by the built-in rules."""
     return sessions_reports.session_channel_attribution(
-        facts.deduplicate_sessions(Sources(spark, source_dir).sessions), CFG
+        facts.deduplicate_sessions(Sources(spark, source_dir).sessions), config_of(spark)
     )
 
 
@@ -170,7 +198,7 @@ def channel_mapping_attribution(spark: SparkSession, source_dir: str) -> DataFra
     """Channel from the lookup table with the built-in rules as fallback."""
     src = Sources(spark, source_dir)
     return sessions_reports.channel_mapping_attribution(
-        facts.deduplicate_sessions(src.sessions), src.utm_channel_mapping, CFG
+        facts.deduplicate_sessions(src.sessions), src.utm_channel_mapping, src.config
     )
 
 
@@ -186,35 +214,35 @@ def new_vs_returning_daily(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def touches_before_conversion(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each converting session paired with the user's sessions of its 14-day lookback."""
-    return sessions_reports.touches_before_conversion(_sessions_fact(Sources(spark, source_dir)), CFG)
+    return sessions_reports.touches_before_conversion(_sessions_fact(Sources(spark, source_dir)), config_of(spark))
 
 
 def conversion_touch_attribution(spark: SparkSession, source_dir: str) -> DataFrame:
     """Touch count, first touch and last prior touch channel per converting session."""
     sf = _sessions_fact(Sources(spark, source_dir))
-    return sessions_reports.conversion_touch_attribution(sessions_reports.touch_pairs(sf, CFG))
+    return sessions_reports.conversion_touch_attribution(sessions_reports.touch_pairs(sf, config_of(spark)))
 
 
 def conversion_linear_attribution(spark: SparkSession, source_dir: str) -> DataFrame:
     """Linear credit of converting sessions over their touches, per channel."""
     sf = _sessions_fact(Sources(spark, source_dir))
-    return sessions_reports.conversion_linear_attribution(sessions_reports.touches_before_conversion(sf, CFG))
+    return sessions_reports.conversion_linear_attribution(sessions_reports.touches_before_conversion(sf, config_of(spark)))
 
 
 def markov_channel_attribution(spark: SparkSession, source_dir: str) -> DataFrame:
     """Conversions credited to channels by their removal from a Markov chain of session paths."""
-    return markov.markov_channel_attribution(_sessions_fact(Sources(spark, source_dir)), CFG)
+    return markov.markov_channel_attribution(_sessions_fact(Sources(spark, source_dir)), config_of(spark))
 
 
 def paid_session_conversions(spark: SparkSession, source_dir: str) -> DataFrame:
     """Converting sessions within 14 days after each paid session."""
-    return sessions_reports.paid_session_conversions(_sessions_fact(Sources(spark, source_dir)), CFG)
+    return sessions_reports.paid_session_conversions(_sessions_fact(Sources(spark, source_dir)), config_of(spark))
 
 
 def paid_channel_conversions(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per paid channel: paid sessions, those followed by a conversion, conversions."""
     sf = _sessions_fact(Sources(spark, source_dir))
-    return sessions_reports.paid_channel_conversions(sessions_reports.paid_session_conversions(sf, CFG))
+    return sessions_reports.paid_channel_conversions(sessions_reports.paid_session_conversions(sf, config_of(spark)))
 
 
 def utm_campaign_performance(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -237,19 +265,19 @@ def funnel_position_values(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def funnel_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Sessions and users reaching each funnel step with step-to-step rates."""
-    return sessions_reports.funnel_report(_sessions_fact(Sources(spark, source_dir)), CFG)
+    return sessions_reports.funnel_report(_sessions_fact(Sources(spark, source_dir)), config_of(spark))
 
 
 def funnel_report_by_channel(spark: SparkSession, source_dir: str) -> DataFrame:
     """The funnel report per marketing channel."""
-    return sessions_reports.funnel_report_by_channel(_sessions_fact(Sources(spark, source_dir)), CFG)
+    return sessions_reports.funnel_report_by_channel(_sessions_fact(Sources(spark, source_dir)), config_of(spark))
 
 
 def ordered_funnel_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Funnel reach where each step must follow the previous one within the session."""
     src = Sources(spark, source_dir)
     ev = _flagged(src)
-    return sessions_reports.ordered_funnel_report(facts.sessions_fact(src.sessions, ev, CFG), ev, CFG)
+    return sessions_reports.ordered_funnel_report(facts.sessions_fact(src.sessions, ev, src.config), ev, src.config)
 
 
 def weekly_retention_cohorts(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -280,12 +308,13 @@ def time_to_conversion_curve(spark: SparkSession, source_dir: str) -> DataFrame:
 def funnel_within_14_days(
     spark: SparkSession,
     source_dir: str,
-    funnel_steps: tuple[str, ...] = CFG.funnel_steps,
+    funnel_steps: tuple[str, ...] | None = None,
     limit: dt.timedelta = timed_funnel.LIMIT,
 ) -> DataFrame:
     """How far each user gets through the funnel, in order and across sessions, within a time limit of the first step."""
-    config = CFG.with_(funnel_steps=tuple(funnel_steps))
-    events = facts.flagged_events(Sources(spark, source_dir).all_events, config)
+    src = Sources(spark, source_dir)
+    config = src.config.with_(funnel_steps=tuple(funnel_steps or src.config.funnel_steps))
+    events = facts.flagged_events(src.all_events, config)
     return timed_funnel.funnel_within(events, config, limit)
 
 
@@ -296,7 +325,7 @@ def cart_abandonment_sessions(spark: SparkSession, source_dir: str) -> DataFrame
 
 def user_funnel_progress(spark: SparkSession, source_dir: str) -> DataFrame:
     """Deepest funnel step per user with session and conversion counts."""
-    return sessions_reports.user_funnel_progress(_sessions_fact(Sources(spark, source_dir)), CFG)
+    return sessions_reports.user_funnel_progress(_sessions_fact(Sources(spark, source_dir)), config_of(spark))
 
 
 def event_volume_daily(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -306,7 +335,7 @@ def event_volume_daily(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def event_name_near_matches(spark: SparkSession, source_dir: str) -> DataFrame:
     """Event names that miss a configured name only by case or surrounding spaces."""
-    return pageview_reports.event_name_near_matches(_flagged(Sources(spark, source_dir)), CFG)
+    return pageview_reports.event_name_near_matches(_flagged(Sources(spark, source_dir)), config_of(spark))
 
 
 def session_conversion_propensity(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -362,7 +391,7 @@ def daily_page_views(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def top_pages_daily(spark: SparkSession, source_dir: str) -> DataFrame:
     """The ten most viewed paths of each day."""
-    views = facts.deduplicate_pageviews(Sources(spark, source_dir).pageviews, CFG)
+    views = facts.deduplicate_pageviews(Sources(spark, source_dir).pageviews, config_of(spark))
     return pageview_reports.top_pages_daily(pageview_reports.daily_path_counts(views))
 
 
@@ -390,8 +419,8 @@ def opening_path_conversion(spark: SparkSession, source_dir: str) -> DataFrame:
 def order_cart_values(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every submitted order with the cart value last seen in its session and the session's channel."""
     src = Sources(spark, source_dir)
-    channels = sessions_reports.session_channel_attribution(facts.deduplicate_sessions(src.sessions), CFG)
-    views = facts.deduplicate_pageviews(src.pageviews, CFG)
+    channels = sessions_reports.session_channel_attribution(facts.deduplicate_sessions(src.sessions), src.config)
+    views = facts.deduplicate_pageviews(src.pageviews, src.config)
     return journeys.order_cart_values(_flagged(src), views, channels, "order_submitted")
 
 
@@ -439,7 +468,7 @@ def approx_session_duration_quantiles(spark: SparkSession, source_dir: str) -> D
 
 def approx_top_pages(spark: SparkSession, source_dir: str) -> DataFrame:
     """The twenty most viewed paths with counts underestimated by under 0.05% of all views."""
-    pv = facts.deduplicate_pageviews(Sources(spark, source_dir).pageviews, CFG)
+    pv = facts.deduplicate_pageviews(Sources(spark, source_dir).pageviews, config_of(spark))
     top = heavy_hitters(pv, "pageview_path", 20, count_error=0.0005)
     return top.select("rank", F.col("value").alias("path"), F.col("estimate").cast("long").alias("pageviews_estimate"))
 
@@ -455,28 +484,28 @@ def identity_resolution(spark: SparkSession, source_dir: str) -> DataFrame:
 def resolved_events_fact(spark: SparkSession, source_dir: str) -> DataFrame:
     """Events fact built on resolved user ids."""
     src = Sources(spark, source_dir)
-    return facts.events_fact(idn.resolve_user_ids(src.all_events, _identities(src)), CFG)
+    return facts.events_fact(idn.resolve_user_ids(src.all_events, _identities(src)), src.config)
 
 
 def resolved_pageview_sessions_fact(spark: SparkSession, source_dir: str) -> DataFrame:
     """Pageview-sessions fact built on resolved user ids."""
     src = Sources(spark, source_dir)
-    return facts.pageview_sessions_fact(idn.resolve_user_ids(src.pageviews, _identities(src)), CFG)
+    return facts.pageview_sessions_fact(idn.resolve_user_ids(src.pageviews, _identities(src)), src.config)
 
 
 def resolved_sessions_fact(spark: SparkSession, source_dir: str) -> DataFrame:
     """Sessions fact built on resolved user ids, with counts from resolved events."""
     src = Sources(spark, source_dir)
     ids = _identities(src)
-    ev = facts.flagged_events(idn.resolve_user_ids(src.all_events, ids), CFG)
-    return facts.sessions_fact(idn.resolve_user_ids(src.sessions, ids), ev, CFG)
+    ev = facts.flagged_events(idn.resolve_user_ids(src.all_events, ids), src.config)
+    return facts.sessions_fact(idn.resolve_user_ids(src.sessions, ids), ev, src.config)
 
 
 def resolved_user_activity(spark: SparkSession, source_dir: str) -> DataFrame:
     """Events, sessions, first and last event and merged ids per resolved person."""
     src = Sources(spark, source_dir)
     ids = _identities(src)
-    ev = facts.flagged_events(idn.resolve_user_ids(src.all_events, ids), CFG).where(F.col("user_id").isNotNull())
+    ev = facts.flagged_events(idn.resolve_user_ids(src.all_events, ids), src.config).where(F.col("user_id").isNotNull())
     activity = ev.groupBy("user_id").agg(
         F.count(F.lit(1)).alias("events"),
         F.count_distinct("session_id").alias("sessions"),
@@ -527,7 +556,7 @@ def rolling_active_users(
 def daily_active_users(spark: SparkSession, source_dir: str) -> DataFrame:
     """Exact daily active users on raw and on resolved ids."""
     src = Sources(spark, source_dir)
-    resolved = facts.flagged_events(idn.resolve_user_ids(src.all_events, _identities(src)), CFG)
+    resolved = facts.flagged_events(idn.resolve_user_ids(src.all_events, _identities(src)), src.config)
     return pageview_reports.daily_active_users(_flagged(src), resolved)
 
 
@@ -672,7 +701,7 @@ def build_all_facts(spark: SparkSession, source_dir: str, target_dir: str | None
     tables = facts.stored_tables(target_dir or new_workspace(spark, "build_all_facts"))
     tables["events_fact"].replace(_events(src))
     tables["pageview_sessions_fact"].replace(_pv_fact(src))
-    tables["sessions_fact"].replace(facts.sessions_fact(src.sessions, tables["events_fact"].read(spark), CFG))
+    tables["sessions_fact"].replace(facts.sessions_fact(src.sessions, tables["events_fact"].read(spark), src.config))
 
     def report(name: str, df: DataFrame, key: str) -> DataFrame:
         per_key = df.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
@@ -701,13 +730,13 @@ def nightly_facts_run(spark: SparkSession, source_dir: str, stored_dir: str, run
     shared_dir(spark)
 
     def sessions_of(users: DataFrame | None) -> DataFrame:
-        events = facts.flagged_events(incremental.restrict_to_users(src.all_events, users), CFG)
-        return facts.sessions_fact(incremental.restrict_to_users(src.sessions, users), events, CFG)
+        events = facts.flagged_events(incremental.restrict_to_users(src.all_events, users), src.config)
+        return facts.sessions_fact(incremental.restrict_to_users(src.sessions, users), events, src.config)
 
     rebuild = {
-        "events_fact": lambda users: facts.events_fact(incremental.restrict_to_users(src.all_events, users), CFG),
+        "events_fact": lambda users: facts.events_fact(incremental.restrict_to_users(src.all_events, users), src.config),
         "pageview_sessions_fact": lambda users: facts.pageview_sessions_fact(
-            incremental.restrict_to_users(src.pageviews, users), CFG
+            incremental.restrict_to_users(src.pageviews, users), src.config
         ),
         "sessions_fact": sessions_of,
     }
@@ -764,7 +793,7 @@ def events_fact_refresh(
         "event_time",
         "event_id",
         src.all_events,
-        lambda users: facts.events_fact(incremental.restrict_to_users(src.all_events, users), CFG),
+        lambda users: facts.events_fact(incremental.restrict_to_users(src.all_events, users), src.config),
         lateness,
     )
     return write_table(merged, f"{base}/events_fact")
@@ -781,7 +810,7 @@ def pageview_sessions_fact_refresh(
         "pageview_time",
         "pageview_id",
         src.all_events,
-        lambda users: facts.pageview_sessions_fact(incremental.restrict_to_users(src.pageviews, users), CFG),
+        lambda users: facts.pageview_sessions_fact(incremental.restrict_to_users(src.pageviews, users), src.config),
     )
     return write_table(merged, f"{base}/pageview_sessions_fact")
 
@@ -799,8 +828,8 @@ def sessions_fact_refresh(
     events_fact_refresh(spark, source_dir, stored_events, f"{base}/events")
 
     def rebuild(users):
-        ev = facts.flagged_events(incremental.restrict_to_users(src.all_events, users), CFG)
-        return facts.sessions_fact(incremental.restrict_to_users(src.sessions, users), ev, CFG)
+        ev = facts.flagged_events(incremental.restrict_to_users(src.all_events, users), src.config)
+        return facts.sessions_fact(incremental.restrict_to_users(src.sessions, users), ev, src.config)
 
     merged = incremental.refresh(stored_sessions, "session_start_time", "session_id", src.all_events, rebuild)
     return write_table(merged, f"{base}/sessions_fact")
@@ -826,8 +855,8 @@ def resolved_sessions_fact_refresh(
     people = incremental.close_over_shared_keys(changed, sessions, "session_id")
 
     def rebuild(who: DataFrame) -> DataFrame:
-        ev = facts.flagged_events(incremental.restrict_to_people(events, who), CFG)
-        return facts.sessions_fact(incremental.restrict_to_people(sessions, who), ev, CFG)
+        ev = facts.flagged_events(incremental.restrict_to_people(events, who), src.config)
+        return facts.sessions_fact(incremental.restrict_to_people(sessions, who), ev, src.config)
 
     merged = incremental.refresh_after_merges(stored, "session_id", people, rebuild)
     return write_table(merged, f"{base}/resolved_sessions_fact")
@@ -852,7 +881,7 @@ def resolved_events_fact_refresh(
     changed = incremental.people_changed_by_merges(idn.resolve_identities(_merges_until(src, merged_until)), ids)
     changed = changed.checkpoint()
     events = incremental.restrict_to_people(idn.resolve_user_ids(src.all_events, ids), changed)
-    merged = incremental.replace_people(stored, changed, facts.events_fact(events, CFG))
+    merged = incremental.replace_people(stored, changed, facts.events_fact(events, src.config))
     return write_table(merged, f"{base}/resolved_events_fact")
 
 
@@ -871,7 +900,7 @@ def resolved_pageview_sessions_fact_refresh(
     changed = incremental.people_changed_by_merges(idn.resolve_identities(_merges_until(src, merged_until)), ids)
     views = idn.resolve_user_ids(src.pageviews, ids)
     who = incremental.close_over_shared_keys(changed, views, "event_id").checkpoint()
-    rebuilt = facts.pageview_sessions_fact(incremental.restrict_to_people(views, who), CFG)
+    rebuilt = facts.pageview_sessions_fact(incremental.restrict_to_people(views, who), src.config)
     return write_table(incremental.replace_people(stored, who, rebuilt), f"{base}/resolved_pageview_sessions_fact")
 
 

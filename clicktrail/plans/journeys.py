@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
+from clicktrail.config import AnalyticsConfig
 from clicktrail.operators.carry import latest_value_before
 
 
@@ -56,3 +57,23 @@ def order_cart_values(events: DataFrame, pageviews: DataFrame, channels: DataFra
     return valued.join(named, ["user_id", "session_id"], "left").select(
         "event_id", "user_id", "session_id", "event_time", "cart_value", "channel"
     )
+
+
+def sessions_with_entry_page(sessions_fact: DataFrame, pageviews_fact: DataFrame, config: AnalyticsConfig) -> DataFrame:
+    """Each session's counts, flag and channel with its earliest pageview (NULL time last, then the smallest id), if it has any."""
+    pages = pageviews_fact.where("user_id is not null and session_id is not null")
+    shown = ["pageview_id", "pageview_session_id", *config.pageview_properties]
+    first = F.struct(F.col("pageview_time").isNull().alias("_untimed"), "pageview_time", *shown)
+    entries = pages.groupBy("user_id", "session_id").agg(F.min(first).alias("_entry"))
+    steps = [f"funnel_position_{k}" for k in range(1, len(config.funnel_steps) + 1)]
+    return sessions_fact.join(entries, ["user_id", "session_id"], "left").select(
+        "session_id",
+        "user_id",
+        "session_sequence_num",
+        "session_start_time",
+        *steps,
+        "session_conversion_cnt",
+        "session_is_conversion",
+        "session_defined_channel_attribution",
+        *[F.col(f"_entry.{c}").alias(f"entry_{c}") for c in shown],
+    )

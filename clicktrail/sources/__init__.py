@@ -5,7 +5,6 @@ from clicktrail.sources.tables import (
     Sources,
     read_channel_mapping,
     read_channel_mapping_csv,
-    read_table,
     source_events,
     source_pageviews,
     source_sessions,
@@ -18,7 +17,6 @@ __all__ = [
     "Sources",
     "read_channel_mapping",
     "read_channel_mapping_csv",
-    "read_table",
     "source_events",
     "source_pageviews",
     "source_sessions",

@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from clicktrail.config import AnalyticsConfig, config_of
+
 _L, _S, _TS, _D, _B, _I = (
     T.LongType(),
     T.StringType(),
@@ -60,6 +62,9 @@ CHANNEL_MAPPING_SCHEMA = _schema(
     ("channel", _S), ("priority", _I),
 )
 
+#: Page properties that the declared pageviews schema holds.
+DEFAULT_PROPERTIES = tuple(name for name in PAGEVIEWS_SCHEMA.names if name.startswith("gtm_"))
+
 SCHEMAS: dict[str, T.StructType] = {
     "all_events": ALL_EVENTS_SCHEMA,
     "pageviews": PAGEVIEWS_SCHEMA,
@@ -75,20 +80,40 @@ def table_path(source_dir: str, name: str) -> str:
     return f"{source_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
-    """Reads one raw table (a Parquet file or folder) with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(source_dir, name))
+def table_schema(spark: SparkSession, path: str, name: str, config: AnalyticsConfig) -> T.StructType:
+    """The declared schema of a raw table, with the configured page properties for pageviews.
+
+    The types of properties that are not declared here come from the files.
+    """
+    declared = SCHEMAS[name]
+    if name != "pageviews" or set(config.pageview_properties) <= set(declared.names):
+        return declared
+    held = spark.read.parquet(path).schema
+    plain = [f for f in declared.fields if f.name not in DEFAULT_PROPERTIES]
+    return T.StructType([*plain, *[held[c] for c in config.pageview_properties]])
 
 
 class Sources:
-    """The raw tables of one warehouse folder, each read with its declared schema."""
+    """The raw tables of one warehouse folder, each read with its declared schema under its configured name."""
 
-    def __init__(self, spark: SparkSession, source_dir: str):
+    def __init__(self, spark: SparkSession, source_dir: str, config: AnalyticsConfig | None = None):
         self.spark = spark
         self.source_dir = source_dir
+        self.config = config or config_of(spark)
+
+    def file_name(self, name: str) -> str:
+        """The configured name of a raw table."""
+        names = {"all_events": self.config.events_table, "pageviews": self.config.pageviews_table, "sessions": self.config.sessions_table}
+        return names.get(name, name)
+
+    def path(self, name: str) -> str:
+        return table_path(self.source_dir, self.file_name(name))
+
+    def schema(self, name: str) -> T.StructType:
+        return table_schema(self.spark, self.path(name), name, self.config)
 
     def table(self, name: str) -> DataFrame:
-        return read_table(self.spark, self.source_dir, name)
+        return self.spark.read.schema(self.schema(name)).parquet(self.path(name))
 
     @property
     def all_events(self) -> DataFrame:

@@ -12,20 +12,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clicktrail.config import DEFAULT_CONFIG
+from clicktrail.config import config_of
 from clicktrail.plans import facts
 from clicktrail.sources.storage import new_workspace
-from clicktrail.sources.tables import ALL_EVENTS_SCHEMA, PAGEVIEWS_SCHEMA, SESSIONS_SCHEMA
+from clicktrail.sources.tables import Sources
 from clicktrail.streaming.bucketed import BUCKET, BucketedFact, table_stream, user_bucket
 
-CFG = DEFAULT_CONFIG
 BUCKETS = 64
 
 
-def _run(spark, source_dir, root, schemas, rebuild, copy_keys, order, max_files) -> BucketedFact:
+def _run(spark, source_dir, root, rebuild, copy_keys, order, max_files) -> BucketedFact:
+    src = Sources(spark, source_dir)
+    schemas = {name: src.schema(name) for name in order}
     fact = BucketedFact(spark, root, schemas, rebuild, copy_keys, buckets=BUCKETS)
     for name in order:
-        stream = table_stream(spark, source_dir, name, schemas[name], max_files)
+        stream = table_stream(spark, source_dir, src.file_name(name), schemas[name], max_files)
         fact.run(name, stream, f"{root}/checkpoints/{name}")
     return fact
 
@@ -38,8 +39,7 @@ def streaming_events_fact(spark: SparkSession, source_dir: str, root: str | None
         spark,
         source_dir,
         root,
-        {"all_events": ALL_EVENTS_SCHEMA},
-        lambda d: facts.events_fact(d["all_events"], CFG),
+        lambda d: facts.events_fact(d["all_events"], config_of(spark)),
         {"all_events": None},
         ["all_events"],
         max_files,
@@ -55,8 +55,7 @@ def streaming_pageview_sessions(spark: SparkSession, source_dir: str, root: str
         spark,
         source_dir,
         root,
-        {"pageviews": PAGEVIEWS_SCHEMA},
-        lambda d: facts.pageview_sessions_fact(d["pageviews"], CFG),
+        lambda d: facts.pageview_sessions_fact(d["pageviews"], config_of(spark)),
         {"pageviews": "event_id"},
         ["pageviews"],
         max_files,
@@ -72,8 +71,7 @@ def streaming_sessions_fact(spark: SparkSession, source_dir: str, root: str | No
         spark,
         source_dir,
         root,
-        {"sessions": SESSIONS_SCHEMA, "all_events": ALL_EVENTS_SCHEMA},
-        lambda d: facts.sessions_fact(d["sessions"], facts.flagged_events(d["all_events"], CFG), CFG),
+        lambda d: facts.sessions_fact(d["sessions"], facts.flagged_events(d["all_events"], config_of(spark)), config_of(spark)),
         {"sessions": "session_id", "all_events": None},
         ["sessions", "all_events"],
         max_files,
@@ -89,8 +87,7 @@ def streaming_funnel_counts(spark: SparkSession, source_dir: str, root: str | No
         spark,
         source_dir,
         root,
-        {"all_events": ALL_EVENTS_SCHEMA},
-        lambda d: facts.funnel_counts(facts.flagged_events(d["all_events"], CFG), CFG, "funnel"),
+        lambda d: facts.funnel_counts(facts.flagged_events(d["all_events"], config_of(spark)), config_of(spark), "funnel"),
         {"all_events": None},
         ["all_events"],
         max_files,
@@ -120,8 +117,7 @@ def streaming_hourly_event_counts(spark: SparkSession, source_dir: str, root: st
         spark,
         source_dir,
         root,
-        {"all_events": ALL_EVENTS_SCHEMA},
-        lambda d: _hourly_partials(facts.flagged_events(d["all_events"], CFG)),
+        lambda d: _hourly_partials(facts.flagged_events(d["all_events"], config_of(spark))),
         {"all_events": None},
         ["all_events"],
         max_files,
@@ -162,9 +158,8 @@ def streaming_channel_mix_daily(spark: SparkSession, source_dir: str, root: str
         spark,
         source_dir,
         root,
-        {"sessions": SESSIONS_SCHEMA, "all_events": ALL_EVENTS_SCHEMA},
         lambda d: _channel_mix_partials(
-            facts.sessions_fact(d["sessions"], facts.flagged_events(d["all_events"], CFG), CFG)
+            facts.sessions_fact(d["sessions"], facts.flagged_events(d["all_events"], config_of(spark)), config_of(spark))
         ),
         {"sessions": "session_id", "all_events": None},
         ["sessions", "all_events"],

@@ -9,7 +9,8 @@ from collections import Counter
 import duckdb
 
 RAW_TABLES = (
-    "all_events", "pageviews", "sessions", "users", "user_migrations", "user_migration_log", "utm_channel_mapping"
+    "all_events", "pageviews", "sessions", "users", "user_migrations", "user_migration_log", "utm_channel_mapping",
+    "outlet_events", "outlet_pageviews", "outlet_sessions",
 )
 
 
