@@ -22,6 +22,7 @@ from clicktrail.operators import quality
 from clicktrail.operators.ordering import keep_latest, latest_first_order
 from clicktrail.operators.sketches import approx_distinct, approx_quantiles, heavy_hitters
 from clicktrail.plans import (
+    audit,
     facts,
     incremental,
     journeys,
@@ -751,6 +752,37 @@ def nightly_facts_run(spark: SparkSession, source_dir: str, stored_dir: str, run
     return report
 
 
+def stored_facts_audit(
+    spark: SparkSession,
+    source_dir: str,
+    stored_events: DataFrame,
+    stored_pageview_sessions: DataFrame,
+    stored_sessions: DataFrame,
+    target_dir: str | None = None,
+) -> DataFrame:
+    """Rows per fact and day that refreshes have missed, left over or hold in an old version.
+
+    Each stored fact is compared with a fresh build from the sources. The keys
+    of all rows that differ are stored with the kind of difference, in one
+    table per fact, so that they can be repaired.
+    """
+    src = Sources(spark, source_dir)
+    shared_dir(spark)
+    base = target_dir or new_workspace(spark, "stored_facts_audit")
+    compared = {
+        "events_fact": (stored_events, _events(src), ["user_id", "event_id"], "event_time"),
+        "pageview_sessions_fact": (stored_pageview_sessions, _pv_fact(src), ["pageview_id"], "pageview_time"),
+        "sessions_fact": (stored_sessions, _sessions_fact(src), ["session_id"], "session_start_time"),
+    }
+    report = None
+    for name, (stored, fresh, keys, time_col) in compared.items():
+        rows = audit.compare_rows(stored, fresh, keys, time_col).checkpoint()
+        write_table(rows.where(F.col("difference") != audit.UNCHANGED), f"{base}/{name}")
+        days = audit.differences_by_day(rows).select(F.lit(name).alias("fact_name"), "*")
+        report = days if report is None else report.unionByName(days)
+    return report
+
+
 def fact_key_checks(spark: SparkSession, source_dir: str) -> DataFrame:
     """Keys held by more than one row in each built fact."""
     src = Sources(spark, source_dir)
