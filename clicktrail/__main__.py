@@ -12,6 +12,7 @@ import inspect
 from pyspark.sql import DataFrame, SparkSession
 
 from clicktrail import jobs
+from clicktrail.config import SETTINGS_PREFIX
 from clicktrail.streaming import jobs as streaming_jobs
 
 
@@ -69,8 +70,18 @@ def main(argv: list[str] | None = None) -> None:
         default=[],
         help="a stored Parquet table for jobs that refresh or merge into one, in the order of the job's parameters",
     )
+    parser.add_argument(
+        "--set",
+        action="append",
+        default=[],
+        metavar="FIELD=VALUE",
+        help="override a field of the configuration, for example funnel_steps=view_product,order_submitted",
+    )
     args = parser.parse_args(argv)
     spark = SparkSession.builder.appName(f"clicktrail-{args.job}").getOrCreate()
+    for setting in getattr(args, "set"):
+        name, _, value = setting.partition("=")
+        spark.conf.set(f"{SETTINGS_PREFIX}{name}", value)
     result = call(known[args.job], spark, args.source_dir, args.table)
     deliver(result, args.output, args.show)
 

@@ -56,12 +56,12 @@ class AnalyticsConfig:
 
 DEFAULT_CONFIG = AnalyticsConfig()
 
-#: A session setting clicktrail.<field> overrides a field for all jobs of the session; lists are separated by commas.
-SETTINGS_PREFIX = "clicktrail."
+#: A session setting spark.clicktrail.<field> overrides a field for all jobs of the session; lists are separated by commas.
+SETTINGS_PREFIX = "spark.clicktrail."
 
 
 def config_of(spark: SparkSession) -> AnalyticsConfig:
-    """The configuration that a session's settings ask for, for example clicktrail.funnel_steps=view,buy."""
+    """The configuration that a session's settings ask for, for example spark.clicktrail.funnel_steps=view,buy."""
     changes = {}
     for f in fields(AnalyticsConfig):
         text = spark.conf.get(f"{SETTINGS_PREFIX}{f.name}", None)

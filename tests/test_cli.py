@@ -4,7 +4,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from clicktrail import jobs
-from clicktrail.__main__ import available_jobs, call, deliver
+from clicktrail.__main__ import available_jobs, call, deliver, main
+from clicktrail.config import SETTINGS_PREFIX
 from clicktrail.plans import facts
 from clicktrail.sources.tables import Sources
 
@@ -30,3 +31,12 @@ def test_every_table_of_a_job_is_written(spark, odd, tmp_path):
     checks = {f"{r.table_name}.{r.column_name}": r.null_rows for r in jobs.source_not_null_checks(spark, odd).collect()}
     assert len(checks) == 5
     assert {name: spark.read.parquet(str(tmp_path / name)).count() for name in checks} == checks
+
+
+def test_configuration_from_the_command_line(spark, odd, tmp_path):
+    try:
+        main(["funnel_report", odd, "--output", str(tmp_path / "report"), "--set", "funnel_steps=add_to_cart,order_submitted"])
+        steps = spark.read.parquet(str(tmp_path / "report")).orderBy("step").collect()
+        assert [r.step_name for r in steps] == ["add_to_cart", "order_submitted"]
+    finally:
+        spark.conf.unset(f"{SETTINGS_PREFIX}funnel_steps")
