@@ -16,26 +16,24 @@ from clicktrail.config import config_of
 from clicktrail.plans import facts
 from clicktrail.sources.storage import new_workspace
 from clicktrail.sources.tables import Sources
-from clicktrail.streaming.bucketed import BUCKET, BucketedFact, table_stream, user_bucket
+from clicktrail.streaming.versioned import StreamedFact, VersionedTable, table_stream
 
-BUCKETS = 64
 
-
-def _run(spark, source_dir, root, rebuild, copy_keys, order, max_files) -> BucketedFact:
+def _run(spark, source_dir, root, rebuild, copy_keys, order, max_files) -> DataFrame:
     src = Sources(spark, source_dir)
     schemas = {name: src.schema(name) for name in order}
-    fact = BucketedFact(spark, root, schemas, rebuild, copy_keys, buckets=BUCKETS)
+    fact = StreamedFact(spark, root, schemas, rebuild, copy_keys)
     for name in order:
         stream = table_stream(spark, source_dir, src.file_name(name), schemas[name], max_files)
         fact.run(name, stream, f"{root}/checkpoints/{name}")
-    return fact
+    return fact.read()
 
 
 def streaming_events_fact(spark: SparkSession, source_dir: str, root: str | None = None, max_files: int | None = None
 ) -> DataFrame:
     """The events fact kept current from the all_events stream."""
     root = root or new_workspace(spark, "streaming_events_fact")
-    fact = _run(
+    return _run(
         spark,
         source_dir,
         root,
@@ -44,14 +42,13 @@ def streaming_events_fact(spark: SparkSession, source_dir: str, root: str | None
         ["all_events"],
         max_files,
     )
-    return fact.read()
 
 
 def streaming_pageview_sessions(spark: SparkSession, source_dir: str, root: str | None = None, max_files: int | None = None
 ) -> DataFrame:
     """The pageview-sessions fact kept current from the pageviews stream."""
     root = root or new_workspace(spark, "streaming_pageview_sessions")
-    fact = _run(
+    return _run(
         spark,
         source_dir,
         root,
@@ -60,14 +57,13 @@ def streaming_pageview_sessions(spark: SparkSession, source_dir: str, root: str
         ["pageviews"],
         max_files,
     )
-    return fact.read()
 
 
 def streaming_sessions_fact(spark: SparkSession, source_dir: str, root: str | None = None, max_files: int | None = None
 ) -> DataFrame:
     """The sessions fact kept current from the sessions and all_events streams."""
     root = root or new_workspace(spark, "streaming_sessions_fact")
-    fact = _run(
+    return _run(
         spark,
         source_dir,
         root,
@@ -76,14 +72,13 @@ def streaming_sessions_fact(spark: SparkSession, source_dir: str, root: str | No
         ["sessions", "all_events"],
         max_files,
     )
-    return fact.read()
 
 
 def streaming_funnel_counts(spark: SparkSession, source_dir: str, root: str | None = None, max_files: int | None = None
 ) -> DataFrame:
     """Per-session funnel counts kept current from the all_events stream."""
     root = root or new_workspace(spark, "streaming_funnel_counts")
-    fact = _run(
+    return _run(
         spark,
         source_dir,
         root,
@@ -92,20 +87,14 @@ def streaming_funnel_counts(spark: SparkSession, source_dir: str, root: str | No
         ["all_events"],
         max_files,
     )
-    return fact.read()
 
 
 def _hourly_partials(events: DataFrame) -> DataFrame:
-    """Per user bucket, hour and name: events and distinct users.
-
-    A user lies in exactly one bucket, so distinct users add up across
-    buckets and the partials can be kept bucket by bucket.
-    """
+    """Events per user, hour and name."""
     return (
         events.where(F.col("event_time").isNotNull())
-        .withColumn(BUCKET, user_bucket("user_id", BUCKETS))
-        .groupBy(BUCKET, F.window("event_time", "1 hour").start.alias("window_start"), "event_name")
-        .agg(F.count(F.lit(1)).alias("events"), F.count_distinct("user_id").alias("users"))
+        .groupBy("user_id", F.window("event_time", "1 hour").start.alias("window_start"), "event_name")
+        .agg(F.count(F.lit(1)).alias("events"))
     )
 
 
@@ -113,7 +102,7 @@ def streaming_hourly_event_counts(spark: SparkSession, source_dir: str, root: st
 ) -> DataFrame:
     """Hourly counts of deduplicated events and distinct users per name, from the event stream."""
     root = root or new_workspace(spark, "streaming_hourly_event_counts")
-    fact = _run(
+    partials = _run(
         spark,
         source_dir,
         root,
@@ -122,26 +111,20 @@ def streaming_hourly_event_counts(spark: SparkSession, source_dir: str, root: st
         ["all_events"],
         max_files,
     )
-    partials = spark.read.parquet(fact.fact_path).where(~F.col("_empty_bucket"))
     return partials.groupBy("window_start", "event_name").agg(
-        F.sum("events").cast("long").alias("events"), F.sum("users").cast("long").alias("users")
+        F.sum("events").alias("events"), F.count("user_id").alias("users")
     )
 
 
 def _channel_mix_partials(sessions_fact: DataFrame) -> DataFrame:
-    """Per user bucket, start date and channel: sessions, distinct users and converting sessions."""
-    return (
-        sessions_fact.withColumn(BUCKET, user_bucket("user_id", BUCKETS))
-        .groupBy(
-            BUCKET,
-            F.to_date("session_start_time").alias("session_date"),
-            F.col("session_defined_channel_attribution").alias("channel"),
-        )
-        .agg(
-            F.count(F.lit(1)).alias("sessions"),
-            F.count_distinct("user_id").alias("users"),
-            F.count_if(F.col("session_is_conversion") == 1).alias("converting_sessions"),
-        )
+    """Sessions and converting sessions per user, start date and channel."""
+    return sessions_fact.groupBy(
+        "user_id",
+        F.to_date("session_start_time").alias("session_date"),
+        F.col("session_defined_channel_attribution").alias("channel"),
+    ).agg(
+        F.count(F.lit(1)).alias("sessions"),
+        F.count_if(F.col("session_is_conversion") == 1).alias("converting_sessions"),
     )
 
 
@@ -150,11 +133,11 @@ def streaming_channel_mix_daily(spark: SparkSession, source_dir: str, root: str
     """Daily sessions, users and converting sessions per channel, from the sessions and event streams.
 
     A late event can turn a stored session into a converting one, and a
-    re-sent session can move between users, so each batch rebuilds the
-    partials of the user buckets it touches; the daily mix is their sum.
+    re-sent session can move between users, so each batch counts the users it
+    touches anew; the daily mix is the sum over all users.
     """
     root = root or new_workspace(spark, "streaming_channel_mix_daily")
-    fact = _run(
+    partials = _run(
         spark,
         source_dir,
         root,
@@ -165,9 +148,19 @@ def streaming_channel_mix_daily(spark: SparkSession, source_dir: str, root: str
         ["sessions", "all_events"],
         max_files,
     )
-    partials = spark.read.parquet(fact.fact_path).where(~F.col("_empty_bucket"))
     return partials.groupBy("session_date", "channel").agg(
-        F.sum("sessions").cast("long").alias("sessions"),
-        F.sum("users").cast("long").alias("users"),
-        F.sum("converting_sessions").cast("long").alias("converting_sessions"),
+        F.sum("sessions").alias("sessions"),
+        F.count("user_id").alias("users"),
+        F.sum("converting_sessions").alias("converting_sessions"),
     )
+
+
+def compact_streamed_fact(spark: SparkSession, stream_dir: str) -> DataFrame:
+    """Joins the versions that a stream has stored below ``stream_dir`` (its ``root``) into one; returns the fact.
+
+    Run it now and then while the stream is stopped, so that readers have
+    fewer folders to read. The older ones stay until somebody removes them.
+    """
+    table = VersionedTable(f"{stream_dir.rstrip('/')}/fact")
+    table.compact(spark)
+    return table.read(spark)
