@@ -4,8 +4,7 @@ from __future__ import annotations
 
 import math
 
-import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -22,30 +21,20 @@ def approx_quantiles(col: str | Column, quantiles: list[float], rank_error: floa
 def heavy_hitters(df: DataFrame, col: str, k: int, count_error: float = 0.0005) -> DataFrame:
     """The k most frequent non-NULL values with estimated counts, ranked 1..k.
 
-    Each task counts its values exactly and keeps only its ``m`` largest
-    counts, with m = ceil(1 / count_error). A value dropped by a task had at
-    most n_task / (m + 1) occurrences there, so summing the kept counts over
-    all tasks underestimates any value by less than ``count_error`` times the
-    total count and never overestimates. Only m rows per task are shuffled,
-    however many distinct values the data has.
+    Each task keeps a frequent-items sketch of fixed size, and sketches merge,
+    however many distinct values the data has. An estimate is off by less than
+    ``count_error`` times the total count.
     """
-    m = int(math.ceil(1.0 / count_error))
-    values = df.where(F.col(col).isNotNull()).select(F.col(col).alias("value"))
-
-    def top_per_task(batches):
-        counts = None
-        for batch in batches:
-            vc = batch["value"].value_counts()
-            counts = vc if counts is None else counts.add(vc, fill_value=0)
-        if counts is None or counts.empty:
-            return
-        top = counts.sort_values(ascending=False, kind="stable").head(m)
-        yield pd.DataFrame({"value": top.index.astype(object), "n": top.to_numpy().astype("int64")})
-
-    partial = values.mapInPandas(top_per_task, "value string, n long")
-    totals = partial.groupBy("value").agg(F.sum("n").alias("estimate"))
-    # The ranking is the report itself: only k rows are kept, via a top-k
-    # that merges each task's k best rather than sorting everything.
-    top = totals.orderBy(F.col("estimate").desc(), F.col("value").asc()).limit(k)
-    w = Window.orderBy(F.col("estimate").desc(), F.col("value").asc())
-    return top.withColumn("rank", F.row_number().over(w).cast("int"))
+    # A sketch of m counters is off by at most 3.5 / m of the total, and keeps three quarters of its counters filled.
+    tracked = math.ceil(0.75 * 3.5 / count_error)
+    top = df.where(F.col(col).isNotNull()).agg(F.expr(f"approx_top_k(`{col}`, {k}, {tracked})").alias("top"))
+    ordered = F.array_sort(
+        "top",
+        lambda a, b: F.when(a["count"] != b["count"], F.when(a["count"] > b["count"], -1).otherwise(1))
+        .when(a["item"] < b["item"], -1)
+        .when(a["item"] > b["item"], 1)
+        .otherwise(0),
+    )
+    return top.select(F.posexplode(ordered).alias("place", "found")).select(
+        F.col("found.item").alias("value"), F.col("found.count").alias("estimate"), (F.col("place") + 1).alias("rank")
+    )

@@ -234,11 +234,13 @@ def test_heavy_hitters_bounds(spark):
     df = spark.createDataFrame([(v,) for v in values], "path string").repartition(8)
     exact = {r.path: r["count"] for r in df.where("path is not null").groupBy("path").count().collect()}
     n = sum(exact.values())
-    top = heavy_hitters(df, "path", 20, count_error=0.001).collect()
+    top = heavy_hitters(df, "path", 20, count_error=0.001)
+    assert "Python" not in top._jdf.queryExecution().executedPlan().toString()
+    top = top.collect()
     c20 = sorted(exact.values(), reverse=True)[19]
     assert [r.rank for r in top] == list(range(1, 21))
     for r in top:
-        assert 0 <= exact[r.value] - r.estimate <= 0.001 * n
+        assert abs(exact[r.value] - r.estimate) <= 0.001 * n
         assert exact[r.value] >= c20 - 0.002 * n
     returned = {r.value for r in top}
     assert all(p in returned for p, c in exact.items() if c > c20 + 0.002 * n)
