@@ -10,6 +10,7 @@ storage, and return what they read back from storage.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,6 +37,7 @@ from clicktrail.plans import (
 )
 from clicktrail.sources.day_tables import DayTable
 from clicktrail.sources.storage import (
+    complete_folders,
     new_workspace,
     repeated_keys,
     shared_dir,
@@ -43,7 +45,7 @@ from clicktrail.sources.storage import (
     write_partitioned_by_day,
     write_table,
 )
-from clicktrail.sources.tables import Sources
+from clicktrail.sources.tables import Sources, table_path
 from clicktrail.sources.tables import read_channel_mapping as split_channel_mapping
 
 CFG: AnalyticsConfig = DEFAULT_CONFIG
@@ -52,6 +54,9 @@ CFG: AnalyticsConfig = DEFAULT_CONFIG
 FRESHNESS_AS_OF = dt.datetime(2026, 5, 1, 12, 0, 0)
 FRESHNESS_WARN_SECONDS = 24 * 3600
 
+# People not seen since then are erased by default.
+RETENTION_START = dt.datetime(2026, 4, 1)
+
 # A funnel that starts at product pages, and its conversions.
 BROWSING_FUNNEL = ("view_product", "add_to_cart", "checkout_step_viewed", "order_submitted")
 BROWSING_CONVERSIONS = ("add_to_cart", "order_submitted")
@@ -468,7 +473,7 @@ def approx_session_duration_quantiles(spark: SparkSession, source_dir: str) -> D
 
 
 def approx_top_pages(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The twenty most viewed paths with counts underestimated by under 0.05% of all views."""
+    """The twenty most viewed paths with counts that are off by less than 0.05% of all views."""
     pv = facts.deduplicate_pageviews(Sources(spark, source_dir).pageviews, config_of(spark))
     top = heavy_hitters(pv, "pageview_path", 20, count_error=0.0005)
     return top.select("rank", F.col("value").alias("path"), F.col("estimate").cast("long").alias("pageviews_estimate"))
@@ -614,6 +619,42 @@ def people_dimension(spark: SparkSession, source_dir: str, target_dir: str | Non
     return people.people_dimension(src.users, persons)
 
 
+def purge_inactive_people(
+    spark: SparkSession, source_dir: str, target_dir: str | None = None, before: dt.datetime = RETENTION_START
+) -> DataFrame:
+    """Erases everybody last seen before a date from all source tables, under all of their ids; returns whom.
+
+    Each run writes the six tables to a new folder below ``target_dir``, with
+    the report last, so one that stops halfway is never taken for a result.
+    ``purged_source_dir`` names the newest whole folder, which serves as a
+    source folder. The given tables are left as they are.
+    """
+    src = Sources(spark, source_dir)
+    base = target_dir or new_workspace(spark, "purge_inactive_people")
+    folder = f"{base}/{len(complete_folders(spark, f'{base}/*/erased_people')) + 1:06d}-{uuid.uuid4().hex}"
+    # Read with all columns that the files have, declared or not.
+    names = (*people.USER_TABLES, "user_migrations", "user_migration_log")
+    tables = {name: spark.read.parquet(src.path(name)) for name in names}
+
+    persons = write_table(people.person_ids(src.users, src.user_migrations), f"{folder}/person_ids")
+    seen = write_table(people.last_seen_by_user(tables), f"{folder}/last_seen")
+    inactive = people.persons_last_seen_before(seen, persons, before)
+    ids = seen.select("user_id").join(persons, "user_id", "full")
+    ids = ids.select("user_id", F.coalesce("person_id", "user_id").alias("person_id"))
+    erased = write_table(ids.join(inactive, "person_id", "left_semi").select("user_id"), f"{folder}/erased_ids")
+    for name, table in tables.items():
+        kept = write_table(people.without_users(table, erased), table_path(folder, src.file_name(name)))
+        for column in people.user_columns(kept):
+            if not kept.join(erased.select(F.col("user_id").alias(column)), column, "left_semi").isEmpty():
+                raise RuntimeError(f"{name} still holds erased ids in {column}")
+    return write_table(inactive, f"{folder}/erased_people")
+
+
+def purged_source_dir(spark: SparkSession, target_dir: str) -> str:
+    """The folder with the tables of the newest complete purge below ``target_dir``."""
+    return max(complete_folders(spark, f"{target_dir}/*/erased_people")).removesuffix("/erased_people")
+
+
 NOT_NULL_CHECKS = (
     ("user_migrations", "from_user_id"),
     ("user_migrations", "to_user_id"),

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, functions as F
 
 from clicktrail.operators.components import connected_components
@@ -45,3 +47,54 @@ def people_dimension(users: DataFrame, persons: DataFrame) -> DataFrame:
     return sizes.join(latest, "person_id", "left").select(
         "person_id", "user_ids", "joindate", "last_modified", "identity", "email"
     )
+
+
+#: For each table with rows of users: the column with their time, and the name under which its rows are counted.
+USER_TABLES = {
+    "all_events": ("time", "events"),
+    "pageviews": ("time", "pageviews"),
+    "sessions": ("time", "sessions"),
+    "users": ("joindate", "users_rows"),
+}
+
+
+def last_seen_by_user(tables: dict[str, DataFrame]) -> DataFrame:
+    """Per user id of USER_TABLES: its latest time in any of them, and its rows in each."""
+    rows = None
+    for name, (time_col, _) in USER_TABLES.items():
+        part = tables[name].select("user_id", F.col(time_col).alias("seen"), F.lit(name).alias("table"))
+        rows = part if rows is None else rows.unionByName(part)
+    counts = [F.count_if(F.col("table") == name).alias(count) for name, (_, count) in USER_TABLES.items()]
+    return rows.where("user_id is not null").groupBy("user_id").agg(F.max("seen").alias("last_seen"), *counts)
+
+
+def persons_last_seen_before(seen: DataFrame, persons: DataFrame, before: dt.datetime) -> DataFrame:
+    """One row per person whose latest time under any id lies before ``before``, with the ids and the rows in each table.
+
+    ``seen`` is what last_seen_by_user returns and ``persons`` maps ids to
+    persons; an id that it lacks is a person of its own. A person without any
+    time is not returned.
+    """
+    counts = [count for _, count in USER_TABLES.values()]
+    return (
+        seen.join(persons, "user_id", "full")
+        .groupBy(F.coalesce("person_id", "user_id").alias("person_id"))
+        .agg(
+            F.count("*").alias("user_ids"),
+            F.max("last_seen").alias("last_seen"),
+            *[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in counts],
+        )
+        .where(F.col("last_seen") < F.lit(before).cast("timestamp_ntz"))
+    )
+
+
+def without_users(table: DataFrame, erased: DataFrame) -> DataFrame:
+    """A table's rows that name none of the erased user ids in any of its user columns. Rows without a user stay."""
+    for column in user_columns(table):
+        table = table.join(erased.select(F.col("user_id").alias(column)), column, "left_anti").select(*table.columns)
+    return table
+
+
+def user_columns(table: DataFrame) -> list[str]:
+    """The columns of a source table that hold user ids."""
+    return [c for c in ("user_id", "from_user_id", "to_user_id") if c in table.columns]
