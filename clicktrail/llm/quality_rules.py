@@ -1,24 +1,28 @@
 """Quality rules whose thresholds follow each language and source.
 
 Every text gets a few counts. Quantile sketches of the derived rates are built
-per language and source. Sketches merge, so a source with few texts uses the
-merged sketch of its language instead. A text is kept when each rate lies
-within fences around the middle half of its group, whose distance follows the
-group's own outer quantiles. All of it is SQL.
+per language and source: counts of texts in bins whose bounds grow by a fixed
+factor. They merge by adding up, in any order, so every run gives the same
+thresholds. The fewer texts a source has, the more its quantiles lean on those
+of its language. A text is kept when each rate lies within fences around the
+middle half of its group, whose distance follows the group's own outer
+quantiles. All of it is SQL.
 """
 
 from __future__ import annotations
 
+import math
 import os
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 #: Texts with fewer words fail, and so do those with more than half of their words in repeated runs of three.
 LEAST_WORDS = 50
 
-#: A source with fewer usable texts than this takes its language's thresholds.
-LEAST_TEXTS = 100
+#: A source's quantiles are averaged with its language's, which weigh as much as this many texts. The outermost ones
+#: rest on one text in fifty, so few texts say little about them.
+LANGUAGE_TEXTS = 1000
 
 #: Fences stand this many times as far outside a quartile as the outer quantile on its side.
 FENCE_RANGES = 3
@@ -30,8 +34,8 @@ RATES = {"word_length": 0.95, "symbol_rate": 0.9, "dup_line_rate": 0.98, "repeat
 #: sketches count them in. Otherwise a group of mostly symbol-free texts would allow none.
 UNSEEN_SYMBOLS = 3
 
-#: Size of the sketches; ranks are then exact to about 0.4 %.
-SKETCH_SIZE = 800
+#: Upper bound of a sketch's bin divided by its lower one, and so the precision of a quantile.
+BIN_FACTOR = 1.01
 
 # Windows of three words are packed as (hash, place) into one number and sorted, so that equal windows are neighbours; a window's
 # hash keeps all bits but those of the place. Each repeated window then covers three words, less what the next one covers.
@@ -81,30 +85,40 @@ def _with_rates(counts: DataFrame) -> DataFrame:
     )
 
 
+def _quantiles(sketches: DataFrame, groups: list[str]) -> DataFrame:
+    """(groups, rate, texts, q) for sketches with n texts in each bin; q holds both outer quantiles around the quartiles."""
+    of_rate = Window.partitionBy(*groups, "rate")
+    summed = sketches.groupBy(*groups, "rate", "bin").agg(F.sum("n").alias("n"))
+    ranked = summed.withColumns({"upto": F.sum("n").over(of_rate.orderBy("bin")), "texts": F.sum("n").over(of_rate)})
+    outer = F.create_map(*(F.lit(x) for pair in RATES.items() for x in pair))[F.col("rate")]
+    upper = F.when(F.col("bin").isNull(), 0.0).otherwise(F.pow(F.lit(BIN_FACTOR), "bin"))
+    at = lambda rank: F.min(F.when(F.col("upto") >= rank * F.col("texts"), upper))
+    return ranked.groupBy(*groups, "rate", "texts").agg(F.array(at(1 - outer), at(0.25), at(0.75), at(outer)).alias("q"))
+
+
 def thresholds(rated: DataFrame) -> DataFrame:
-    """(lang, source, low_word_length, high_<rate>) for every language and source, nulls being values of their own."""
+    """(lang, source, low_word_length, high_<rate>) for each language and source with usable texts, nulls being values too."""
     sketched = {r: F.col(r) for r in RATES} | {"symbol_rate": F.col("symbol_rate") + UNSEEN_SYMBOLS / F.col("n_words")}
-    sketches = [F.kll_sketch_agg_double(rate, SKETCH_SIZE).alias(name) for name, rate in sketched.items()]
-    by_source = rated.groupBy("lang", "source").agg(F.count("word_length").alias("n"), *sketches)
-    by_lang = by_source.where("n > 0").groupBy("lang").agg(*(F.kll_merge_agg_double(r).alias(f"lang_{r}") for r in RATES))
-    joined = by_source.alias("s").join(by_lang.alias("l"), F.col("s.lang").eqNullSafe(F.col("l.lang")), "left")
-    quantiles = joined.select(
-        "s.lang",
-        "s.source",
-        *(
-            F.kll_sketch_get_quantile_double(
-                F.when(F.col("n") >= LEAST_TEXTS, F.col(r)).otherwise(F.col(f"lang_{r}")),
-                F.array(F.lit(1 - outer), F.lit(0.25), F.lit(0.75), F.lit(outer)),
-            ).alias(r)
-            for r, outer in RATES.items()
-        ),
-    )
-    fence = lambda rate, quartile, outer: F.col(rate)[quartile] + FENCE_RANGES * (F.col(rate)[outer] - F.col(rate)[quartile])
-    return quantiles.select(
-        "lang",
-        "source",
-        fence("word_length", 1, 0).alias("low_word_length"),
-        *(fence(r, 2, 3).alias(f"high_{r}") for r in RATES),
+    # A rate of zero has no logarithm, and its bin is null, which sorts first.
+    bins = [
+        F.struct(F.lit(r).alias("rate"), F.ceil(F.log(F.when(v > 0, v)) / math.log(BIN_FACTOR)).alias("bin"))
+        for r, v in sketched.items()
+    ]
+    usable = rated.where(F.col("n_words") >= LEAST_WORDS).select("lang", "source", F.inline(F.array(*bins)))
+    sketches = usable.groupBy("lang", "source", "rate", "bin").agg(F.count("*").alias("n"))
+    own, shared = _quantiles(sketches, ["lang", "source"]).alias("s"), _quantiles(sketches, ["lang"]).alias("l")
+    weight = F.col("s.texts") / (F.col("s.texts") + LANGUAGE_TEXTS)
+    blended = own.join(
+        shared, F.col("s.lang").eqNullSafe(F.col("l.lang")) & (F.col("s.rate") == F.col("l.rate"))
+    ).select("s.lang", "s.source", "s.rate", F.zip_with("s.q", "l.q", lambda a, b: weight * a + (1 - weight) * b).alias("q"))
+    # Quantiles are upper bounds of bins. A fence takes the bounds that leave the widest range, as the values may lie anywhere between.
+    q = F.col("q")
+    low = (q[1] - FENCE_RANGES * (q[1] - q[0] / BIN_FACTOR)) / BIN_FACTOR
+    high = q[2] + FENCE_RANGES * (q[3] - q[2] / BIN_FACTOR)
+    of = lambda rate, value: F.max(F.when(F.col("rate") == rate, value))
+    return blended.groupBy("lang", "source").agg(
+        of("word_length", low).alias("low_word_length"),
+        *(of(r, high).alias(f"high_{r}") for r in RATES),
     )
 
 

@@ -1,7 +1,9 @@
 import re
 from collections import Counter
 
-from clicktrail.llm.quality_rules import apply_rules, judge_documents
+from pyspark.sql import functions as F
+
+from clicktrail.llm.quality_rules import apply_rules, judge_documents, thresholds
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -58,3 +60,29 @@ def test_symbol_heavy_texts_go(spark):
     out = apply_rules(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")).collect()
     assert not any(r.base_failed for r in out)
     assert {r.doc_id for r in out if not r.kept} == set(range(20, 401, 20))
+
+
+def rates(spark, sizes):
+    """Made-up rates of texts for each (lang, source), whose words grow longer with the language."""
+    rows = [
+        (lang, source, 100, 4.0 + i % 50 / 25 + 3 * (source == "b"), i % 7 / 100, 0.0, i % 11 / 100)
+        for (lang, source), n in sizes.items()
+        for i in range(n)
+    ]
+    names = "lang string, source string, n_words long, word_length double, symbol_rate double, dup_line_rate double, repeat_rate double"
+    return spark.createDataFrame(rows, names)
+
+
+def test_thresholds_do_not_depend_on_how_rows_are_dealt(spark):
+    rows = rates(spark, {("en", "a"): 5000, ("en", "b"): 3000, (None, None): 70})
+    found = [thresholds(rows.repartition(n, F.rand(n))).orderBy("lang", "source").collect() for n in (1, 7, 16)]
+    assert found[0] == found[1] == found[2] and len(found[0]) == 3
+
+
+def test_thresholds_change_smoothly_with_the_size_of_a_source(spark):
+    def high(n):
+        found = thresholds(rates(spark, {("en", "a"): 5000, ("en", "b"): n})).where("source = 'b'").first()
+        return found.high_word_length
+
+    small, below, above, large = high(10), high(99), high(101), high(4000)
+    assert abs(below - above) < 0.1 * abs(large - small)
