@@ -9,6 +9,7 @@ look for the whole notice with up to k edits.
 from __future__ import annotations
 
 import os
+from bisect import bisect_left
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -18,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 
 class Notice(NamedTuple):
-    """A phrase in lower-case words, its license label and the edits allowed in it."""
+    """A phrase in lower-case words, its license label and the edits allowed in it. Its digits must stand as they are."""
 
     phrase: str
     label: str
@@ -34,14 +35,14 @@ BASE_NOTICES = (
 
 NOTICES = (
     *BASE_NOTICES,
-    Notice("gnu general public license version 2", "gpl-2", 0),
-    Notice("gnu general public license version 3", "gpl-3", 0),
+    Notice("gnu general public license version 2", "gpl-2", 2),
+    Notice("gnu general public license version 3", "gpl-3", 2),
     Notice("gnu general public license", "gpl", 2),
     Notice("gnu lesser general public license", "lgpl", 2),
     Notice("gnu affero general public license", "agpl", 2),
     Notice("mozilla public license", "mpl", 2),
-    Notice("bsd 3 clause license", "bsd-3-clause", 0),
-    Notice("bsd 2 clause license", "bsd-2-clause", 0),
+    Notice("bsd 3 clause license", "bsd-3-clause", 2),
+    Notice("bsd 2 clause license", "bsd-2-clause", 2),
     Notice("creative commons attribution", "cc-by", 2),
     Notice("all rights reserved", "all-rights-reserved", 2),
 )
@@ -87,27 +88,30 @@ class NoticeFinder:
         found = []
         for notice, pieces, pattern in self.notices:
             exact, size = f" {notice.phrase} ".encode(), len(notice.phrase.encode())
-            spans = {(at + 1, at + 1 + size): 0 for at in _places(text, exact)}
+            # Disjoint (start, end, edits) in text order.
+            spans = [(at + 1, at + 1 + size, 0) for at in _places(text, exact)]
             if notice.edits:
-                for at in sorted({p - shift for shift, piece in pieces for p in _places(text, piece)}):
-                    if (at, at + size) in spans:
-                        continue
+                known = {a for a, _, _ in spans}
+                for at in sorted({p - shift for shift, piece in pieces for p in _places(text, piece)} - known):
                     start = text.rfind(b" ", 0, max(1, at - notice.edits))
                     end = text.find(b" ", min(len(text) - 1, at + size + notice.edits))
                     window = text[max(0, start) : end + 1].decode(errors="replace")
-                    if m := pattern.search(window):
+                    m = pattern.search(window)
+                    if m and _digits(m[0]) == _digits(notice.phrase):
                         a = max(0, start) + len(window[: m.start()].encode())
                         b = a + len(m[0].encode())
-                        if not any(x < b and a < y for x, y in spans):
-                            spans[a, b] = sum(m.fuzzy_counts)
-            for (a, b), edits in sorted(spans.items()):
-                first = text.count(b" ", 0, a) - 1
+                        i = bisect_left(spans, (a,))
+                        if not (i and spans[i - 1][1] > a or i < len(spans) and spans[i][0] < b):
+                            spans.insert(i, (a, b, sum(m.fuzzy_counts)))
+            words, counted = -1, 0
+            for a, b, edits in spans:
+                words, counted = words + text.count(b" ", counted, a), a
                 found.append(
                     {
                         "label": notice.label,
                         "phrase": notice.phrase,
-                        "first_word": first,
-                        "last_word": first + text.count(b" ", a, b),
+                        "first_word": words,
+                        "last_word": words + text.count(b" ", a, b),
                         "edits": edits,
                         "found": text[a:b].decode(errors="replace"),
                     }
@@ -115,6 +119,10 @@ class NoticeFinder:
         return found
 
 
+def _digits(text: str) -> str:
+    return "".join(filter(str.isdigit, text))
+
+
 def find_notices(
     docs: DataFrame, notices: tuple[Notice, ...] = NOTICES, id_column: str = "doc_id", text_column: str = "text"
 ) -> DataFrame:

@@ -1,6 +1,7 @@
 import re
+import time
 
-from clicktrail.llm.licenses import BASE_NOTICES, license_labels, scan_licenses
+from clicktrail.llm.licenses import BASE_NOTICES, NoticeFinder, license_labels, normalise, scan_licenses
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 
@@ -49,3 +50,25 @@ def test_small_texts(spark):
 def test_documents_table(spark, sf001):
     docs = spark.read.parquet(f"{sf001}/documents.parquet").select("doc_id", "text").collect()
     check(scan_licenses(spark, sf001).collect(), {d.doc_id: d.text for d in docs})
+
+
+def test_misspelt_words_beside_exact_digits(spark):
+    cases = {
+        "BSD 3-Clause Licence": "bsd-3-clause",
+        "bsd 2 clase license": "bsd-2-clause",
+        "bsd 4 clause license": "",
+        "GNU General Public Licence, version 3": "gpl,gpl-3",
+        "gnu general public license version": "gpl",
+        "gnu general public license version 21": "gpl",
+        "cc by nd": "",
+    }
+    docs = spark.createDataFrame(list(enumerate(cases)), "doc_id long, text string")
+    assert [r.labels for r in license_labels(docs).orderBy("doc_id").collect()] == list(cases.values())
+
+
+def test_many_notices_in_one_text_take_linear_time():
+    finder, text = NoticeFinder(), normalise(b"undr the mit license " * 40_000)
+    start = time.process_time()
+    found = finder.find(text)
+    assert len(found) == 40_000 and found[-1]["first_word"] == 4 * 39_999
+    assert time.process_time() - start < 10
