@@ -71,7 +71,8 @@ def format_conversations(events: DataFrame) -> DataFrame:
     its own text. Any other first event opens
     its message too. Messages that share a place are kept apart and ordered by role and
     text. Null texts and roles read as empty, a null place comes first, rows
-    without conv_id form one conversation, and unknown kinds are an error.
+    without conv_id form one conversation, and unknown kinds are an error. Other
+    columns are not read, and no events give no rows.
 
     Returns conv_id, position (from 0), formatted, and learn_from and learn_to,
     the bounds of the learned text in `formatted` (null for other roles). Rows
@@ -82,6 +83,7 @@ def format_conversations(events: DataFrame) -> DataFrame:
         conversation, place, role, parts, position = None, None, None, None, 0
         out: list[tuple] = []
         for batch in batches:
+            id_type = batch.schema.field(0).type
             for conv, message, kind, event_role, text in zip(*(c.to_pylist() for c in batch.columns)):
                 if kind not in (MESSAGE, DELTA, EDIT, REGENERATE):
                     raise ValueError(f"unknown kind of chat event: {kind!r}")
@@ -95,10 +97,10 @@ def format_conversations(events: DataFrame) -> DataFrame:
                 if kind in (EDIT, REGENERATE):
                     parts = []
                 parts.append(text or "")
-            yield _rows(out)
+            yield _rows(out, id_type)
             out = []
         if parts is not None:
-            yield _rows([(conversation, position, *render(role or "", "".join(parts)))])
+            yield _rows([(conversation, position, *render(role or "", "".join(parts)))], id_type)
 
     kind = events.schema["conv_id"].dataType.simpleString()
     return (
@@ -110,9 +112,9 @@ def format_conversations(events: DataFrame) -> DataFrame:
     )
 
 
-def _rows(rows: list[tuple]) -> pa.RecordBatch:
+def _rows(rows: list[tuple], id_type: pa.DataType) -> pa.RecordBatch:
     names = ["conv_id", "position", "formatted", "learn_from", "learn_to"]
-    types = [pa.int64(), pa.int64(), pa.string(), pa.int64(), pa.int64()]
+    types = [id_type, pa.int64(), pa.string(), pa.int64(), pa.int64()]
     columns = list(zip(*rows)) or [()] * len(names)
     return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names=names)
 
@@ -132,7 +134,7 @@ def conversation_digests(formatted: DataFrame) -> DataFrame:
             return conversation, turns, turn_hash.hexdigest(), loss, loss_hash.hexdigest(), size
 
         for batch in batches:
-            out = []
+            id_type, out = batch.schema.field(0).type, []
             for conv, text, start, end in zip(*(c.to_pylist() for c in batch.columns)):
                 if state is None or conv != conversation:
                     if state is not None:
@@ -146,9 +148,9 @@ def conversation_digests(formatted: DataFrame) -> DataFrame:
                     state[2] += len(learned)
                     state[3].update(learned.encode())
                 state[4] += len(text)
-            yield _digest_rows(out)
+            yield _digest_rows(out, id_type)
         if state is not None:
-            yield _digest_rows([done()])
+            yield _digest_rows([done()], id_type)
 
     kind = formatted.schema["conv_id"].dataType.simpleString()
     return formatted.select("conv_id", "formatted", "learn_from", "learn_to").mapInArrow(
@@ -157,8 +159,8 @@ def conversation_digests(formatted: DataFrame) -> DataFrame:
     )
 
 
-def _digest_rows(rows: list[tuple]) -> pa.RecordBatch:
+def _digest_rows(rows: list[tuple], id_type: pa.DataType) -> pa.RecordBatch:
     names = ["conv_id", "n_turns", "turns_sha256", "loss_chars", "loss_sha256", "formatted_chars"]
-    types = [pa.int64(), pa.int64(), pa.string(), pa.int64(), pa.string(), pa.int64()]
+    types = [id_type, pa.int64(), pa.string(), pa.int64(), pa.string(), pa.int64()]
     columns = list(zip(*rows)) or [()] * len(names)
     return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names=names)

@@ -50,3 +50,9 @@ def test_digests_of_a_table(spark, odd):
     raw = spark.read.parquet(f"{odd}/conversations.parquet")
     total = conversation_digests(format_conversations(as_events(raw))).agg({"n_turns": "sum"}).first()[0]
     assert total == raw.count()
+
+
+def test_text_ids(spark):
+    table = spark.createDataFrame([("b", 0, "user", "hi", 1), ("a", 0, "user", "", 2)], "conv_id string, turn long, role string, text string, n_turns int")
+    out = conversation_digests(format_conversations(as_events(table))).collect()
+    assert {(r.conv_id, r.n_turns) for r in out} == {("a", 1), ("b", 1)}
