@@ -13,6 +13,7 @@ import hashlib
 import html
 import os
 import re
+from collections import Counter
 from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
@@ -26,8 +27,12 @@ LEAST_IMPORTANCE = 0.45
 #: a part with the name of a notice stays only if it differs on nearly every page.
 CONTENT_ROLE, OPEN_ROLE, NOTICE_ROLE, TEMPLATE_ROLE = 0.8, 0.5, 0.0, -1.0
 
-#: With fewer different pages, what they share inside the content may be chance and stays.
-SURE_PAGES = 10
+#: What few pages share may be chance. So elements outside template parts count as seen on this many more pages, with a
+#: text of its own on each.
+UNSEEN_PAGES = 1
+
+#: Pages of a host are spread over this many groups when they meet its style tree, as one host may hold most pages.
+HOST_GROUPS = 32
 
 _INLINE = frozenset(
     "a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong"
@@ -55,15 +60,16 @@ _READER_NAMES = frozenset("comment comments replies reply".split())
 _ENDS_SAME = {"li": "ul ol menu", "dt": "dl", "dd": "dl", "tr": "table", "td": "tr table", "th": "tr table"}
 _KEEPS_PARAGRAPH = frozenset("li dt dd tr td th tbody thead tfoot caption body html head".split())
 
+# A tag without an end stops at the next one.
 _TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<[!?][^>]*>?|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.DOTALL
+    r"<!--.*?(?:-->|\Z)|<[!?][^>]*>?|<(/?)([a-zA-Z][^\s/<>]*)((?:[^<>\"']++|\"[^\"]*\"|'[^']*')*+)(?:>|(?=<))", re.DOTALL
 )
 _NAMES = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.IGNORECASE)
 _HIDDEN = re.compile(r"""(?:^|\s)hidden(?:\s|=|$)|display\s*:\s*none""", re.IGNORECASE)
 
 
 class Element(NamedTuple):
-    """An open element: its tag, its place in the style tree and its role."""
+    """An open element: its tag, its place in the style tree (a digest of the labels down to it) and its role."""
 
     tag: str
     path: str
@@ -91,12 +97,13 @@ def _open(parent: Element, tag: str, attributes: str) -> Element:
     if tag in _CONTENT_TAGS and role >= OPEN_ROLE:
         role = CONTENT_ROLE
     label = ".".join([tag, *sorted(w for w in words if w)])
-    return Element(tag, f"{parent.path}>{label}", role)
+    return Element(tag, hashlib.blake2b(f"{parent.path}>{label}".encode(errors="replace"), digest_size=8).hexdigest(), role)
 
 
 def read_blocks(page: str) -> list[Piece]:
     """The text blocks of a page in order, character references decoded and white space turned into single spaces."""
     stack, out, text = [Element("", "", OPEN_ROLE)], [], []
+    opened: Counter[str] = Counter()
 
     def close_block() -> None:
         if words := html.unescape("".join(text)).split():
@@ -104,8 +111,11 @@ def read_blocks(page: str) -> list[Piece]:
         text.clear()
 
     def end(tag: str, within: frozenset[str] = frozenset()) -> None:
+        if not opened[tag]:
+            return
         for depth in range(len(stack) - 1, 0, -1):
             if stack[depth].tag == tag:
+                opened.subtract(element.tag for element in stack[depth:])
                 del stack[depth:]
                 return
             if stack[depth].tag in within:
@@ -131,6 +141,7 @@ def read_blocks(page: str) -> list[Piece]:
             if tag in _ENDS_SAME:
                 end(tag, frozenset(_ENDS_SAME[tag].split()))
             stack.append(_open(stack[-1], tag, found[3]))
+            opened[tag] += 1
     text.append(page[at:])
     close_block()
     return out
@@ -192,11 +203,12 @@ def host_importance(nodes: DataFrame) -> DataFrame:
 
 def unusual_elements(nodes: DataFrame) -> DataFrame:
     """(host, unusual): the elements that a host's pages show to be the opposite of what their role alone says."""
-    important = (F.col("entropy") + F.col("role")) / 2 >= LEAST_IMPORTANCE
-    enough = F.col("pages") >= F.when(F.col("role") == CONTENT_ROLE, SURE_PAGES).otherwise(2)
+    unseen = F.when(F.col("role") >= OPEN_ROLE, UNSEEN_PAGES).otherwise(0)
+    entropy = (F.col("entropy") * F.col("pages") + unseen) / (F.col("pages") + unseen)
+    important = (entropy + F.col("role")) / 2 >= LEAST_IMPORTANCE
     return (
         host_importance(nodes)
-        .where(enough & (important != (F.col("role") >= OPEN_ROLE)))
+        .where((F.col("pages") > 1) & (important != (F.col("role") >= OPEN_ROLE)))
         .groupBy("host")
         .agg(F.collect_list(F.struct("path", "role")).alias("unusual"))
     )
@@ -211,8 +223,10 @@ def extract_text(pages: DataFrame) -> DataFrame:
     page_id, url and html are not read.
     """
     host = F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), r"^[A-Za-z][A-Za-z0-9+.\-]*://([^/?#]*)", 1))
-    hosted = pages.select("page_id", "url", "html", host.alias("host"))
-    unusual = unusual_elements(style_nodes(hosted))
+    group = F.pmod(F.xxhash64("page_id", "url"), F.lit(HOST_GROUPS)).cast("int")
+    hosted = pages.select("page_id", "url", "html", host.alias("host"), group.alias("group"))
+    groups = F.explode(F.sequence(F.lit(0), F.lit(HOST_GROUPS - 1)))
+    unusual = unusual_elements(style_nodes(hosted)).select("host", "unusual", groups.alias("group"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -232,7 +246,7 @@ def extract_text(pages: DataFrame) -> DataFrame:
 
     kind = pages.schema["page_id"].dataType.simpleString()
     return (
-        hosted.join(unusual, "host", "left")
+        hosted.join(unusual, ["host", "group"], "left")
         .select("page_id", "url", "html", "unusual")
         .mapInArrow(run, f"page_id {kind}, url string, text string")
     )

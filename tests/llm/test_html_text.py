@@ -1,4 +1,5 @@
 import html
+import time
 
 from clicktrail.llm.html_text import extract_pages, extract_text, read_blocks
 
@@ -54,3 +55,12 @@ def test_pages_table(spark, sf001):
         article = page.html[page.html.index("<article>") : page.html.index("</article>")]
         assert rows[page.page_id].text == "\n".join(p.text for p in read_blocks(article))
         assert html.unescape(article.split("<h1>")[1].split("</h1>")[0]).strip() == rows[page.page_id].text.split("\n")[0]
+
+
+def test_broken_pages_take_linear_time():
+    hard = ["<a " * 60_000, "<a \"" * 60_001, "<div>" * 40_000 + "text", "</p>" * 60_000, "<p>x" + "<b <i>" * 30_000, "<a href='" + "<" * 100_000]
+    for page in hard:
+        start = time.process_time()
+        read_blocks(page)
+        assert time.process_time() - start < 3, page[:20]
+    assert [p.text for p in read_blocks("<p>one<p class=x<b>two</b></p>")] == ["one", "two"]
