@@ -472,6 +472,11 @@ def approx_session_duration_quantiles(spark: SparkSession, source_dir: str) -> D
     )
 
 
+def products_viewed_together(spark: SparkSession, source_dir: str) -> DataFrame:
+    """For every product page the ten products most often viewed in the same visits."""
+    return journeys.products_viewed_together(_pv_fact(Sources(spark, source_dir)))
+
+
 def approx_top_pages(spark: SparkSession, source_dir: str) -> DataFrame:
     """The twenty most viewed paths with counts that are off by less than 0.05% of all views."""
     pv = facts.deduplicate_pageviews(Sources(spark, source_dir).pageviews, config_of(spark))

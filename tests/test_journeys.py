@@ -7,6 +7,7 @@ from clicktrail import jobs
 from clicktrail.operators.carry import latest_value_before
 from clicktrail.operators.components import connected_components
 from clicktrail.plans import propensity
+from clicktrail.plans.journeys import products_viewed_together
 
 
 def test_latest_value_crosses_days_and_breaks_ties_by_the_largest_id(spark):
@@ -59,3 +60,18 @@ def test_all_sessions_of_a_user_are_on_one_side_of_the_split(spark):
     split = rows.withColumn("in_training", propensity.is_training_row())
     assert split.where("user_id is not null").select("user_id", "in_training").distinct().count() == 50
     assert split.where("user_id is null").select("in_training").distinct().count() == 2
+
+
+def test_products_of_split_visits_keep_all_pairs(spark):
+    rng = random.Random(4)
+    rows = [(1, f"v{rng.randrange(9)}", f"/products/{rng.randrange(12)}") for _ in range(200)]
+    rows += [(1, "long", f"/products/{i}") for i in range(40)] + [(None, "v1", "/products/x"), (1, "v1", "/Products/y"), (1, "v1", None)]
+    views = spark.createDataFrame(rows, "user_id int, pageview_session_id string, pageview_path string")
+    whole, split = (products_viewed_together(views, part_size=n) for n in (1000, 7))
+    assert whole.exceptAll(split).isEmpty() and split.exceptAll(whole).isEmpty()
+    visits = {}
+    for _, visit, path in rows[:240]:
+        visits.setdefault(path, set()).add(visit)
+    for r in split.collect():
+        a, b = visits[r.product], visits[r.other_product]
+        assert (r.together, r.similarity) == (len(a & b), len(a & b) / len(a | b))
