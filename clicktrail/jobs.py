@@ -232,7 +232,7 @@ def conversion_touch_attribution(spark: SparkSession, source_dir: str) -> DataFr
 def conversion_linear_attribution(spark: SparkSession, source_dir: str) -> DataFrame:
     """Linear credit of converting sessions over their touches, per channel."""
     sf = _sessions_fact(Sources(spark, source_dir))
-    return sessions_reports.conversion_linear_attribution(sessions_reports.touches_before_conversion(sf, config_of(spark)))
+    return sessions_reports.conversion_linear_attribution(sessions_reports.touches_per_channel(sf, config_of(spark)))
 
 
 def markov_channel_attribution(spark: SparkSession, source_dir: str) -> DataFrame:

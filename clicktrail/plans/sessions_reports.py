@@ -292,15 +292,48 @@ def conversion_touch_attribution(pairs: DataFrame) -> DataFrame:
     )
 
 
+def touches_per_channel(sessions_fact: DataFrame, config: AnalyticsConfig = DEFAULT_CONFIG) -> DataFrame:
+    """(conversion_session_id, channel, touches): the user's sessions of each channel in a converting session's lookback.
+
+    A running count of each channel's sessions is read at both ends of the
+    window, so no session pairs are formed. Channels without a touch are left out.
+    """
+    s = sessions_fact.where(F.col("user_id").isNotNull() & F.col("session_start_time").isNotNull())
+    touches = s.select("user_id", F.col(CHANNEL).alias("channel"), F.col("session_start_time").alias("t"), F.lit(1).alias("tag"))
+    # A window starts before the touches at its first instant and ends after those at its last.
+    ends = F.array(
+        F.struct(F.col(f"session_conversion_lookback_{config.attribution_days}d").alias("t"), F.lit(0).alias("tag")),
+        F.struct(F.col("session_start_time").alias("t"), F.lit(2).alias("tag")),
+    )
+    windows = s.where((F.col("session_is_conversion") == 1) & F.col("session_id").isNotNull()).select(
+        "user_id", F.col("session_id").alias("conversion_session_id"), F.inline(ends)
+    )
+    points = windows.join(touches.select("user_id", "channel").distinct(), "user_id")
+    counted = bucketed_running_sum(
+        points.unionByName(touches, allowMissingColumns=True),
+        ["user_id", "channel"],
+        "t",
+        ["tag", "conversion_session_id"],
+        "_touches",
+        value=(F.col("tag") == 1).cast("int"),
+        bucket_seconds=86400,
+    )
+    at = lambda tag: F.max(F.when(F.col("tag") == tag, F.col("_touches")))
+    return (
+        counted.where("tag <> 1")
+        .groupBy("conversion_session_id", "channel")
+        .agg((at(2) - at(0)).alias("touches"))
+        .where("touches > 0")
+    )
+
+
 def conversion_linear_attribution(touches: DataFrame) -> DataFrame:
-    """Equal credit for each touch of a converting session, totalled per channel."""
-    known = touches.where("conversion_session_id is not null")
-    per_channel = known.groupBy("conversion_session_id", "touch_channel").agg(F.count(F.lit(1)).alias("_k"))
-    credited = per_channel.withColumn("_n", F.sum("_k").over(Window.partitionBy("conversion_session_id")))
-    return credited.groupBy(F.col("touch_channel").alias("channel")).agg(
-        F.sum(F.col("_k") / F.col("_n")).alias("credit"),
-        F.sum("_k").cast("long").alias("touches"),
-        F.count(F.lit(1)).alias("conversions_touched"),
+    """Equal credit for each touch of a converting session, totalled per channel, from touches_per_channel."""
+    credited = touches.withColumn("_all", F.sum("touches").over(Window.partitionBy("conversion_session_id")))
+    return credited.groupBy("channel").agg(
+        F.sum(F.col("touches") / F.col("_all")).alias("credit"),
+        F.sum("touches").alias("touches"),
+        F.count("*").alias("conversions_touched"),
     )
 
 
