@@ -12,6 +12,19 @@ def in_fold(id_column: str, folds: int, fold: int) -> Column:
     return F.coalesce(F.crc32(F.col(id_column).cast("string")) % folds == fold, F.lit(False))
 
 
+def labelled_texts(docs: DataFrame, labels: DataFrame, label: str) -> DataFrame:
+    """Every labelled text once, as (doc_id, text, lang, label); a text that is null reads as empty."""
+    known = labels.where(F.col(label).isNotNull() & F.col("doc_id").isNotNull())
+    return _texts_of(docs, known.groupBy("doc_id").agg(F.max(label).alias("label")))
+
+
+def _texts_of(docs: DataFrame, chosen: DataFrame) -> DataFrame:
+    found = docs.join(chosen, "doc_id").groupBy("doc_id").agg(
+        F.max_by(F.struct("text", "lang", "label"), F.coalesce("text", F.lit(""))).alias("row")
+    )
+    return found.select("doc_id", F.coalesce("row.text", F.lit("")).alias("text"), "row.lang", "row.label")
+
+
 def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, rows: int) -> pd.DataFrame:
     """At most `rows` labelled texts with their language, as (text, lang, label) in a fixed order.
 
@@ -25,11 +38,8 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, rows: int) -
         .orderBy(F.xxhash64("doc_id"), "doc_id")
         .limit(rows)
     )
-    found = docs.join(F.broadcast(chosen), "doc_id").groupBy("doc_id").agg(
-        F.max_by(F.struct("text", "lang", "label"), F.coalesce("text", F.lit(""))).alias("row")
-    )
-    sample = found.select("doc_id", "row.text", "row.lang", "row.label").toPandas().sort_values("doc_id")
-    return sample.assign(text=sample["text"].fillna(""))[["text", "lang", "label"]].reset_index(drop=True)
+    sample = _texts_of(docs, F.broadcast(chosen)).toPandas().sort_values("doc_id")
+    return sample[["text", "lang", "label"]].reset_index(drop=True)
 
 
 def sigmoid(x: np.ndarray) -> np.ndarray:

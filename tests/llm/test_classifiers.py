@@ -2,6 +2,7 @@ import random
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import functions as F
 
 from clicktrail.llm.quality_classifier import KEEP_SCORE, ByteConvNet, fit_quality, score_texts
 from clicktrail.llm.toxicity import WordConvNet, fit_toxicity, score_toxicity
@@ -41,6 +42,16 @@ def test_toxicity_on_held_out_texts(spark, data_root):
     assert score_toxicity(odd, network, thresholds).where("score between 0 and 1").count() == 5
 
 
+def test_toxicity_learns_from_every_labelled_text(spark):
+    # Made-up texts; the only toxic ones are the last tenth in the order of hashed ids.
+    ids = [r.id for r in spark.range(6000).orderBy(F.xxhash64("id"), "id").collect()]
+    rows = [(i, f"word{i % 7} {'zorkal' if n >= 5400 else 'gentle'} word{i % 5}", "en", int(n >= 5400)) for n, i in enumerate(ids)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, toxic int")
+    network, thresholds = fit_toxicity(docs.select("doc_id", "text", "lang"), docs.select("doc_id", "toxic"))
+    toxic, gentle = network.score(pa.array(["word1 zorkal word2", "word1 gentle word2"]))
+    assert toxic > 0.7 > 0.3 > gentle and set(thresholds) == {"en"}
+
+
 def test_scores_do_not_depend_on_neighbours():
     draw = random.Random(2)
     texts = ["".join(draw.choice("ab !\né") for _ in range(draw.randrange(400))) for _ in range(60)]
