@@ -13,12 +13,15 @@ import re
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from clicktrail.sources.storage import complete_folders
+from clicktrail.operators.ordering import row_digest
+from clicktrail.sources.storage import COMPRESSION, complete_folders
 
 _DAY = "_day"
+# Kinds of rows in a merge: a mark that stored rows are replaced, stored rows, and updates.
+_GONE, _HELD, _NEW = 0, 1, 2
 _LIST = "fact_date date, folder string, rows_before bigint, rows_after bigint, rows_merged bigint, run string"
 
 
@@ -83,10 +86,11 @@ class DayTable:
         columns = stored.columns
         updates = updates.withColumn(_DAY, F.to_date(self.time_col)).select(*columns)
         keys = updates.select(self.key).where(F.col(self.key).isNotNull()).distinct()
+        told = row_digest(columns)
         moves = (
-            stored.join(keys, self.key, "left_semi").select(*columns, F.lit(-1).alias("_by"))
-            .unionByName(updates.withColumn("_by", F.lit(1)))
-            .groupBy(*columns).agg(F.sum("_by").alias("_by"))
+            stored.select(_DAY, self.key, *told).join(keys, self.key, "left_semi").withColumn("_by", F.lit(-1))
+            .unionByName(updates.select(_DAY, self.key, *told, F.lit(1).alias("_by")))
+            .groupBy(_DAY, self.key, "_digest1", "_digest2").agg(F.sum("_by").alias("_by"))
             .where(F.col("_by") != 0)
         )
         changed = [r[0] for r in moves.select(_DAY).distinct().collect()]
@@ -95,8 +99,9 @@ class DayTable:
         after = {day: rows for day, (_, rows) in old.items() if day not in changed}
         folders = {day: folder for day, (folder, _) in old.items() if day not in changed}
         if changed:
-            kept = stored.where(self._on(changed)).join(keys, self.key, "left_anti").select(*columns)
-            folder = self._write_days(kept.unionByName(updates.where(self._on(changed))))
+            held = stored.where(self._on(changed))
+            gone = held.select(_DAY, self.key).join(keys, self.key, "left_semi").distinct()
+            folder = self._write_days(updates.where(self._on(changed)), held, gone)
             written = self._count(spark, folder)
             after |= written
             folders |= dict.fromkeys(written, folder)
@@ -107,12 +112,27 @@ class DayTable:
         known = [d for d in days if d is not None]
         return F.coalesce(F.col(_DAY).isin(known), F.lit(None in days))
 
-    def _write_days(self, dated: DataFrame) -> str:
-        """Writes a new folder of day partitions. A busy day is split by key over several tasks."""
+    def _write_days(self, dated: DataFrame, held: DataFrame | None = None, gone: DataFrame | None = None) -> str:
+        """Writes a new folder of day partitions. A busy day is split by key over several tasks.
+
+        With ``held``, its rows are written too, without those whose day and key
+        are in ``gone``. Such marks travel with the rows in the shuffle that lays
+        out the days, so that the rows need no other one.
+        """
         folder = f"part={uuid.uuid4().hex}"
         parts = int(dated.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        laid_out = dated.repartitionByRange(parts, F.col(_DAY), F.col(self.key)).sortWithinPartitions(_DAY, self.key)
-        laid_out.write.partitionBy(_DAY).parquet(f"{self.path}/days/{folder}")
+        lay_out = lambda df: df.repartitionByRange(parts, F.col(_DAY), F.col(self.key))
+        if held is None:
+            laid_out = lay_out(dated)
+        else:
+            marked = dated.withColumn("_kind", F.lit(_NEW)).unionByName(held.withColumn("_kind", F.lit(_HELD)))
+            marked = lay_out(marked.unionByName(gone.withColumn("_kind", F.lit(_GONE)), allowMissingColumns=True))
+            least = F.min("_kind").over(Window.partitionBy(_DAY, self.key))
+            laid_out = marked.withColumn("_least", least).where(
+                (F.col("_kind") == _NEW) | ((F.col("_kind") == _HELD) & (F.col("_least") != _GONE))
+            ).drop("_kind", "_least")
+        laid_out = laid_out.sortWithinPartitions(_DAY, self.key)
+        laid_out.write.option("compression", COMPRESSION).partitionBy(_DAY).parquet(f"{self.path}/days/{folder}")
         return folder
 
     def _count(self, spark: SparkSession, folder: str) -> dict:

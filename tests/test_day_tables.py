@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from clicktrail import jobs
-from clicktrail.plans import facts
+from clicktrail.plans import facts, incremental
 from clicktrail.sources import day_tables
 from clicktrail.sources.day_tables import DayTable
 from clicktrail.sources.tables import Sources
@@ -104,3 +104,11 @@ def test_nightly_run_finishes_a_stopped_one(spark, odd, tmp_path, monkeypatch):
     assert sorted(jobs.nightly_facts_run(spark, odd, parts, "monday").collect(), key=str) == sorted(expected, key=str)
     for name, table in facts.stored_tables(parts).items():
         assert table.read(spark).exceptAll(facts.stored_tables(whole)[name].read(spark)).isEmpty()
+
+
+def test_updates_are_stored_in_compressed_files(spark):
+    target = rows_of(spark, OLD)
+    events = spark.createDataFrame([(7, "2026-01-05")], "user_id long, at string").selectExpr("user_id", "cast(at as timestamp_ntz) time")
+    updates, full = incremental.active_user_updates(target, "at", events, lambda users: rows_of(spark, NEW))
+    assert not full and updates.count() == len(NEW)
+    assert updates.inputFiles() and all(name.endswith(".zstd.parquet") for name in updates.inputFiles())
