@@ -16,6 +16,7 @@ import hashlib
 import math
 import os
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -39,6 +40,9 @@ GROUP_BYTES = 6 << 20
 #: Sets in a part of a larger family, on average; at most two parts are searched together.
 PART_SETS = 1000
 
+#: Sets that one walk through a prefix tree searches for, and the most bytes that marking their n-grams takes.
+SEARCH_SETS, SEARCH_BYTES = 256, 32 << 20
+
 
 def ngram_sets(column: pa.Array, size: int = NGRAM_WORDS) -> Iterator[np.ndarray]:
     """The sorted distinct n-gram hashes of each text of an Arrow column.
@@ -278,20 +282,42 @@ class PrefixTree:
             number += 1
         return made[0]
 
-    def search(self, held: np.ndarray, size: int) -> list[int]:
-        """Members similar to a set, given as a flag for each n-gram number and the set's full size."""
-        found, work = [], [(self.root, 0)]
-        share = self.percent / (100 + self.percent)
+    def search(self, held: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Pairs of a searched set and a member similar to it, as two arrays.
+
+        `held` has a row for each n-gram number and a column for each searched
+        set, with 1 where the set holds the n-gram; `sizes` are the full sizes
+        of these sets. One walk serves all of them, and a set leaves it where
+        what remains of a branch is too short for it.
+        """
+        found, share = [], self.percent / (100 + self.percent)
+        work = [(self.root, np.arange(len(sizes)), np.zeros(len(sizes), dtype=np.int64))]
         while work:
-            (way, ends, children, longest, smallest), overlap = work.pop()
-            overlap += int(np.count_nonzero(held[way]))
-            if overlap + longest < share * (size + smallest) - 1e-6:
+            (way, ends, children, longest, smallest), who, overlap = work.pop()
+            overlap = overlap + _held_of(held, way, who)
+            on = overlap + longest >= share * (sizes[who] + smallest) - 1e-6
+            if not on.all():
+                who, overlap = who[on], overlap[on]
+            if not len(who):
                 continue
             for member in ends:
-                if 100 * overlap >= self.percent * (size + int(self.sizes[member]) - overlap):
-                    found.append(member)
-            work += [(child, overlap) for child in children]
-        return found
+                similar = who[100 * overlap >= self.percent * (sizes[who] + int(self.sizes[member]) - overlap)]
+                if len(similar):
+                    found.append((similar, np.full(len(similar), member)))
+            work += [(child, who, overlap) for child in children]
+        if not found:
+            return np.empty(0, dtype=np.int64), np.empty(0, dtype=np.int64)
+        return tuple(np.concatenate(side) for side in zip(*found))
+
+
+def _held_of(held: np.ndarray, way: np.ndarray, who: np.ndarray) -> np.ndarray:
+    """How many n-grams of `way` each of some columns holds. Bytes are added up while they cannot overflow."""
+    total = np.zeros(len(who), dtype=np.int64)
+    for at in range(0, len(way), 255):
+        rows = held[way[at : at + 255]]
+        count = np.add.reduce(rows, axis=0, dtype=np.uint8)
+        total += count if len(who) == len(count) else count[who]
+    return total
 
 
 def spanning_links(ngrams: list[np.ndarray], uses: list[np.ndarray], sizes: np.ndarray, percent: int) -> list[tuple[int, int]]:
@@ -303,22 +329,46 @@ def spanning_links(ngrams: list[np.ndarray], uses: list[np.ndarray], sizes: np.n
     rank = np.empty(len(grams), dtype=np.int64)
     rank[np.lexsort((grams, np.concatenate(uses)[where]))] = np.arange(len(grams))
     sets = np.split(rank[number], np.cumsum([len(s) for s in ngrams])[:-1])
-    links, left = [], set(range(len(sets)))
+    most = max(1, min(SEARCH_SETS, SEARCH_BYTES // len(grams)))
+    links, left = [], dict.fromkeys(range(len(sets)))
     tree, stored = None, 0
-    held = np.zeros(len(grams), dtype=bool)
+
+    def similar(searched: list[int]) -> list[tuple[int, int]]:
+        """Similar pairs of a searched set and another one that is left."""
+        nonlocal tree, stored
+        if tree is None or 2 * len(left) < stored:
+            tree, stored = PrefixTree(sets, sizes, list(left), percent), len(left)
+        held = np.zeros((len(grams), len(searched)), dtype=np.uint8)
+        for column, s in enumerate(searched):
+            held[sets[s], column] = 1
+        columns, members = tree.search(held, sizes[searched])
+        return [(searched[c], m) for c, m in zip(columns.tolist(), members.tolist()) if m in left and searched[c] != m]
+
+    together = 1
     while left:
-        head = left.pop()
-        frontier = [head]
-        while frontier and left:
-            if tree is None or 2 * len(left) < stored:
-                tree, stored = PrefixTree(sets, sizes, sorted(left), percent), len(left)
-            at = frontier.pop()
-            held[sets[at]] = True
-            new = [m for m in tree.search(held, int(sizes[at])) if m in left]
-            held[sets[at]] = False
-            left.difference_update(new)
+        # Sets without a similar one are searched many at a time; the first that has one starts a component.
+        heads = list(islice(left, together))
+        pairs = similar(heads)
+        matched = {a for a, _ in pairs}
+        for s in heads:
+            if s not in matched:
+                del left[s]
+        together = 1 if matched else min(2 * together, most)
+        if not matched:
+            continue
+        head = next(s for s in heads if s in matched)
+        del left[head]
+        new = {b: None for a, b in pairs if a == head and b in left}
+        frontier = []
+        while new:
+            for s in new:
+                del left[s]
+            links += [(head, s) for s in new]
             frontier += new
-            links += [(head, m) for m in new]
+            new = {}
+            while frontier and left and not new:
+                searched, frontier = frontier[:most], frontier[most:]
+                new = {b: None for _, b in similar(searched)}
     return links
 
 

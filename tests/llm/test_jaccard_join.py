@@ -1,5 +1,6 @@
 import random
 
+import numpy as np
 import pytest
 
 from clicktrail.llm import jaccard_join
@@ -67,3 +68,15 @@ def test_documents_table(spark, sf001):
     rows = [(d.doc_id, d.text) for d in spark.read.parquet(f"{sf001}/documents.parquet").collect()]
     got = sorted((r.doc_id, r.n_shingles, r.component_id) for r in join_documents(spark, sf001).collect())
     assert got == brute_force(rows)
+
+
+def test_sets_without_links_share_walks(monkeypatch):
+    walks, search = [], jaccard_join.PrefixTree.search
+    monkeypatch.setattr(jaccard_join.PrefixTree, "search", lambda *args: walks.append(1) or search(*args))
+    # All sets share 60 n-grams; the last five also share the 40 others that each of the rest has alone.
+    own = [range(100 + 40 * min(i, 300), 140 + 40 * min(i, 300)) for i in range(305)]
+    ngrams = [np.array([*o, *range(60)]) for o in own]
+    uses = [np.array([1] * 40 + [305] * 60)] * 305
+    links = jaccard_join.spanning_links(ngrams, uses, np.full(305, 100), 75)
+    assert len(links) == 4 and {s for link in links for s in link} == set(range(300, 305))
+    assert len(walks) < 30
