@@ -978,7 +978,7 @@ def resolved_pageview_sessions_fact_refresh(
     ids = idn.resolve_identities(src.user_migration_log)
     changed = incremental.people_changed_by_merges(idn.resolve_identities(_merges_until(src, merged_until)), ids)
     views = idn.resolve_user_ids(src.pageviews, ids)
-    who = incremental.close_over_shared_keys(changed, views, "event_id").checkpoint()
+    who = stored_rows(incremental.close_over_shared_keys(changed, views, "event_id"), "affected_people")
     rebuilt = facts.pageview_sessions_fact(incremental.restrict_to_people(views, who), src.config)
     return write_table(incremental.replace_people(stored, who, rebuilt), f"{base}/resolved_pageview_sessions_fact")
 

@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clicktrail.sources.storage import shared_dir
+from clicktrail.sources.storage import shared_dir, stored_rows
 
 RESOLVED, SEVERAL, CYCLE = "resolved", "several_targets", "cycle"
 
@@ -108,12 +108,14 @@ def resolve_user_ids(df: DataFrame, identities: DataFrame, user_col: str = "user
     """Replaces ids that resolved to a canonical identity; other ids, NULL included, stay.
 
     The identity table grows with the number of merges, so it is joined, not
-    broadcast by hint; adaptive execution broadcasts it when it is small and
-    splits a hot user's partition otherwise.
+    broadcast by hint. It is stored first: Spark then knows its size, and leaves
+    the rows of ``df`` where they are if it is small. Otherwise adaptive
+    execution splits a hot user's partition.
     """
     mapping = identities.where(F.col("status") == RESOLVED).select(
         F.col("user_id").alias("_id_from"), F.col("canonical_user_id").alias("_id_to")
     )
+    mapping = stored_rows(mapping, "resolved_ids")
     joined = df.join(mapping, df[user_col] == mapping["_id_from"], "left")
     return joined.withColumn(user_col, F.coalesce(F.col("_id_to"), F.col(user_col))).drop("_id_from", "_id_to")
 

@@ -80,6 +80,20 @@ def encode_keys(df: DataFrame, cols: Sequence[str], prefix: str) -> tuple[DataFr
     return df, names
 
 
+def decoded(cols: Sequence[str], prefix: str) -> dict[str, Column]:
+    """The grouping columns that encode_keys has encoded, so that a shuffle need not carry them twice."""
+    return {c: F.when(~F.col(f"{prefix}{i}_n"), F.col(f"{prefix}{i}_k")).alias(c) for i, c in enumerate(cols)}
+
+
+def _by_bucket(df: DataFrame, by: Sequence[str], prefix: str, time_col: str, bucket_seconds: int) -> tuple[DataFrame, list[str]]:
+    """Shuffles rows on their encoded ``by`` columns and time bucket, and adds these to them."""
+    columns = df.columns
+    df, keys = encode_keys(df, by, prefix)
+    df = df.withColumn(_BUCKET, time_bucket(time_col, bucket_seconds)).drop(*by).repartition(*keys, _BUCKET)
+    back = decoded(by, prefix)
+    return df.select(*[back.get(c, c) for c in columns], *keys, _BUCKET), keys
+
+
 def row_digest(cols: Sequence[str]) -> list[Column]:
     """128 bits, as two columns, that tell rows apart by the given columns; NULL equals NULL.
 
@@ -105,11 +119,10 @@ def bucketed_running_sum(
     ``value=None`` the result is the 1-based row number. NULL values in ``by``
     form a group of their own. See the module docstring for the plan.
     """
-    df, keys = encode_keys(df, by, "_ord_g")
     # One explicit shuffle on (key, bucket) feeds both the window and the
     # summary aggregate, so everything upstream runs once and the summary
     # needs no sort.
-    df = df.withColumn(_BUCKET, time_bucket(time_col, bucket_seconds)).repartition(*keys, _BUCKET)
+    df, keys = _by_bucket(df, by, "_ord_g", time_col, bucket_seconds)
     order = [F.col(time_col).asc_nulls_last(), *[F.col(c).asc_nulls_last() for c in tiebreak]]
     w_in = Window.partitionBy(*keys, _BUCKET).orderBy(*order)
     if value is None:
@@ -230,9 +243,8 @@ def sessionize_by_gap(
     summary; even one endless session of one user is spread over its buckets.
     """
     width = max(1, min(int(bucket_seconds), int(gap_seconds)))
+    df, keys = _by_bucket(df, [user_col], "_ses_u", time_col, width)
     df = df.withColumn("_epoch", epoch_seconds(time_col))
-    df, keys = encode_keys(df, [user_col], "_ses_u")
-    df = df.withColumn(_BUCKET, time_bucket(time_col, width)).repartition(*keys, _BUCKET)
     if isinstance(df.schema[id_col].dataType, T.IntegralType):
         key, id_of, micros_of = _order_key(epoch_micros(time_col), F.col(id_col)), _key_id, _key_micros
     else:

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from clicktrail import jobs
+from clicktrail.operators import identity
 from clicktrail.plans import facts
 from clicktrail.sources.tables import Sources, read_channel_mapping_csv
 
@@ -79,3 +80,17 @@ def test_channel_mapping_from_csv(spark, tmp_path):
     df = read_channel_mapping_csv(spark, str(path))
     rows = df.collect()
     assert len(rows) == 3 and rows[0].priority == 10 and rows[1].attribution_utm_source is None
+
+
+@pytest.fixture
+def low_broadcast_limit(spark):
+    """A limit that the tables of the smallest test data exceed, and the ids found in them do not."""
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "20k")
+    yield
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_few_merged_ids_leave_rows_in_place(spark, sf001, low_broadcast_limit):
+    src = Sources(spark, sf001)
+    resolved = identity.resolve_user_ids(src.pageviews, identity.resolve_identities(src.user_migration_log))
+    assert "BroadcastHashJoin" in plan_of(resolved) and "hashpartitioning" not in plan_of(resolved)
