@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from clicktrail import jobs
 from clicktrail.operators import identity
-from clicktrail.plans import facts
+from clicktrail.plans import facts, incremental
 from clicktrail.sources.tables import Sources, read_channel_mapping_csv
 
 FACTS = {
@@ -94,3 +94,16 @@ def test_few_merged_ids_leave_rows_in_place(spark, sf001, low_broadcast_limit):
     src = Sources(spark, sf001)
     resolved = identity.resolve_user_ids(src.pageviews, identity.resolve_identities(src.user_migration_log))
     assert "BroadcastHashJoin" in plan_of(resolved) and "hashpartitioning" not in plan_of(resolved)
+
+
+def test_few_active_users_leave_rows_in_place(spark, sf001, low_broadcast_limit):
+    src, plans = Sources(spark, sf001), []
+
+    def rebuild(users):
+        views = incremental.restrict_to_users(src.pageviews, users)
+        plans.append(plan_of(views))
+        return views
+
+    stored = src.pageviews.where(F.col("time") < F.lit("2026-04-20").cast("timestamp_ntz"))
+    incremental.active_user_updates(stored, "time", src.all_events, rebuild)
+    assert "BroadcastHashJoin" in plans[0] and "hashpartitioning" not in plans[0]
