@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window, functions as F
 
 from clicktrail.config import AnalyticsConfig
 from clicktrail.operators.carry import latest_value_before
+from clicktrail.sources.storage import stored_rows
 
 
 def opening_path_conversion(sessions_fact: DataFrame, pv_fact: DataFrame, depth: int = 3) -> DataFrame:
@@ -85,32 +86,39 @@ def products_viewed_together(pv_fact: DataFrame, prefix: str = "/products/", mos
     A product is a path that begins with ``prefix`` and a visit is a derived
     session, in which each product counts once. Similarity is the share of the
     visits with either product that hold both. Every pair is built once, in
-    one direction. A visit with more than ``part_size`` products is split, so
-    that several tasks share its pairs.
+    one direction, from numbers that stand for the products and sort as they do,
+    since pairs of paths would take several times the memory. A visit with more
+    than ``part_size`` products is split, so that several tasks share its pairs.
     """
     views = (
         pv_fact.where(F.col("user_id").isNotNull() & F.col("pageview_path").startswith(prefix))
         .select(F.col("pageview_session_id").alias("visit"), F.col("pageview_path").alias("product"))
         .distinct()
     )
+    views = stored_rows(views, "product_views")
     visits = views.groupBy("product").agg(F.count("*").alias("visits"))
+    products = stored_rows(visits.orderBy("product").withColumn("number", F.monotonically_increasing_id()), "products")
+    numbered = views.join(products, "product").select("visit", "number")
     parts = F.ceil(F.count("*").over(Window.partitionBy("visit")) / part_size)
-    split = views.withColumn("parts", parts)
-    everywhere = split.select("visit", "product", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("parts") - 1)).alias("part"))
-    once = split.select("visit", "product", F.pmod(F.xxhash64("product"), "parts").alias("part"))
+    split = numbered.withColumn("parts", parts)
+    everywhere = split.select("visit", "number", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("parts") - 1)).alias("part"))
+    once = split.select("visit", "number", F.pmod(F.xxhash64("number"), "parts").alias("part"))
     same_part = (F.col("a.visit") == F.col("b.visit")) & (F.col("a.part") == F.col("b.part"))
     pairs = (
         everywhere.alias("a")
-        .join(once.alias("b"), same_part & (F.col("a.product") < F.col("b.product")))
-        .groupBy(F.col("a.product").alias("first"), F.col("b.product").alias("second"))
+        .join(once.alias("b"), same_part & (F.col("a.number") < F.col("b.number")))
+        .groupBy(F.col("a.number").alias("first"), F.col("b.number").alias("second"))
         .agg(F.count("*").alias("together"))
-        .join(visits.select(F.col("product").alias("first"), F.col("visits").alias("of_first")), "first")
-        .join(visits.select(F.col("product").alias("second"), F.col("visits").alias("of_second")), "second")
+        .join(products.select(F.col("number").alias("first"), F.col("visits").alias("of_first")), "first")
+        .join(products.select(F.col("number").alias("second"), F.col("visits").alias("of_second")), "second")
         .withColumn("similarity", F.col("together") / (F.col("of_first") + F.col("of_second") - F.col("together")))
     )
-    way = lambda product, other: F.struct(F.col(product).alias("product"), F.col(other).alias("other_product"))
+    way = lambda one, other: F.struct(F.col(one).alias("one"), F.col(other).alias("other"))
     both = pairs.select(F.inline(F.array(way("first", "second"), way("second", "first"))), "together", "similarity")
-    rank = F.row_number().over(Window.partitionBy("product").orderBy(F.desc("similarity"), "other_product"))
-    return both.withColumn("rank", rank).where(F.col("rank") <= most).select(
-        "product", "rank", "other_product", "together", "similarity"
+    rank = F.row_number().over(Window.partitionBy("one").orderBy(F.desc("similarity"), "other"))
+    best = both.withColumn("rank", rank).where(F.col("rank") <= most)
+    return (
+        best.join(products.select(F.col("number").alias("one"), "product"), "one")
+        .join(products.select(F.col("number").alias("other"), F.col("product").alias("other_product")), "other")
+        .select("product", "rank", "other_product", "together", "similarity")
     )

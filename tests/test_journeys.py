@@ -2,6 +2,9 @@
 
 import datetime as dt
 import random
+import re
+
+from pyspark.sql import functions as F
 
 from clicktrail import jobs
 from clicktrail.operators.carry import latest_value_before
@@ -75,3 +78,13 @@ def test_products_of_split_visits_keep_all_pairs(spark):
     for r in split.collect():
         a, b = visits[r.product], visits[r.other_product]
         assert (r.together, r.similarity) == (len(a & b), len(a & b) / len(a | b))
+
+
+def test_pairs_hold_numbers_that_sort_like_the_products(spark):
+    paths = ["/products/b", "/products/B", "/products/é", "/products/a b", "/products/😀", "/products/"]
+    views = spark.createDataFrame([(1, "v", p) for p in paths], "user_id int, pageview_session_id string, pageview_path string")
+    together = products_viewed_together(views.repartition(4))
+    got = [r.other_product for r in together.where(F.col("product") == "/products/b").orderBy("rank").collect()]
+    assert got == sorted(paths[1:])
+    plan = together._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"hashpartitioning\(\w+#\d+L, \w+#\d+L, \d+\)", plan)
