@@ -79,6 +79,17 @@ def _pv_fact(src: Sources) -> DataFrame:
     return facts.pageview_sessions_fact(src.pageviews, src.config)
 
 
+def _store_facts(src: Sources, target_dir: str) -> dict[str, DayTable]:
+    """Stores the three facts below a folder, the sessions fact from the stored events fact."""
+    tables = facts.stored_tables(target_dir)
+    tables["events_fact"].replace(facts.events_fact(src.all_events, src.config, by_time=True), by_time=True)
+    pageviews = facts.pageview_sessions_fact(src.pageviews, src.config, by_time=True)
+    tables["pageview_sessions_fact"].replace(pageviews, by_time=True)
+    events = tables["events_fact"].read(src.spark)
+    tables["sessions_fact"].replace(facts.sessions_fact(src.sessions, events, src.config, by_time=True), by_time=True)
+    return tables
+
+
 def _identities(src: Sources) -> DataFrame:
     return idn.resolve_identities(src.user_migrations)
 
@@ -164,11 +175,8 @@ def outlet_shop_facts(
     """
     src = Sources(spark, source_dir, config)
     base = target_dir or new_workspace(spark, "outlet_shop_facts")
-    tables = facts.stored_tables(base)
     write_table(_unused_event_names(src, config), f"{base}/unused_event_names")
-    tables["events_fact"].replace(_events(src))
-    tables["pageview_sessions_fact"].replace(_pv_fact(src))
-    tables["sessions_fact"].replace(facts.sessions_fact(src.sessions, tables["events_fact"].read(spark), config))
+    tables = _store_facts(src, base)
     return journeys.sessions_with_entry_page(
         tables["sessions_fact"].read(spark), tables["pageview_sessions_fact"].read(spark), config
     )
@@ -746,10 +754,7 @@ def build_all_facts(spark: SparkSession, source_dir: str, target_dir: str | None
     into the folder of an earlier one, whole or stopped, replaces its tables.
     """
     src = Sources(spark, source_dir)
-    tables = facts.stored_tables(target_dir or new_workspace(spark, "build_all_facts"))
-    tables["events_fact"].replace(_events(src))
-    tables["pageview_sessions_fact"].replace(_pv_fact(src))
-    tables["sessions_fact"].replace(facts.sessions_fact(src.sessions, tables["events_fact"].read(spark), src.config))
+    tables = _store_facts(src, target_dir or new_workspace(spark, "build_all_facts"))
 
     def report(name: str, df: DataFrame, key: str) -> DataFrame:
         per_key = df.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))

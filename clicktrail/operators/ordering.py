@@ -156,6 +156,48 @@ def bucketed_row_number(
     return bucketed_running_sum(df, by, time_col, tiebreak, out, None, bucket_seconds)
 
 
+def _with_summary_by_time(
+    df: DataFrame, summary: DataFrame, by: Sequence[str], time_col: str, tiebreak: Sequence[str]
+) -> DataFrame:
+    """Adds each row's 1-based place in its bucket, ``_ord_local``, and its bucket's summary, ``_ord_summary``.
+
+    The summary's rows travel with the others, in one shuffle by ranges of
+    (bucket, group). So no join moves the rows again, and they end up lying by
+    time, ready to be stored by day.
+    """
+    values = F.struct(*[c for c in summary.columns if c not in (*by, _BUCKET)])
+    heads = summary.select(*by, _BUCKET, values.alias("_ord_summary"))
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    rows = df.unionByName(heads, allowMissingColumns=True).repartitionByRange(parts, _BUCKET, *by)
+    order = [F.col("_ord_summary").isNull(), *[F.col(c).asc_nulls_last() for c in (time_col, *tiebreak)]]
+    upto = Window.partitionBy(*by, _BUCKET).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    placed = rows.withColumns(
+        {"_ord_local": F.row_number().over(upto).cast("long") - 1, "_ord_summary": F.first("_ord_summary").over(upto)}
+    )
+    return placed.where(F.col("_ord_local") > 0)
+
+
+def row_number_by_time(
+    df: DataFrame,
+    by: Sequence[str],
+    time_col: str,
+    tiebreak: Sequence[str],
+    out: str,
+    bucket_seconds: int = 3600,
+    counted: DataFrame | None = None,
+) -> DataFrame:
+    """Adds the same numbers as bucketed_row_number, and leaves the rows lying by time.
+
+    ``counted`` may give the same rows with fewer columns, where these are cheaper to count.
+    """
+    bucket = time_bucket(time_col, bucket_seconds).alias(_BUCKET)
+    earlier = Window.partitionBy(*by).orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
+    counts = (df if counted is None else counted).select(*by, bucket).groupBy(*by, _BUCKET).agg(F.count(F.lit(1)).alias("_n"))
+    offsets = counts.select(*by, _BUCKET, F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("offset"))
+    placed = _with_summary_by_time(df.select("*", bucket), offsets, by, time_col, tiebreak)
+    return placed.select(*df.columns, (F.col("_ord_local") + F.col("_ord_summary.offset")).alias(out))
+
+
 def bucketed_running_max(
     df: DataFrame,
     by: Sequence[str],
@@ -220,6 +262,7 @@ def sessionize_by_gap(
     id_col: str,
     gap_seconds: int,
     bucket_seconds: int = 3600,
+    by_time: bool = False,
 ) -> DataFrame:
     """Splits each user's rows into inactivity sessions and adds their bounds.
 
@@ -241,19 +284,26 @@ def sessionize_by_gap(
     last row) aggregated without any sort. The rows are shuffled once, on
     (user, bucket), for the in-bucket row number and the join with the
     summary; even one endless session of one user is spread over its buckets.
+    With ``by_time``, that shuffle leaves the rows lying by time.
     """
     width = max(1, min(int(bucket_seconds), int(gap_seconds)))
-    df, keys = _by_bucket(df, [user_col], "_ses_u", time_col, width)
-    df = df.withColumn("_epoch", epoch_seconds(time_col))
+    columns = df.columns
+    if by_time:
+        df, keys = df.withColumn(_BUCKET, time_bucket(time_col, width)), [user_col]
+    else:
+        df, keys = _by_bucket(df, [user_col], "_ses_u", time_col, width)
     if isinstance(df.schema[id_col].dataType, T.IntegralType):
         key, id_of, micros_of = _order_key(epoch_micros(time_col), F.col(id_col)), _key_id, _key_micros
     else:
         key = F.struct(F.coalesce(epoch_micros(time_col), F.lit(0)).alias("micros"), F.col(id_col).alias("id"))
         id_of, micros_of = (lambda k: k["id"]), (lambda k: k["micros"])
-    summary = df.groupBy(*keys, _BUCKET).agg(
+    epoch = epoch_seconds(time_col)
+    # Few rows share a bucket, so plain rows take less room in a shuffle than their sums.
+    summed = df.select(*keys, time_col, id_col, _BUCKET).repartition(*keys, _BUCKET) if by_time else df
+    summary = summed.groupBy(*keys, _BUCKET).agg(
         F.count(F.lit(1)).alias("_ses_cnt"),
-        F.min("_epoch").alias("_ses_first_epoch"),
-        F.max("_epoch").alias("_ses_last_epoch"),
+        F.min(epoch).alias("_ses_first_epoch"),
+        F.max(epoch).alias("_ses_last_epoch"),
         F.min(key).alias("_ses_first_key"),
         F.max(key).alias("_ses_last_key"),
     )
@@ -301,39 +351,37 @@ def sessionize_by_gap(
     ).select("*", F.col("_ses_close.b").alias("_ses_b1"), F.col("_ses_close.k").alias("_ses_k1"))
     epoch0 = F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'")
 
-    def at(micros: Column, bucket: Column) -> tuple[Column, Column]:
-        timed = bucket != F.lit(_NULL_BUCKET)
-        ts = F.when(timed, F.timestamp_add("MICROSECOND", micros, epoch0))
-        return ts, F.when(timed, epoch_seconds(ts))
+    def at(micros: Column, bucket: Column) -> Column:
+        return F.when(bucket != F.lit(_NULL_BUCKET), F.timestamp_add("MICROSECOND", micros, epoch0))
 
-    start_ts, start_ep = at(micros_of(F.col("_ses_k0")), F.col("_ses_b0"))
-    end_ts, end_ep = at(micros_of(F.col("_ses_k1")), F.col("_ses_b1"))
     per_bucket = bounded.select(
         *keys,
         _BUCKET,
         "_ses_index",
-        "_ses_rank_offset",
-        "_ses_rank0",
-        start_ts.alias("_start_time"),
-        end_ts.alias("_end_time"),
+        (F.col("_ses_rank_offset") - F.col("_ses_rank0")).alias("_ses_before"),
+        at(micros_of(F.col("_ses_k0")), F.col("_ses_b0")).alias("_start_time"),
+        at(micros_of(F.col("_ses_k1")), F.col("_ses_b1")).alias("_end_time"),
         id_of(F.col("_ses_k0")).alias("_first_id"),
         id_of(F.col("_ses_k1")).alias("_last_id"),
-        start_ep.alias("_start_epoch"),
-        end_ep.alias("_end_epoch"),
-    )
-    w_in = Window.partitionBy(*keys, _BUCKET).orderBy(
-        F.col(time_col).asc_nulls_last(), F.col(id_col).asc_nulls_last()
     )
-    ranked = df.withColumn("_ses_rn", F.row_number().over(w_in).cast("long"))
-    joined = ranked.join(per_bucket, [*keys, _BUCKET], "inner")
+    if by_time:
+        placed = _with_summary_by_time(df, per_bucket, keys, time_col, [id_col])
+        joined = placed.select(*columns, F.col("_ord_local").alias("_ses_rn"), "_ord_summary.*")
+    else:
+        w_in = Window.partitionBy(*keys, _BUCKET).orderBy(
+            F.col(time_col).asc_nulls_last(), F.col(id_col).asc_nulls_last()
+        )
+        ranked = df.withColumn("_ses_rn", F.row_number().over(w_in).cast("long"))
+        joined = ranked.join(per_bucket, [*keys, _BUCKET], "inner")
     return joined.select(
-        *[c for c in df.columns if c not in keys and c != _BUCKET],
+        *columns,
+        epoch.alias("_epoch"),
         F.col("_ses_index").cast("long").alias("_session_index"),
-        (F.col("_ses_rank_offset") + F.col("_ses_rn") - F.col("_ses_rank0")).cast("long").alias("_session_seq"),
+        (F.col("_ses_before") + F.col("_ses_rn")).cast("long").alias("_session_seq"),
         "_start_time",
         "_end_time",
         "_first_id",
         "_last_id",
-        "_start_epoch",
-        "_end_epoch",
+        epoch_seconds("_start_time").alias("_start_epoch"),
+        epoch_seconds("_end_time").alias("_end_epoch"),
     )

@@ -21,11 +21,16 @@ from clicktrail.operators.ordering import (
     bucketed_row_number,
     keep_latest,
     latest_first_order,
+    row_number_by_time,
     sessionize_by_gap,
 )
 from clicktrail.sources.day_tables import DayTable
+from clicktrail.sources.storage import repeated_keys, stored_rows
 from clicktrail.sources.tables import source_events, source_pageviews, source_sessions
 
+#: Up to so many repeated ids are sent to every executor, where they take some 200 MB.
+MOST_SENT_IDS = 4_000_000
+
 EVENTS_FACT_COLUMNS = (
     "event_id",
     "user_id",
@@ -95,14 +100,18 @@ def flagged_events(all_events: DataFrame, config: AnalyticsConfig = DEFAULT_CONF
     )
 
 
-def events_fact(all_events: DataFrame, config: AnalyticsConfig = DEFAULT_CONFIG) -> DataFrame:
+def events_fact(
+    all_events: DataFrame, config: AnalyticsConfig = DEFAULT_CONFIG, by_time: bool = False
+) -> DataFrame:
     """Deduplicated, sequenced events with funnel step and conversion flag.
 
     event_session_sequence numbers events 1.. within (user_id, session_id) by
-    time (NULL last), then event_id, over all event names.
+    time (NULL last), then event_id, over all event names. With ``by_time``,
+    the rows lie by time, ready for DayTable.replace.
     """
     deduped = deduplicate_events(all_events)
-    sequenced = bucketed_row_number(
+    number = row_number_by_time if by_time else bucketed_row_number
+    sequenced = number(
         deduped,
         ["user_id", "session_id"],
         "event_time",
@@ -129,22 +138,42 @@ def deduplicate_pageviews(pageviews: DataFrame, config: AnalyticsConfig = DEFAUL
     return keep_latest(pv, ["pageview_id"], latest_first_order("pageview_time", rest))
 
 
+def deduplicate_pageviews_in_place(pageviews: DataFrame, config: AnalyticsConfig = DEFAULT_CONFIG) -> DataFrame:
+    """The rows of deduplicate_pageviews, with only the copies shuffled.
+
+    The repeated ids are looked for first, among ids alone, and stored. If
+    there are too many to send them to every executor, all rows are shuffled.
+    """
+    pv = source_pageviews(pageviews, config.pageview_properties)
+    key = "pageview_id"
+    repeated = stored_rows(repeated_keys(pv, key).select(key), "repeated_pageviews")
+    if repeated.count() > MOST_SENT_IDS:
+        return deduplicate_pageviews(pageviews, config)
+    ids = F.broadcast(repeated)
+    once = pv.where(F.col(key).isNotNull()).join(ids, key, "left_anti")
+    copies = pv.join(ids, key, "left_semi").unionByName(pv.where(F.col(key).isNull()))
+    rest = [c for c in pv.columns if c not in (key, "pageview_time")]
+    return once.unionByName(keep_latest(copies, [key], latest_first_order("pageview_time", rest)))
+
+
 def pageview_sessions_fact(
     pageviews: DataFrame,
     config: AnalyticsConfig = DEFAULT_CONFIG,
     gap_seconds: int | None = None,
+    by_time: bool = False,
 ) -> DataFrame:
     """Pageviews grouped into sessions by an inactivity gap per user.
 
     A pageview whose whole-second epoch exceeds the user's previous one by
     more than the gap starts a new session. Sessions are numbered from 0 per
     user; every row carries its session's bounds, first and last pageview and
-    an MD5 session id of user id and index.
+    an MD5 session id of user id and index. With ``by_time``, the rows lie by
+    time, ready for DayTable.replace.
     """
     gap = config.session_gap_seconds if gap_seconds is None else gap_seconds
-    deduped = deduplicate_pageviews(pageviews, config)
+    deduped = (deduplicate_pageviews_in_place if by_time else deduplicate_pageviews)(pageviews, config)
     indexed = sessionize_by_gap(
-        deduped, "user_id", "pageview_time", "pageview_id", gap, config.order_bucket_seconds
+        deduped, "user_id", "pageview_time", "pageview_id", gap, config.order_bucket_seconds, by_time
     )
     return indexed.select(
         *deduped.columns,
@@ -193,26 +222,31 @@ def sessions_fact(
     events: DataFrame,
     config: AnalyticsConfig = DEFAULT_CONFIG,
     scope: str | None = None,
+    by_time: bool = False,
 ) -> DataFrame:
     """Client sessions numbered per user, with funnel counts, flag, 14-day bounds and channel.
 
     ``events`` are flagged events. Counts attach on equal, non-NULL user_id and
     session_id; a session without a counted event keeps NULL counts and a
-    conversion flag of 0.
+    conversion flag of 0. With ``by_time``, the rows lie by time, ready for
+    DayTable.replace.
     """
     deduped = deduplicate_sessions(sessions)
-    numbered = bucketed_row_number(
-        deduped,
-        ["user_id"],
-        "session_start_time",
-        ["session_id"],
-        "session_sequence_num",
-        config.order_bucket_seconds,
-    )
+    order = (["user_id"], "session_start_time", ["session_id"], "session_sequence_num", config.order_bucket_seconds)
     counts = funnel_counts(events, config, scope).where(
         F.col("user_id").isNotNull() & F.col("session_id").isNotNull()
     )
-    joined = numbered.join(counts, ["user_id", "session_id"], "left")
+    if by_time:
+        # The sessions lie by session_id after deduplication. With that as the only join key they stay there.
+        counts = counts.withColumnsRenamed({"user_id": "_user", "session_id": "_session"})
+        same_user = (F.col("user_id") <= F.col("_user")) & (F.col("user_id") >= F.col("_user"))
+        with_counts = deduped.join(counts, (F.col("session_id") == F.col("_session")) & same_user, "left")
+        # user_id is the first tie-breaker, so three columns tell whose session the kept copy is and when it began.
+        starts = source_sessions(sessions).select("session_id", "user_id", "session_start_time")
+        starts = keep_latest(starts, ["session_id"], latest_first_order("session_start_time", ["user_id"]))
+        joined = row_number_by_time(with_counts.drop("_user", "_session"), *order, counted=starts)
+    else:
+        joined = bucketed_row_number(deduped, *order).join(counts, ["user_id", "session_id"], "left")
     lookback, lookforward = attribution_bounds("session_start_time", config.attribution_days)
     step_cols = [f"funnel_position_{k}" for k in range(1, len(config.funnel_steps) + 1)]
     days = config.attribution_days

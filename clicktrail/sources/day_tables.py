@@ -59,15 +59,20 @@ class DayTable:
         stored = spark.read.schema(schema).option("basePath", base).parquet(*paths) if paths else spark.createDataFrame([], schema)
         return stored.drop("part")
 
-    def replace(self, df: DataFrame, run: str | None = None) -> DataFrame:
-        """Makes ``df`` the whole content of the table; returns its list."""
+    def replace(self, df: DataFrame, run: str | None = None, by_time: bool = False) -> DataFrame:
+        """Makes ``df`` the whole content of the table; returns its list.
+
+        ``by_time`` says that the rows lie by time already, each task holding
+        few days, so that they are stored without another shuffle.
+        """
         spark = df.sparkSession
         known = self.partitions(spark)
         if run is not None and not known.where(F.col("run") == run).isEmpty():
             return known
         if not complete_folders(spark, f"{self.path}/schema/*"):
             df.limit(0).write.parquet(f"{self.path}/schema/{uuid.uuid4().hex}")
-        folder = self._write_days(df.withColumn(_DAY, F.to_date(self.time_col)))
+        dated = df.withColumn(_DAY, F.to_date(self.time_col))
+        folder = self._write_sorted(dated) if by_time else self._write_days(dated)
         after = self._count(spark, folder)
         before = {r.fact_date: r.rows_after for r in known.collect()}
         return self._list(spark, run, before, after, after, dict.fromkeys(after, folder))
@@ -119,7 +124,6 @@ class DayTable:
         are in ``gone``. Such marks travel with the rows in the shuffle that lays
         out the days, so that the rows need no other one.
         """
-        folder = f"part={uuid.uuid4().hex}"
         parts = int(dated.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         lay_out = lambda df: df.repartitionByRange(parts, F.col(_DAY), F.col(self.key))
         if held is None:
@@ -131,6 +135,11 @@ class DayTable:
             laid_out = marked.withColumn("_least", least).where(
                 (F.col("_kind") == _NEW) | ((F.col("_kind") == _HELD) & (F.col("_least") != _GONE))
             ).drop("_kind", "_least")
+        return self._write_sorted(laid_out)
+
+    def _write_sorted(self, laid_out: DataFrame) -> str:
+        """Writes a new folder of day partitions, with the rows in the tasks that hold them."""
+        folder = f"part={uuid.uuid4().hex}"
         laid_out = laid_out.sortWithinPartitions(_DAY, self.key)
         laid_out.write.option("compression", COMPRESSION).partitionBy(_DAY).parquet(f"{self.path}/days/{folder}")
         return folder

@@ -79,6 +79,26 @@ def test_facts_are_stored_sorted_and_builds_can_be_repeated(spark, odd, tmp_path
             assert keys == sorted(keys)
 
 
+@pytest.mark.parametrize("most_sent_ids", [facts.MOST_SENT_IDS, 0])
+def test_facts_end_up_lying_by_time(spark, odd, monkeypatch, most_sent_ids):
+    """Same rows as otherwise, but each task holds a stretch of time, so that storing them by day needs no other shuffle."""
+    monkeypatch.setattr(facts, "MOST_SENT_IDS", most_sent_ids)
+    src = Sources(spark, odd)
+    events = facts.flagged_events(src.all_events)
+    for build, time_col in (
+        (lambda **how: facts.events_fact(src.all_events, **how), "event_time"),
+        (lambda **how: facts.pageview_sessions_fact(src.pageviews, **how), "pageview_time"),
+        (lambda **how: facts.sessions_fact(src.sessions, events, **how), "session_start_time"),
+    ):
+        plain, laid_out = build(), build(by_time=True)
+        assert laid_out.schema.simpleString() == plain.schema.simpleString()
+        assert laid_out.exceptAll(plain).isEmpty() and plain.exceptAll(laid_out).isEmpty()
+        hour = F.date_trunc("hour", time_col)
+        tasks = laid_out.where(F.col(time_col).isNotNull()).groupBy(F.spark_partition_id().alias("task"))
+        spans = sorted((r.first, r.last) for r in tasks.agg(F.min(hour).alias("first"), F.max(hour).alias("last")).collect())
+        assert len(spans) > 3 and all(a[1] <= b[0] for a, b in zip(spans, spans[1:]))
+
+
 def test_nightly_run_finishes_a_stopped_one(spark, odd, tmp_path, monkeypatch):
     """The run stops after the events fact; repeated, it gives the same tables and the same report as one that never stopped."""
     whole, parts = str(tmp_path / "whole"), str(tmp_path / "parts")
